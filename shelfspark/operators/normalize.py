@@ -251,5 +251,5 @@ def union_marketplaces(
 
 
 def batch_order() -> list[Column]:
-    """The order merges read a unioned batch in."""
-    return [F.col("seq_ts").asc_nulls_first(), F.col("feed"), F.col("item_ref")]
+    """The order merges read a unioned batch in: seq_ts (NULL first), feed, item_ref."""
+    return [F.col("seq_ts").isNotNull(), F.col("seq_ts"), F.col("feed"), F.col("item_ref")]

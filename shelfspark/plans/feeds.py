@@ -199,3 +199,59 @@ def enriched_asin_listings(spark: SparkSession, root: str) -> DataFrame:
 def enrich_listings(spark: SparkSession, root: str) -> DataFrame:
     return enriched_asin_listings(spark, root).select(
         "file_name", "line_no", "source_item_id", "title", "brand", "color", "dimensions", "pack_count")
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the queries it can state exactly.
+PRICED_LISTINGS_SQL = """
+SELECT id, marketplace_code, source_item_id, title, brand, condition, price_cents, currency,
+       image_url, seller_url, size, color, category
+FROM listings
+WHERE price_cents > 0
+"""
+
+STANDARD_CONDITIONS_SQL = """
+SELECT id, condition,
+       CASE WHEN lower(condition) = 'new' THEN 'new'
+            WHEN lower(condition) IN ('used', 'pre-owned', 'refurbished') THEN 'good'
+            ELSE condition END AS condition_std
+FROM listings
+"""
+
+CHANGED_LISTINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY updated_at, id) AS INTEGER) AS rank, id, updated_at,
+       marketplace_code, source_item_id, title, brand, condition, price_cents, currency, image_url,
+       seller_url, size, color, category, first_seen
+FROM (SELECT * FROM listings WHERE updated_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'
+      ORDER BY updated_at, id LIMIT 1000)
+"""
+
+CATALOG_PRODUCT_ROWS_SQL = """
+SELECT file_name, line_no,
+       coalesce(asin, '') AS asin, coalesce(title, '') AS title, coalesce(category_id, '') AS category_id,
+       coalesce(img_url, '') AS img_url, coalesce(product_url, '') AS product_url, coalesce(price, '') AS price,
+       coalesce(name, '') AS name, coalesce(main_category, '') AS main_category,
+       coalesce(sub_category, '') AS sub_category, coalesce(image, '') AS image, coalesce(link, '') AS link,
+       coalesce(actual_price, '') AS actual_price
+FROM catalog_rows
+WHERE line_no > 1 AND NOT contains(file_name, 'categories') AND NOT contains(file_name, 'products')
+  AND NOT contains(file_name, 'Sports Shoes')
+"""
+
+WANTED_CATEGORY_ROWS_SQL = """
+SELECT file_name, line_no, coalesce(asin, '') AS asin, coalesce(title, '') AS title,
+       coalesce(category_id, '') AS category_id, coalesce(img_url, '') AS img_url,
+       coalesce(product_url, '') AS product_url, coalesce(price, '') AS price
+FROM catalog_rows
+WHERE line_no > 1 AND starts_with(file_name, 'asin_catalog')
+  AND regexp_full_match(coalesce(category_id, ''), '[+-]?[0-9]+')
+  AND TRY_CAST(category_id AS BIGINT) IN (110, 116)
+"""
+
+CATEGORY_NAMES_SQL = """
+WITH dim AS (SELECT id, arg_max(category_name, line_no) AS category_name FROM catalog_categories GROUP BY id)
+SELECT r.file_name, r.line_no, coalesce(r.category_id, '') AS category_id, d.category_name
+FROM catalog_rows r
+LEFT JOIN dim d
+  ON regexp_full_match(coalesce(r.category_id, ''), '[+-]?[0-9]+') AND TRY_CAST(r.category_id AS BIGINT) = d.id
+WHERE r.line_no > 1 AND starts_with(r.file_name, 'asin_catalog')
+"""

@@ -80,7 +80,7 @@ def leader_clusters(spark: SparkSession, root: str, threshold: float = SIMILARIT
     vectors = read_table(spark, root, "listing_vectors").join(
         members.select(F.col("id").alias("listing_id")), "listing_id", "left_semi")
     pairs = materialize(Y.similar_pairs(vectors, threshold))
-    return C.cluster_by_leader(members, pairs)
+    return materialize(C.cluster_by_leader(members, pairs))
 
 
 def cluster_by_leader(spark: SparkSession, root: str) -> DataFrame:
