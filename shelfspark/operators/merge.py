@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import attribute_part, blank_to_null
 from shelfspark.operators.util import BROADCAST_ROW_LIMIT, dense_number
+from shelfspark.session import materialize
 from shelfspark.tables import FEED_COLUMNS, LINK_COLUMNS, LISTING_COLUMNS, PRODUCT_COLUMNS, conform, ts_literal
 
 LISTING_KEY = ["marketplace_code", "source_item_id"]
@@ -44,13 +45,18 @@ def number_new_keys(new_keys: DataFrame, first_col: str, start: int, name: str =
 
 
 def split_matched(current: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, bool]:
-    """(batch keys already in current, batch rows that are new, batch_is_small)."""
+    """(the reduced batch, checkpointed; batch rows whose key is new; batch_is_small).
+
+    The batch is computed once and checkpointed, so its size check, the match
+    against ``current`` and the merge itself all read the same rows.
+    """
+    batch = materialize(batch)
     small = _is_small(batch)
     bkeys = batch.select(*keys)
     side = F.broadcast(bkeys) if small else bkeys
     matched = current.select(*keys).join(side, keys, "left_semi")
     new = batch.join(F.broadcast(matched) if small else matched, keys, "left_anti")
-    return matched, new, small
+    return batch, new, small
 
 
 def assign_surrogate_ids(current: DataFrame, rows: DataFrame, order: list[Column],
@@ -58,8 +64,8 @@ def assign_surrogate_ids(current: DataFrame, rows: DataFrame, order: list[Column
     """(keys..., id, is_new): known keys keep their id; new keys count on from max(id) in first-row order."""
     keyed = rows.filter(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
     first = keyed.groupBy(*keys).agg(F.min(order_struct(order)).alias("_first"))
+    first, new, _ = split_matched(current, first, keys)
     known = first.join(current.select(*keys, "id"), keys).select(*keys, "id", F.lit(False).alias("is_new"))
-    _, new, _ = split_matched(current, first, keys)
     numbered = number_new_keys(new, "_first", max_id(current) + 1)
     return known.unionByName(numbered.select(*keys, "id", F.lit(True).alias("is_new")))
 
@@ -98,7 +104,7 @@ def upsert_listings(current: DataFrame, batch: DataFrame, run_ts: str, order: li
     run = ts_literal(run_ts)
     types = dict(LISTING_COLUMNS)
 
-    _, new, small = split_matched(current, reduced, LISTING_KEY)
+    reduced, new, small = split_matched(current, reduced, LISTING_KEY)
     side = F.broadcast(reduced) if small else reduced
     merged = current.join(side, LISTING_KEY, "left")
     out = []
@@ -140,7 +146,7 @@ def upsert_products(current: DataFrame, batch: DataFrame, run_ts: str, order: li
         F.max_by(F.struct(*PRODUCT_ATTRS), ordk).alias("_last"), F.min(ordk).alias("_first")
     ).withColumn("_hit", F.lit(True))
     run = ts_literal(run_ts)
-    _, new, small = split_matched(current, reduced, ["hash_key"])
+    reduced, new, small = split_matched(current, reduced, ["hash_key"])
     side = F.broadcast(reduced) if small else reduced
     merged = current.join(side, "hash_key", "left")
     out = []
@@ -179,7 +185,7 @@ def accumulate_products(current: DataFrame, batch: DataFrame, run_ts: str, order
         aggs.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), ordk)).alias(f"_f_{c}"))
     reduced = batch.groupBy("hash_key").agg(*aggs).withColumn("_hit", F.lit(True))
     run = ts_literal(run_ts)
-    _, new, small = split_matched(current, reduced, ["hash_key"])
+    reduced, new, small = split_matched(current, reduced, ["hash_key"])
     side = F.broadcast(reduced) if small else reduced
     merged = current.join(side, "hash_key", "left")
     out = []
@@ -234,7 +240,7 @@ def upsert_links(current: DataFrame, batch: DataFrame, run_ts: str, order: list[
         F.min_by(F.col("is_primary"), ordk).alias("_primary"),
     ).withColumn("_hit", F.lit(True))
     run = ts_literal(run_ts)
-    _, new, small = split_matched(current, reduced, LINK_KEY)
+    reduced, new, small = split_matched(current, reduced, LINK_KEY)
     side = F.broadcast(reduced) if small else reduced
     merged = current.join(side, LINK_KEY, "left")
     out = []

@@ -193,6 +193,7 @@ def select_feed_with_fallback(ebay_rows: DataFrame) -> DataFrame:
     """Per run, the complete category-mode rows if any exist, else the complete keyword rows.
 
     The per-run flag is a partial aggregation (skew-safe), joined back by run.
+    Callers pass staged (checkpointed) rows, so both reads are cheap.
     """
     complete = ebay_rows.filter(is_complete())
     flags = complete.groupBy("run_id").agg(F.max((F.col("mode") == "category").cast("int")).alias("_has_cat"))

@@ -12,11 +12,15 @@ BROADCAST_ROW_LIMIT = 200_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only if it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a big
-    side, which then joins by shuffle as usual.
+    The side is computed once and checkpointed, so the size check and the join
+    read the same rows and the side's own plan never runs twice.  A side over
+    the bound joins by shuffle as usual.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    from shelfspark.session import materialize
+
+    side = materialize(df)
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
 
 
 def _partition_bits():

@@ -14,7 +14,8 @@ from shelfspark.operators import normalize as N
 from shelfspark.operators import validate as V
 from shelfspark.sources import feeds as S
 from shelfspark.sources import listings as L
-from shelfspark.tables import read_table
+from shelfspark.session import materialize, work_dir
+from shelfspark.tables import commit_tables, read_table
 
 # Run time of the reproducible batch runs.
 RUN_TS = "2026-07-01T00:00:00Z"
@@ -31,12 +32,18 @@ REVERB_ITEM_COLUMNS = [
 ]
 
 
+# Feed rows are staged (checkpointed) right after parsing.  Later steps filter
+# on parsed fields, flag runs and validate; without the stage Spark would push
+# those filters below the projection and parse every JSON body again for each
+# field a filter names.
+
+
 def ebay_items(spark: SparkSession, root: str) -> DataFrame:
-    return N.normalize_ebay(S.scan_ebay_pages(read_table(spark, root, "ebay_pages")))
+    return materialize(N.normalize_ebay(S.scan_ebay_pages(read_table(spark, root, "ebay_pages"))))
 
 
 def reverb_items(spark: SparkSession, root: str, max_pages: int = 3) -> DataFrame:
-    return N.normalize_reverb(S.scan_reverb_pages(read_table(spark, root, "reverb_pages"), max_pages))
+    return materialize(N.normalize_reverb(S.scan_reverb_pages(read_table(spark, root, "reverb_pages"), max_pages)))
 
 
 def catalog_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +69,7 @@ def named_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_items(spark: SparkSession, root: str) -> DataFrame:
-    return S.scan_json_items(read_table(spark, root, "json_imports"))
+    return materialize(S.scan_json_items(read_table(spark, root, "json_imports")))
 
 
 def scan_ebay_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -147,14 +154,22 @@ def union_marketplaces(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Import items split into accepted and rejected rows with reasons."""
-    return V.validate_listings(json_items(spark, root)).select("batch_id", "position", "accepted", "reasons")
+    """Import items split into accepted and rejected rows with reasons.
+
+    Rejected rows, with every parsed field and their reasons, are written to a
+    quarantine table of their own; accepted rows pass on unchanged.  The result
+    names every line's verdict.
+    """
+    checked = V.validate_listings(json_items(spark, root))
+    quarantine = work_dir(spark, "quarantine")
+    commit_tables(quarantine, {"quarantine": checked.filter(~F.col("accepted")).drop("accepted")})
+    return checked.select("batch_id", "position", "accepted", "reasons")
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: rows read, complete, accepted and rejected by reason, flagging feeds under 100 rows."""
     batch = all_feeds(spark, root, complete_only=False)
-    checked = V.validate_listings(batch).withColumn("_complete", N.is_complete())
+    checked = materialize(V.validate_listings(batch).withColumn("_complete", N.is_complete()))
     totals = checked.groupBy("feed").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("_complete").alias("complete"),

@@ -91,9 +91,9 @@ def load_feed(state: CatalogState, rows: DataFrame, unit_col: str, order: list[C
     """
     applied = state.applied()
     fresh = _not_applied(rows, applied, unit_col)
-    if fresh.isEmpty():
-        return None
     checked = materialize(V.validate_listings(fresh))
+    if checked.isEmpty():
+        return None
     accepted = checked.filter("accepted").drop("accepted", "reasons")
     rejected = checked.filter(~F.col("accepted")).select(unit_col, F.to_json(F.struct(*fresh.columns)).alias("row"), "reasons")
     listings = state.table("listings")
@@ -156,7 +156,7 @@ def accepted_imports(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_listings(spark: SparkSession, root: str) -> DataFrame:
     """Accepted import items merged into listings; an empty batch leaves listings as they are."""
-    batch = accepted_imports(spark, root)
+    batch = materialize(accepted_imports(spark, root))
     listings = read_table(spark, root, "listings")
     if batch.isEmpty():
         return listings
