@@ -270,3 +270,161 @@ LEFT JOIN dim d
   ON regexp_full_match(coalesce(r.category_id, ''), '[+-]?[0-9]+') AND TRY_CAST(r.category_id AS BIGINT) = d.id
 WHERE r.line_no > 1 AND starts_with(r.file_name, 'asin_catalog')
 """
+
+# Latest response per request, exploded and mapped to listing columns (shared by the two queries below).
+_EBAY_ITEMS_SQL = r"""
+WITH latest AS (
+  SELECT run_id, request_no, arg_max(mode, fetched_at) AS mode, max(fetched_at) AS fetched_at,
+         arg_max(body, fetched_at) AS body
+  FROM ebay_pages GROUP BY run_id, request_no),
+counted AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body, '$.itemSummaries') = 'ARRAY'
+                 THEN json_array_length(body, '$.itemSummaries') ELSE 0 END AS n
+  FROM latest),
+items AS (
+  SELECT run_id, mode, request_no, fetched_at, CAST(i AS INTEGER) AS position,
+         json_extract(body, '$.itemSummaries[' || i || ']') AS item
+  FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM counted)),
+fields AS (
+  SELECT *,
+    CASE WHEN json_type(item, '$.itemId') = 'VARCHAR' THEN nullif(json_extract_string(item, '$.itemId'), '') END AS id1,
+    CASE WHEN json_type(item, '$.legacyItemId') = 'VARCHAR' THEN nullif(json_extract_string(item, '$.legacyItemId'), '') END AS id2,
+    CASE WHEN json_type(item, '$.item_id') = 'VARCHAR' THEN nullif(json_extract_string(item, '$.item_id'), '') END AS id3,
+    CASE WHEN json_type(item, '$.title') = 'VARCHAR' THEN json_extract_string(item, '$.title') END AS t,
+    CASE WHEN json_type(item, '$.brand') = 'VARCHAR' THEN 1 ELSE 0 END AS brand_is_text,
+    CASE WHEN json_type(item, '$.brand') = 'VARCHAR' THEN json_extract_string(item, '$.brand') END AS b,
+    list_filter(CASE WHEN json_type(item, '$.localizedAspects') = 'ARRAY'
+                     THEN CAST(json_extract(item, '$.localizedAspects[*]') AS JSON[]) END,
+                lambda a: lower(json_extract_string(a, '$.name')) = 'brand' AND json_type(a, '$.values') = 'ARRAY'
+                     AND json_array_length(a, '$.values') > 0) AS brand_aspects,
+    CASE WHEN json_type(item, '$.condition') = 'VARCHAR' THEN json_extract_string(item, '$.condition') END AS cond,
+    CASE WHEN json_type(item, '$.price.value') = 'VARCHAR' THEN json_extract_string(item, '$.price.value') END AS pv,
+    CASE WHEN json_type(item, '$.price.currency') = 'VARCHAR' THEN json_extract_string(item, '$.price.currency') END AS cur,
+    CASE WHEN json_type(item, '$.image.imageUrl') = 'VARCHAR' THEN nullif(json_extract_string(item, '$.image.imageUrl'), '') END AS img1,
+    CASE WHEN json_type(item, '$.thumbnailImages[0].imageUrl') = 'VARCHAR' THEN nullif(json_extract_string(item, '$.thumbnailImages[0].imageUrl'), '') END AS img2,
+    CASE WHEN json_type(item, '$.itemWebUrl') = 'VARCHAR' THEN nullif(json_extract_string(item, '$.itemWebUrl'), '') END AS u1,
+    CASE WHEN json_type(item, '$.itemUrl') = 'VARCHAR' THEN nullif(json_extract_string(item, '$.itemUrl'), '') END AS u2
+  FROM items),
+ebay AS (
+  SELECT run_id, mode, request_no, fetched_at, position, 'ebay' AS marketplace_code,
+         coalesce(id1, id2, id3) AS source_item_id,
+         coalesce(nullif(t, ''), '') AS title,
+         nullif(CASE WHEN brand_is_text = 1 THEN b ELSE json_extract_string(brand_aspects[1], '$.values[0]') END, '') AS brand,
+         cond AS condition,
+         CASE WHEN regexp_full_match(pv, '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(round_even(CAST(pv AS DOUBLE) * 100, 0) AS BIGINT) END AS price_cents,
+         cur AS currency, coalesce(img1, img2) AS image_url, coalesce(u1, u2) AS seller_url
+  FROM fields)
+"""
+
+EBAY_LISTINGS_SQL = _EBAY_ITEMS_SQL + """
+SELECT run_id, request_no, fetched_at, position, marketplace_code, source_item_id, title, brand, condition,
+       price_cents, currency, image_url, seller_url FROM ebay
+"""
+
+FALLBACK_FEED_SQL = _EBAY_ITEMS_SQL + r""",
+complete AS (SELECT * FROM ebay WHERE length(source_item_id) > 0 AND length(title) > 0 AND length(seller_url) > 0),
+flags AS (SELECT run_id, bool_or(mode = 'category') AS has_cat FROM complete GROUP BY run_id)
+SELECT run_id, request_no, fetched_at, position, mode, source_item_id, title, brand, condition,
+       price_cents, currency, image_url, seller_url
+FROM complete JOIN flags USING (run_id)
+WHERE mode = CASE WHEN has_cat THEN 'category' ELSE 'keyword' END
+"""
+
+# Typed fields of every import line.
+IMPORT_ITEMS_SQL = r"""
+WITH p AS (SELECT *, CASE WHEN json_valid(item) AND json_type(item) = 'OBJECT' THEN item::JSON END AS j FROM json_imports)
+SELECT batch_id, position, received_at,
+  CASE WHEN json_type(j, '$.marketplace_code') = 'VARCHAR' THEN json_extract_string(j, '$.marketplace_code') END AS marketplace_code,
+  CASE WHEN json_type(j, '$.source_item_id') = 'VARCHAR' THEN json_extract_string(j, '$.source_item_id') END AS source_item_id,
+  CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+  CASE WHEN json_type(j, '$.brand') = 'VARCHAR' THEN json_extract_string(j, '$.brand') END AS brand,
+  CASE WHEN json_type(j, '$.condition') = 'VARCHAR' THEN json_extract_string(j, '$.condition') END AS condition,
+  CASE WHEN json_type(j, '$.price_cents') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.price_cents') AS BIGINT)
+       WHEN json_type(j, '$.price_cents') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.price_cents'), '-?[0-9]+')
+       THEN TRY_CAST(json_extract_string(j, '$.price_cents') AS BIGINT) END AS price_cents,
+  CASE WHEN json_type(j, '$.currency') = 'VARCHAR' THEN json_extract_string(j, '$.currency') END AS currency,
+  CASE WHEN json_type(j, '$.image_url') = 'VARCHAR' THEN json_extract_string(j, '$.image_url') END AS image_url,
+  CASE WHEN json_type(j, '$.seller_url') = 'VARCHAR' THEN json_extract_string(j, '$.seller_url') END AS seller_url,
+  CASE WHEN json_type(j, '$.size') = 'VARCHAR' THEN json_extract_string(j, '$.size') END AS size,
+  CASE WHEN json_type(j, '$.color') = 'VARCHAR' THEN json_extract_string(j, '$.color') END AS color,
+  CASE WHEN json_type(j, '$.category') = 'VARCHAR' THEN json_extract_string(j, '$.category') END AS category,
+  item AS raw
+FROM p
+"""
+
+# Catalog product rows and the category dimension (shared by the two queries below).
+_CATALOG_SQL = r"""
+WITH rows AS (
+  SELECT file_name, line_no,
+       coalesce(asin, '') AS asin, coalesce(title, '') AS title, coalesce(category_id, '') AS category_id,
+       coalesce(img_url, '') AS img_url, coalesce(product_url, '') AS product_url, coalesce(price, '') AS price,
+       coalesce(name, '') AS name, coalesce(main_category, '') AS main_category,
+       coalesce(sub_category, '') AS sub_category, coalesce(image, '') AS image, coalesce(link, '') AS link,
+       coalesce(actual_price, '') AS actual_price
+  FROM catalog_rows
+  WHERE line_no > 1 AND NOT contains(file_name, 'categories') AND NOT contains(file_name, 'products')
+    AND NOT contains(file_name, 'Sports Shoes')),
+dim AS (SELECT id, arg_max(category_name, line_no) AS category_name FROM catalog_categories GROUP BY id)
+"""
+
+ASIN_LISTINGS_SQL = _CATALOG_SQL + r"""
+SELECT r.file_name, r.line_no, 'amazon' AS marketplace_code, r.asin AS source_item_id, r.title,
+       CAST(NULL AS VARCHAR) AS brand, d.category_name AS category,
+       CASE WHEN regexp_full_match(r.price, '[+-]?[0-9]+(\.[0-9]+)?')
+            THEN TRY_CAST(round_even(CAST(r.price AS DOUBLE) * 100, 0) AS BIGINT) END AS price_cents,
+       'USD' AS currency, r.img_url AS image_url, r.product_url AS seller_url
+FROM rows r LEFT JOIN dim d
+  ON regexp_full_match(r.category_id, '[+-]?[0-9]+') AND TRY_CAST(r.category_id AS BIGINT) = d.id
+WHERE starts_with(r.file_name, 'asin_catalog')
+"""
+
+NAMED_LISTINGS_SQL = _CATALOG_SQL + r""",
+split AS (
+  SELECT *, regexp_extract(actual_price, '^([^0-9]*)', 1) AS sym FROM rows WHERE starts_with(file_name, 'Named Catalog')),
+amt AS (
+  SELECT *, replace(regexp_extract(substr(actual_price, length(sym) + 1), '^([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', '') AS a FROM split)
+SELECT file_name, line_no, 'amazon' AS marketplace_code, name AS source_item_id, name AS title,
+       main_category AS category, sub_category,
+       CASE WHEN length(a) > 0 THEN TRY_CAST(round_even(CAST(a AS DOUBLE) * 100, 0) AS BIGINT) END AS price_cents,
+       CASE sym WHEN '₹' THEN 'INR' WHEN '$' THEN 'USD' WHEN '£' THEN 'GBP' WHEN '€' THEN 'EUR' END AS currency,
+       image AS image_url, link AS seller_url
+FROM amt
+"""
+
+# Import lines with the reasons each breaks a stored-table rule (shared with the listings merge).
+_CHECKED_IMPORTS_SQL = r"""
+WITH p AS (SELECT *, CASE WHEN json_valid(item) AND json_type(item) = 'OBJECT' THEN item::JSON END AS j FROM json_imports),
+items AS (
+SELECT batch_id, position, received_at,
+  CASE WHEN json_type(j, '$.marketplace_code') = 'VARCHAR' THEN json_extract_string(j, '$.marketplace_code') END AS marketplace_code,
+  CASE WHEN json_type(j, '$.source_item_id') = 'VARCHAR' THEN json_extract_string(j, '$.source_item_id') END AS source_item_id,
+  CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+  CASE WHEN json_type(j, '$.brand') = 'VARCHAR' THEN json_extract_string(j, '$.brand') END AS brand,
+  CASE WHEN json_type(j, '$.condition') = 'VARCHAR' THEN json_extract_string(j, '$.condition') END AS condition,
+  CASE WHEN json_type(j, '$.price_cents') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.price_cents') AS BIGINT)
+       WHEN json_type(j, '$.price_cents') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.price_cents'), '-?[0-9]+')
+       THEN TRY_CAST(json_extract_string(j, '$.price_cents') AS BIGINT) END AS price_cents,
+  CASE WHEN json_type(j, '$.currency') = 'VARCHAR' THEN json_extract_string(j, '$.currency') END AS currency,
+  CASE WHEN json_type(j, '$.image_url') = 'VARCHAR' THEN json_extract_string(j, '$.image_url') END AS image_url,
+  CASE WHEN json_type(j, '$.seller_url') = 'VARCHAR' THEN json_extract_string(j, '$.seller_url') END AS seller_url,
+  CASE WHEN json_type(j, '$.size') = 'VARCHAR' THEN json_extract_string(j, '$.size') END AS size,
+  CASE WHEN json_type(j, '$.color') = 'VARCHAR' THEN json_extract_string(j, '$.color') END AS color,
+  CASE WHEN json_type(j, '$.category') = 'VARCHAR' THEN json_extract_string(j, '$.category') END AS category,
+  item AS raw
+FROM p),
+checked AS (
+SELECT *, list_filter([
+    CASE WHEN marketplace_code IS NULL THEN 'missing_marketplace_code' END,
+    CASE WHEN source_item_id IS NULL THEN 'missing_source_item_id' END,
+    CASE WHEN title IS NULL THEN 'missing_title' END,
+    CASE WHEN seller_url IS NULL THEN 'missing_seller_url' END,
+    CASE WHEN price_cents < 0 THEN 'negative_price' END,
+    CASE WHEN price_cents > 2147483647 THEN 'price_out_of_range' END,
+    CASE WHEN currency IS NOT NULL AND length(currency) <> 3 THEN 'bad_currency' END], lambda r: r IS NOT NULL) AS reasons
+FROM items)
+"""
+
+IMPORT_VERDICTS_SQL = _CHECKED_IMPORTS_SQL + r"""
+SELECT batch_id, position, len(reasons) = 0 AS accepted, reasons FROM checked
+"""

@@ -342,3 +342,35 @@ FROM product_links k
 WHERE (k.canonical_id IS NULL OR k.canonical_id IN (SELECT id FROM products))
   AND (k.source_id IS NULL OR k.source_id IN (SELECT id FROM listings))
 """
+
+# Accepted import items merged into listings on the natural key; the last row per key wins.
+UPSERTED_LISTINGS_SQL = P._CHECKED_IMPORTS_SQL + r""",
+acc AS (SELECT *, row_number() OVER (ORDER BY received_at, batch_id, position) AS seq FROM checked
+        WHERE len(reasons) = 0 AND marketplace_code IS NOT NULL AND source_item_id IS NOT NULL),
+last AS (SELECT marketplace_code, source_item_id, arg_max(acc, seq) AS r, min(seq) AS first_seq
+         FROM acc GROUP BY marketplace_code, source_item_id),
+m AS (SELECT max(id) AS mx FROM listings),
+updated AS (
+  SELECT l.id, l.marketplace_code, l.source_item_id,
+    CASE WHEN k.r IS NULL THEN l.title ELSE k.r.title END AS title,
+    CASE WHEN k.r IS NULL THEN l.brand ELSE k.r.brand END AS brand,
+    CASE WHEN k.r IS NULL THEN l.condition ELSE k.r.condition END AS condition,
+    CASE WHEN k.r IS NULL THEN l.price_cents ELSE CAST(k.r.price_cents AS INTEGER) END AS price_cents,
+    CASE WHEN k.r IS NULL THEN l.currency ELSE k.r.currency END AS currency,
+    CASE WHEN k.r IS NULL THEN l.image_url ELSE k.r.image_url END AS image_url,
+    CASE WHEN k.r IS NULL THEN l.seller_url ELSE k.r.seller_url END AS seller_url,
+    CASE WHEN k.r IS NULL THEN l.size ELSE k.r.size END AS size,
+    CASE WHEN k.r IS NULL THEN l.color ELSE k.r.color END AS color,
+    CASE WHEN k.r IS NULL THEN l.category ELSE k.r.category END AS category,
+    CASE WHEN k.r IS NULL THEN l.raw ELSE k.r.raw END AS raw,
+    l.first_seen,
+    CASE WHEN k.r IS NULL THEN l.updated_at ELSE TIMESTAMPTZ '2026-07-01 00:00:00+00' END AS updated_at
+  FROM listings l LEFT JOIN last k USING (marketplace_code, source_item_id)),
+inserted AS (
+  SELECT (SELECT mx FROM m) + row_number() OVER (ORDER BY first_seq) AS id, k.marketplace_code, k.source_item_id,
+    k.r.title, k.r.brand, k.r.condition, CAST(k.r.price_cents AS INTEGER) AS price_cents, k.r.currency, k.r.image_url,
+    k.r.seller_url, k.r.size, k.r.color, k.r.category, k.r.raw,
+    TIMESTAMPTZ '2026-07-01 00:00:00+00' AS first_seen, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS updated_at
+  FROM last k ANTI JOIN listings l USING (marketplace_code, source_item_id))
+SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""

@@ -105,3 +105,38 @@ def embedding_members(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_canonical_products(spark: SparkSession, root: str) -> DataFrame:
     return R.build_canonical_products(embedding_members(spark, root)).drop("first_id")
+
+# Reference SQL (DuckDB, tables registered as views by name) for the queries it can state exactly.
+# Attribute keys: SHA-256 of five trimmed, lower-cased attributes, with group sizes.
+ATTRIBUTE_KEYS_SQL = r"""
+WITH k AS (
+  SELECT id, sha256(
+    lower(regexp_replace(coalesce(brand, ''), '^\s+|\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(title, ''), '^\s+|\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(category, ''), '^\s+|\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(size, ''), '^\s+|\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(color, ''), '^\s+|\s+$', '', 'g'))) AS attr_key
+  FROM listings)
+SELECT id, attr_key, count(*) OVER (PARTITION BY attr_key) AS group_size FROM k
+"""
+
+# Canonical strings of priced listings and their parts.
+CANONICAL_STRINGS_SQL = r"""
+WITH p AS (
+  SELECT id,
+    trim(regexp_replace(regexp_replace(lower(coalesce(brand, '')), '[^a-z0-9 ]', '', 'g'), ' +', ' ', 'g')) AS brand_part,
+    trim(regexp_replace(regexp_replace(lower(coalesce(title, '')), '[^a-z0-9 ]', '', 'g'), ' +', ' ', 'g')) AS title_part,
+    coalesce(size, 'None') AS size_part
+  FROM listings WHERE price_cents > 0)
+SELECT id, brand_part, title_part, size_part, brand_part || '|' || title_part || '|' || size_part AS canonical FROM p
+"""
+
+# Every pair of listing vectors at cosine 0.8 or more (all pairs, compared exactly).
+SIMILAR_PAIRS_SQL = r"""
+WITH v AS (SELECT listing_id AS id, CAST(embedding AS DOUBLE[]) AS e FROM listing_vectors),
+u AS (SELECT id, e, sqrt(list_sum(list_transform(e, lambda x: x * x))) AS nrm FROM v),
+p AS (SELECT x.id AS a, y.id AS b,
+        list_sum(list_transform(list_zip(x.e, y.e), lambda t: t[1] * t[2])) / (x.nrm * y.nrm) AS cosine
+      FROM u x JOIN u y ON x.id < y.id WHERE x.nrm > 0 AND y.nrm > 0)
+SELECT a, b, cosine FROM p WHERE cosine >= 0.8
+"""
