@@ -32,8 +32,8 @@ def strip_ws(c: Column) -> Column:
 
 
 def blank_to_null(c: Column) -> Column:
-    """NULL for NULL or empty text, else the value."""
-    return F.when(c.isNotNull() & (F.length(c) > 0), c)
+    """NULL for NULL or empty text, else the value (``c`` is evaluated once)."""
+    return F.nullif(c, F.lit(""))
 
 
 def first_present(*cols: Column) -> Column:
@@ -122,6 +122,26 @@ def utc_iso(ts: Column) -> Column:
     return F.when(ts.isNotNull(), F.concat(base, fraction, F.lit("+00:00")))
 
 
+def with_json_fields(df, text_col: str, paths: dict[str, str], prefix: str = "_j_"):
+    """Parse ``text_col`` once and add one VARIANT column ``<prefix><name>`` per JSON path.
+
+    Later expressions read these columns instead of walking the whole
+    document again, which keeps generated code small and each path read once.
+    """
+    v = F.try_parse_json(text_col)
+    return df.select("*", *[F.try_variant_get(v, path, "variant").alias(f"{prefix}{name}") for name, path in paths.items()])
+
+
+def text_of(at: Column) -> Column:
+    """A VARIANT value as text if it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(at) == "STRING", at.cast("string"))
+
+
+def integer_of(at: Column) -> Column:
+    """A VARIANT value as bigint if it is a JSON integer that fits 64 bits, else NULL."""
+    return F.when(F.schema_of_variant(at).isin(INTEGER_TYPES), at.cast("bigint"))
+
+
 def _variant_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
@@ -129,7 +149,7 @@ def _variant_at(v: Column, path: str) -> Column:
 def json_string(v: Column, path: str) -> Column:
     """The value at ``path`` if it is a JSON string, else NULL."""
     at = _variant_at(v, path)
-    return F.when(F.schema_of_variant(at) == "STRING", F.try_variant_get(v, path, "string"))
+    return F.when(F.schema_of_variant(at) == "STRING", at.cast("string"))
 
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]

@@ -15,8 +15,9 @@ from shelfspark.functions.text import (
     blank_to_null,
     decimal_text_to_cents,
     first_present,
-    json_integer,
-    json_string,
+    integer_of,
+    text_of,
+    with_json_fields,
 )
 from shelfspark.operators.util import small_side
 
@@ -26,10 +27,19 @@ LISTING_FIELDS = [
 ]
 
 
-def _ebay_brand(v: Column) -> Column:
+# JSON paths an eBay item summary is read from.
+EBAY_PATHS = {
+    "item_id_1": "$.itemId", "item_id_2": "$.legacyItemId", "item_id_3": "$.item_id", "title": "$.title",
+    "brand": "$.brand", "aspects": "$.localizedAspects", "condition": "$.condition", "price": "$.price.value",
+    "currency": "$.price.currency", "image_1": "$.image.imageUrl", "image_2": "$.thumbnailImages[0].imageUrl",
+    "url_1": "$.itemWebUrl", "url_2": "$.itemUrl",
+}
+
+
+def _ebay_brand() -> Column:
     """A string ``brand`` wins ('' gives NULL); otherwise the first non-empty brand aspect."""
-    direct_is_text = F.schema_of_variant(F.try_variant_get(v, "$.brand", "variant")) == "STRING"
-    aspects = F.try_variant_get(v, "$.localizedAspects", "array<variant>")
+    direct_is_text = F.schema_of_variant(F.col("_j_brand")) == "STRING"
+    aspects = F.try_variant_get(F.col("_j_aspects"), "$", "array<variant>")
     named = F.transform(
         aspects,
         lambda a: F.struct(
@@ -39,7 +49,11 @@ def _ebay_brand(v: Column) -> Column:
     )
     brand_aspects = F.filter(named, lambda a: (F.lower(a["name"]) == "brand") & (F.size(a["values"]) > 0))
     from_aspects = F.try_element_at(F.try_element_at(brand_aspects, F.lit(1))["values"], F.lit(1))
-    return blank_to_null(F.when(direct_is_text, json_string(v, "$.brand")).otherwise(from_aspects))
+    return blank_to_null(F.when(direct_is_text, F.col("_j_brand").cast("string")).otherwise(from_aspects))
+
+
+def _text(name: str) -> Column:
+    return text_of(F.col(f"_j_{name}"))
 
 
 def normalize_ebay(items: DataFrame) -> DataFrame:
@@ -48,23 +62,27 @@ def normalize_ebay(items: DataFrame) -> DataFrame:
     Keeps run_id, mode, request_no, fetched_at and position.  Prices are plain
     decimal text times 100, rounded half to even; values are not trimmed.
     """
-    v = F.col("_v")
-    parsed = items.withColumn("_v", F.try_parse_json("item"))
-    out = parsed.select(
+    parsed = with_json_fields(items, "item", EBAY_PATHS)
+    return parsed.select(
         "run_id", "mode", "request_no", "fetched_at", "position",
         F.lit("ebay").alias("marketplace_code"),
-        first_present(json_string(v, "$.itemId"), json_string(v, "$.legacyItemId"), json_string(v, "$.item_id"))
-        .alias("source_item_id"),
-        F.coalesce(blank_to_null(json_string(v, "$.title")), F.lit("")).alias("title"),
-        _ebay_brand(v).alias("brand"),
-        json_string(v, "$.condition").alias("condition"),
-        decimal_text_to_cents(json_string(v, "$.price.value")).alias("price_cents"),
-        json_string(v, "$.price.currency").alias("currency"),
-        first_present(json_string(v, "$.image.imageUrl"), json_string(v, "$.thumbnailImages[0].imageUrl"))
-        .alias("image_url"),
-        first_present(json_string(v, "$.itemWebUrl"), json_string(v, "$.itemUrl")).alias("seller_url"),
+        first_present(_text("item_id_1"), _text("item_id_2"), _text("item_id_3")).alias("source_item_id"),
+        F.coalesce(blank_to_null(_text("title")), F.lit("")).alias("title"),
+        _ebay_brand().alias("brand"),
+        _text("condition").alias("condition"),
+        decimal_text_to_cents(_text("price")).alias("price_cents"),
+        _text("currency").alias("currency"),
+        first_present(_text("image_1"), _text("image_2")).alias("image_url"),
+        first_present(_text("url_1"), _text("url_2")).alias("seller_url"),
     )
-    return out
+
+
+# JSON paths a Reverb listing is read from.
+REVERB_PATHS = {
+    "id": "$.id", "title": "$.title", "make": "$.make", "condition": "$.condition.display_name",
+    "price": "$.price.amount", "currency": "$.price.currency", "image_1": "$.photos[0]._links.full.href",
+    "image_2": "$.photos[0]._links.large_crop.href", "image_3": "$._links.photo.href", "url": "$._links.web.href",
+}
 
 
 def normalize_reverb(listings: DataFrame) -> DataFrame:
@@ -72,25 +90,20 @@ def normalize_reverb(listings: DataFrame) -> DataFrame:
 
     A missing or null id stays NULL (it never becomes the text ``None``).
     """
-    v = F.col("_v")
-    parsed = listings.withColumn("_v", F.try_parse_json("listing"))
-    id_text = F.coalesce(json_string(v, "$.id"), json_integer(v, "$.id").cast("string"))
+    parsed = with_json_fields(listings, "listing", REVERB_PATHS)
+    id_text = F.coalesce(_text("id"), integer_of(F.col("_j_id")).cast("string"))
     extra = [c for c in ("fetched_at",) if c in listings.columns]
     return parsed.select(
         "run_id", "page", "position", *extra,
         F.lit("reverb").alias("marketplace_code"),
         id_text.alias("source_item_id"),
-        F.coalesce(blank_to_null(json_string(v, "$.title")), F.lit("")).alias("title"),
-        json_string(v, "$.make").alias("brand"),
-        json_string(v, "$.condition.display_name").alias("condition"),
-        decimal_text_to_cents(json_string(v, "$.price.amount")).alias("price_cents"),
-        json_string(v, "$.price.currency").alias("currency"),
-        first_present(
-            json_string(v, "$.photos[0]._links.full.href"),
-            json_string(v, "$.photos[0]._links.large_crop.href"),
-            json_string(v, "$._links.photo.href"),
-        ).alias("image_url"),
-        json_string(v, "$._links.web.href").alias("seller_url"),
+        F.coalesce(blank_to_null(_text("title")), F.lit("")).alias("title"),
+        _text("make").alias("brand"),
+        _text("condition").alias("condition"),
+        decimal_text_to_cents(_text("price")).alias("price_cents"),
+        _text("currency").alias("currency"),
+        first_present(_text("image_1"), _text("image_2"), _text("image_3")).alias("image_url"),
+        _text("url").alias("seller_url"),
     )
 
 
