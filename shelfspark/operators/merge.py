@@ -238,6 +238,7 @@ def upsert_links(current: DataFrame, batch: DataFrame, run_ts: str, order: list[
     reduced = keyed.groupBy(*LINK_KEY).agg(
         F.max_by(F.struct("price_cents", "seller_url"), ordk).alias("_last"),
         F.min_by(F.col("is_primary"), ordk).alias("_primary"),
+        F.min(ordk).alias("_seq"),
     ).withColumn("_hit", F.lit(True))
     run = ts_literal(run_ts)
     reduced, new, small = split_matched(current, reduced, LINK_KEY)
@@ -253,12 +254,15 @@ def upsert_links(current: DataFrame, batch: DataFrame, run_ts: str, order: list[
             e = F.col(name)
         out.append(e.cast(typ).alias(name))
     fresh = new.select(*LINK_KEY, F.col("_last.price_cents").alias("price_cents"),
-                       F.col("_last.seller_url").alias("seller_url"), F.col("_primary").alias("is_primary")).unionByName(
-        loose.select(*LINK_KEY, "price_cents", "seller_url", "is_primary"))
+                       F.col("_last.seller_url").alias("seller_url"), F.col("_primary").alias("is_primary"),
+                       "_seq").unionByName(
+        loose.select(*LINK_KEY, "price_cents", "seller_url", "is_primary", ordk.alias("_seq")))
+    # New links are numbered by (canonical_id, source_id), NULLs last; rows with
+    # equal keys (only possible with a NULL key) keep their batch order.
     fresh = fresh.withColumn("_first", F.struct(
-        F.col("canonical_id").isNotNull().alias("a"), F.col("canonical_id").alias("b"),
-        F.col("source_id").isNotNull().alias("c"), F.col("source_id").alias("d"),
-        F.xxhash64("price_cents", "seller_url").alias("e")))
+        F.col("canonical_id").isNull().alias("a"), F.col("canonical_id").alias("b"),
+        F.col("source_id").isNull().alias("c"), F.col("source_id").alias("d"),
+        F.col("_seq").alias("e"), F.xxhash64("price_cents", "seller_url").alias("f")))
     numbered = number_new_keys(fresh, "_first", max_id(current) + 1)
     inserted = numbered.select(
         "id", *LINK_KEY, F.coalesce("is_primary", F.lit(False)).alias("is_primary"), "price_cents", "seller_url",

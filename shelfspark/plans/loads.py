@@ -374,3 +374,58 @@ inserted AS (
   FROM last k ANTI JOIN listings l USING (marketplace_code, source_item_id))
 SELECT * FROM updated UNION ALL SELECT * FROM inserted
 """
+
+# Accepted import items folded into products by attribute key: lowest price, first non-NULL attributes.
+ACCUMULATED_PRODUCTS_SQL = r"""
+WITH p AS (SELECT *, CASE WHEN json_valid(item) AND json_type(item) = 'OBJECT' THEN item::JSON END AS j FROM json_imports),
+items AS (
+SELECT batch_id, position, received_at,
+  CASE WHEN json_type(j, '$.marketplace_code') = 'VARCHAR' THEN json_extract_string(j, '$.marketplace_code') END AS marketplace_code,
+  CASE WHEN json_type(j, '$.source_item_id') = 'VARCHAR' THEN json_extract_string(j, '$.source_item_id') END AS source_item_id,
+  CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+  CASE WHEN json_type(j, '$.brand') = 'VARCHAR' THEN json_extract_string(j, '$.brand') END AS brand,
+  CASE WHEN json_type(j, '$.price_cents') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.price_cents') AS BIGINT)
+       WHEN json_type(j, '$.price_cents') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.price_cents'), '-?[0-9]+')
+       THEN TRY_CAST(json_extract_string(j, '$.price_cents') AS BIGINT) END AS price_cents,
+  CASE WHEN json_type(j, '$.currency') = 'VARCHAR' THEN json_extract_string(j, '$.currency') END AS currency,
+  CASE WHEN json_type(j, '$.image_url') = 'VARCHAR' THEN json_extract_string(j, '$.image_url') END AS image_url,
+  CASE WHEN json_type(j, '$.seller_url') = 'VARCHAR' THEN json_extract_string(j, '$.seller_url') END AS seller_url,
+  CASE WHEN json_type(j, '$.size') = 'VARCHAR' THEN json_extract_string(j, '$.size') END AS size,
+  CASE WHEN json_type(j, '$.color') = 'VARCHAR' THEN json_extract_string(j, '$.color') END AS color,
+  CASE WHEN json_type(j, '$.category') = 'VARCHAR' THEN json_extract_string(j, '$.category') END AS category
+FROM p),
+acc AS (
+  SELECT *, row_number() OVER (ORDER BY received_at, batch_id, position) AS seq,
+    sha256(lower(regexp_replace(coalesce(brand, ''), '^\s+|\s+$', '', 'g')) || '|' || lower(regexp_replace(coalesce(title, ''), '^\s+|\s+$', '', 'g')) || '|' ||
+           lower(regexp_replace(coalesce(category, ''), '^\s+|\s+$', '', 'g')) || '|' || lower(regexp_replace(coalesce(size, ''), '^\s+|\s+$', '', 'g')) || '|' ||
+           lower(regexp_replace(coalesce(color, ''), '^\s+|\s+$', '', 'g'))) AS hash_key
+  FROM items
+  WHERE marketplace_code IS NOT NULL AND source_item_id IS NOT NULL AND title IS NOT NULL AND seller_url IS NOT NULL
+    AND coalesce(price_cents, 0) >= 0 AND coalesce(price_cents, 0) <= 2147483647
+    AND (currency IS NULL OR length(currency) = 3)),
+agg AS (
+  SELECT hash_key, min(price_cents) AS minp, min(seq) AS first_seq,
+    arg_min(image_url, seq) FILTER (WHERE image_url IS NOT NULL) AS f_image_url,
+    arg_min(brand, seq) FILTER (WHERE brand IS NOT NULL) AS f_brand,
+    arg_min(title, seq) FILTER (WHERE title IS NOT NULL) AS f_title,
+    arg_min(category, seq) FILTER (WHERE category IS NOT NULL) AS f_category,
+    arg_min(currency, seq) FILTER (WHERE currency IS NOT NULL) AS f_currency,
+    arg_min({'s': size, 'c': color}, seq) AS sc
+  FROM acc GROUP BY hash_key)
+SELECT p.id, p.hash_key,
+  CASE WHEN a.hash_key IS NULL THEN p.brand ELSE coalesce(p.brand, a.f_brand) END AS brand,
+  CASE WHEN a.hash_key IS NULL THEN p.title ELSE coalesce(p.title, a.f_title) END AS title,
+  CASE WHEN a.hash_key IS NULL THEN p.category ELSE coalesce(p.category, a.f_category) END AS category,
+  p.size_norm, p.color_norm,
+  CASE WHEN a.hash_key IS NULL THEN p.image_url ELSE coalesce(p.image_url, a.f_image_url) END AS image_url,
+  CASE WHEN a.hash_key IS NULL THEN p.min_price_cents ELSE CAST(least(p.min_price_cents, a.minp) AS INTEGER) END AS min_price_cents,
+  CASE WHEN a.hash_key IS NULL THEN p.currency ELSE coalesce(p.currency, a.f_currency) END AS currency,
+  p.first_seen,
+  CASE WHEN a.hash_key IS NULL THEN p.last_seen ELSE TIMESTAMPTZ '2026-07-01 00:00:00+00' END AS last_seen
+FROM products p LEFT JOIN agg a USING (hash_key)
+UNION ALL
+SELECT (SELECT max(id) FROM products) + row_number() OVER (ORDER BY a.first_seq), a.hash_key, a.f_brand, a.f_title,
+  a.f_category, nullif(lower(regexp_replace(a.sc.s, '^\s+|\s+$', '', 'g')), ''), nullif(lower(regexp_replace(a.sc.c, '^\s+|\s+$', '', 'g')), ''), a.f_image_url,
+  CAST(a.minp AS INTEGER), a.f_currency, TIMESTAMPTZ '2026-07-01 00:00:00+00', TIMESTAMPTZ '2026-07-01 00:00:00+00'
+FROM agg a ANTI JOIN products p USING (hash_key)
+"""
