@@ -86,8 +86,19 @@ def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a folder laid out as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one table of a folder laid out as ``<root>/<name>.parquet``.
+
+    A large table arrives as many files and row groups, so its scan already
+    runs as many tasks.  A table small enough to be one row group scans as a
+    single task; it is spread round-robin over the session's cores so the
+    per-row work after it (regexes, JSON parsing) runs in parallel too.
+    Filters and column pruning still reach the scan through the repartition.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def ts_literal(ts: str | datetime) -> Column:
