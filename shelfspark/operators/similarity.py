@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from shelfspark.session import ship_package
+from shelfspark.session import materialize, ship_package
 
 PAIR_SCHEMA = "a bigint, b bigint, cosine double"
 
@@ -197,36 +197,63 @@ def _topk_task(k: int):
     return run
 
 
-def top_k_exact(queries: DataFrame, candidates: DataFrame, k: int = 10, block_size: int = 2048) -> DataFrame:
-    """Exact top-k candidates per query by cosine, ties to the smaller candidate id.
+def blocked_top_k(rows: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Per-group partial top-k: (query_id, listing_id, cosine), at most k per query and candidate block.
 
-    Both sides are cut into hash blocks; each (query block, candidate block) task
-    keeps its own top k per query, and a per-query top-k over those partial
-    lists (at most k per candidate block) gives the answer.  Returns
-    (query_id, rank, listing_id, cosine).
+    ``rows`` holds (grp, side, id, vec) with side 0 for queries and 1 for
+    candidates.  Each group's queries and candidates are cut into hash blocks
+    of at most ``block_size`` rows (block counts come from the group's own
+    sizes); every query block meets every candidate block of its group in one
+    task, so no task holds more than two blocks however large a group is.
     """
-    ship_package(queries.sparkSession)
-    q_n = queries.count()
-    c_n = candidates.count()
-    qb = max(1, -(-q_n // block_size))
-    cb = max(1, -(-c_n // block_size))
-    qs = queries.select("id", "vec", F.lit(0).alias("side"), F.pmod(F.xxhash64("id"), F.lit(qb)).alias("qb")).withColumn(
-        "cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
-    cs = candidates.select("id", "vec", F.lit(1).alias("side"), F.pmod(F.xxhash64("id"), F.lit(cb)).alias("cb")).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    both = qs.select("qb", "cb", "side", "id", "vec").unionByName(cs.select("qb", "cb", "side", "id", "vec"))
-    partial = both.groupBy("qb", "cb").applyInPandas(_topk_task(k), TOPK_SCHEMA)
+    ship_package(rows.sparkSession)
+    sizes = rows.groupBy("grp").agg(
+        F.count_if(F.col("side") == 0).alias("_nq"), F.count_if(F.col("side") == 1).alias("_nc"))
+    blocks = sizes.select(
+        "grp",
+        F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(block_size))).cast("int").alias("_qbs"),
+        F.greatest(F.lit(1), F.ceil(F.col("_nc") / F.lit(block_size))).cast("int").alias("_cbs"),
+    )
+    sized = rows.join(blocks, "grp")
+    own_block = F.pmod(F.xxhash64("id"), F.when(F.col("side") == 0, F.col("_qbs")).otherwise(F.col("_cbs")))
+    other_blocks = F.sequence(F.lit(0), F.when(F.col("side") == 0, F.col("_cbs")).otherwise(F.col("_qbs")) - 1)
+    spread = sized.select("grp", "side", "id", "vec", own_block.alias("_own"), F.explode(other_blocks).alias("_other"))
+    placed = spread.select(
+        "grp", "side", "id", "vec",
+        F.when(F.col("side") == 0, F.col("_own")).otherwise(F.col("_other")).alias("qb"),
+        F.when(F.col("side") == 0, F.col("_other")).otherwise(F.col("_own")).alias("cb"),
+    )
+    return placed.groupBy("grp", "qb", "cb").applyInPandas(_topk_task(k), TOPK_SCHEMA)
+
+
+def _rank(partial: DataFrame, k: int) -> DataFrame:
+    """Top k per query over partial lists, by cosine desc then smaller listing id, ranked 1..k."""
     w = Window.partitionBy("query_id").orderBy(F.col("cosine").desc(), F.col("listing_id").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int"), "listing_id", "cosine")
 
 
+def top_k_exact(queries: DataFrame, candidates: DataFrame, k: int = 10, block_size: int = 2048) -> DataFrame:
+    """Exact top-k candidates per query by cosine, ties to the smaller candidate id.
+
+    Every query meets every candidate in bounded blocks (see
+    :func:`blocked_top_k`); a per-query top-k over the partial lists (at most k
+    per candidate block) gives the answer.  Returns (query_id, rank, listing_id, cosine).
+    """
+    rows = queries.select(F.lit("all").alias("grp"), F.lit(0).alias("side"), "id", "vec").unionByName(
+        candidates.select(F.lit("all").alias("grp"), F.lit(1).alias("side"), "id", "vec"))
+    return _rank(blocked_top_k(rows, k, block_size), k)
+
+
 def top_k_approx(queries: DataFrame, candidates: DataFrame, k: int = 10, bands: int = 32, bits: int = 4,
                  seed: int = 29, block_size: int = 2048) -> DataFrame:
-    """Approximate top-k: candidates sharing a hyperplane band bucket with the query, rescored exactly.
+    """Approximate top-k: candidates sharing a hyperplane band bucket with the query, scored exactly.
 
-    Queries with fewer than k bucket candidates fall back to the exact blocked
-    search, so every query still gets min(k, candidates) listings.
+    Each (band, code) bucket is a group of :func:`blocked_top_k`, so a bucket
+    holding a large share of all vectors is still scored in bounded blocks.  A
+    candidate met in several bands is counted once.  Queries with fewer than k
+    bucket candidates fall back to the exact blocked search, so every query
+    still gets min(k, candidates) listings.
     """
     first = candidates.select(F.size("vec").alias("d")).head(1)
     if not first:
@@ -234,19 +261,18 @@ def top_k_approx(queries: DataFrame, candidates: DataFrame, k: int = 10, bands:
     dim = int(first[0]["d"])
     qsig = band_signatures(queries, dim, bands, bits, seed)
     csig = band_signatures(candidates, dim, bands, bits, seed)
-    qk = qsig.select(F.col("id").alias("query_id"), F.col("vec").alias("qvec"), F.posexplode("sig").alias("band", "code"))
-    ck = csig.select(F.col("id").alias("listing_id"), F.col("vec").alias("cvec"), F.posexplode("sig").alias("band", "code"))
-    cand = qk.join(ck, ["band", "code"]).select("query_id", "listing_id", "qvec", "cvec").dropDuplicates(
-        ["query_id", "listing_id"])
-    dot = F.aggregate(F.zip_with("qvec", "cvec", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0),
-                      lambda a, b: a + b)
-    scored = cand.select("query_id", "listing_id", (dot / (vector_norm("qvec") * vector_norm("cvec"))).alias("cosine"))
-    w = Window.partitionBy("query_id").orderBy(F.col("cosine").desc(), F.col("listing_id").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+    def banded(df: DataFrame, side: int) -> DataFrame:
+        exploded = df.select("id", "vec", F.posexplode("sig").alias("band", "code"))
+        return exploded.select(F.concat_ws(":", "band", "code").alias("grp"), F.lit(side).alias("side"), "id", "vec")
+
+    partial = blocked_top_k(banded(qsig, 0).unionByName(banded(csig, 1)), k, block_size)
+    best = partial.groupBy("query_id", "listing_id").agg(F.max("cosine").alias("cosine"))
+    ranked = materialize(_rank(best, k))
     total = candidates.count()
     counts = ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))
     short = queries.join(counts, queries["id"] == counts["query_id"], "left").filter(
         F.coalesce(F.col("_got"), F.lit(0)) < min(k, total)).select(queries["id"], queries["vec"])
     full = ranked.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
     fallback = top_k_exact(short, candidates, k, block_size)
-    return full.select("query_id", F.col("rank").cast("int"), "listing_id", "cosine").unionByName(fallback)
+    return full.unionByName(fallback)

@@ -349,3 +349,25 @@ def test_page_brands(spark, root):
     want = {r.url: _page_brand(r.html) if r.status == 200 and r.html is not None else None for r in latest.itertuples()}
     got = {r.url: r.brand for r in feeds.mine_page_brands(spark, root).collect()}
     assert got == want
+
+
+def test_approximate_vector_search_recall(spark, root):
+    exact = collections.defaultdict(dict)
+    for r in search.nearest_listings(spark, root).collect():
+        exact[r.query_id][r.listing_id] = r.cosine
+    approx = collections.defaultdict(dict)
+    for r in search.nearest_listings_approx(spark, root).collect():
+        approx[r.query_id][r.listing_id] = r.cosine
+    assert set(approx) == set(exact)
+    recalls = []
+    for q, best in exact.items():
+        assert len(approx[q]) == len(best)
+        recalls.append(len(set(best) & set(approx[q])) / len(best))
+        for listing, cos in approx[q].items():
+            if listing in best:
+                assert cos == pytest.approx(best[listing], abs=1e-6)
+    assert sum(recalls) / len(recalls) >= 0.9 and min(recalls) >= 0.5
+    pairs = {(r.a, r.b): r.cosine for r in resolution.similar_pairs(spark, root).collect()}
+    approx_pairs = {(r.a, r.b): r.cosine for r in resolution.similar_pairs_approx(spark, root).collect()}
+    assert set(approx_pairs) <= set(pairs)
+    assert len(approx_pairs) >= 0.95 * len(pairs)
