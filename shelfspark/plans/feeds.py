@@ -428,3 +428,128 @@ FROM items)
 IMPORT_VERDICTS_SQL = _CHECKED_IMPORTS_SQL + r"""
 SELECT batch_id, position, len(reasons) = 0 AS accepted, reasons FROM checked
 """
+
+# Reverb page runs up to their stopping page, exploded and mapped to listing columns (a CTE list
+# without WITH, shared by the queries below).
+_REVERB_ITEMS_SQL = r"""
+rp AS (
+  SELECT run_id, page, fetched_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at DESC, body) AS rn FROM reverb_pages)
+  WHERE rn = 1 AND page BETWEEN 1 AND 3),
+rparsed AS (
+  SELECT run_id, page, fetched_at, body,
+    CASE WHEN json_valid(body) AND json_type(body, '$.listings') = 'ARRAY' THEN json_array_length(body, '$.listings') ELSE 0 END AS n,
+    CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.total_pages') AS BIGINT) END AS tp
+  FROM rp),
+rok AS (SELECT *, n > 0 AND tp IS NOT NULL AND tp > page AS goes_on FROM rparsed),
+rread AS (
+  SELECT o.* FROM rok o
+  WHERE o.n > 0 AND NOT EXISTS (
+    SELECT 1 FROM range(1, o.page) r(q)
+    WHERE NOT EXISTS (SELECT 1 FROM rok x WHERE x.run_id = o.run_id AND x.page = r.q AND x.goes_on))),
+rlist AS (
+  SELECT run_id, page, fetched_at, CAST(i AS INTEGER) AS position, json_extract(body, '$.listings[' || i || ']') AS l
+  FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM rread)),
+reverb AS (
+  SELECT run_id, page, fetched_at, position, 'reverb' AS marketplace_code,
+    CASE WHEN json_type(l, '$.id') = 'VARCHAR' THEN json_extract_string(l, '$.id')
+         WHEN json_type(l, '$.id') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(l, '$.id') END AS source_item_id,
+    coalesce(nullif(CASE WHEN json_type(l, '$.title') = 'VARCHAR' THEN json_extract_string(l, '$.title') END, ''), '') AS title,
+    CASE WHEN json_type(l, '$.make') = 'VARCHAR' THEN json_extract_string(l, '$.make') END AS brand,
+    CASE WHEN json_type(l, '$.condition.display_name') = 'VARCHAR' THEN json_extract_string(l, '$.condition.display_name') END AS condition,
+    CASE WHEN json_type(l, '$.price.amount') = 'VARCHAR' AND regexp_full_match(json_extract_string(l, '$.price.amount'), '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(round_even(CAST(json_extract_string(l, '$.price.amount') AS DOUBLE) * 100, 0) AS BIGINT) END AS price_cents,
+    CASE WHEN json_type(l, '$.price.currency') = 'VARCHAR' THEN json_extract_string(l, '$.price.currency') END AS currency,
+    coalesce(
+      nullif(CASE WHEN json_type(l, '$.photos[0]._links.full.href') = 'VARCHAR' THEN json_extract_string(l, '$.photos[0]._links.full.href') END, ''),
+      nullif(CASE WHEN json_type(l, '$.photos[0]._links.large_crop.href') = 'VARCHAR' THEN json_extract_string(l, '$.photos[0]._links.large_crop.href') END, ''),
+      nullif(CASE WHEN json_type(l, '$._links.photo.href') = 'VARCHAR' THEN json_extract_string(l, '$._links.photo.href') END, '')) AS image_url,
+    CASE WHEN json_type(l, '$._links.web.href') = 'VARCHAR' THEN json_extract_string(l, '$._links.web.href') END AS seller_url
+  FROM rlist)
+"""
+
+REVERB_LISTINGS_SQL = "WITH " + _REVERB_ITEMS_SQL + r"""
+SELECT run_id, page, position, marketplace_code, source_item_id, title, brand, condition, price_cents, currency,
+       image_url, seller_url FROM reverb
+"""
+
+_COMPLETE = "length(source_item_id) > 0 AND length(title) > 0 AND length(seller_url) > 0"
+_LISTING_FIELDS = "marketplace_code, source_item_id, title, brand, condition, price_cents, currency, image_url, seller_url"
+
+COMPLETE_FEED_ROWS_SQL = _EBAY_ITEMS_SQL + ", " + _REVERB_ITEMS_SQL + f"""
+SELECT 'ebay' AS feed, run_id || '/' || request_no || '/' || position AS item_ref, {_LISTING_FIELDS} FROM ebay WHERE {_COMPLETE}
+UNION ALL
+SELECT 'reverb', run_id || '/' || page || '/' || position, {_LISTING_FIELDS} FROM reverb WHERE {_COMPLETE}
+"""
+
+# Every feed normalized and tagged, as union_marketplaces builds its batch (shared by the queries below).
+_ALL_FEEDS_SQL = (
+    _EBAY_ITEMS_SQL + ", " + _REVERB_ITEMS_SQL + ", "
+    + _CHECKED_IMPORTS_SQL.replace("WITH p AS", "p AS", 1).replace("items AS (", "json_rows AS (", 1).replace("FROM items)", "FROM json_rows)")
+    + ", " + _CATALOG_SQL.replace("WITH rows AS", "rows AS", 1)
+    + r""",
+ebay_complete AS (SELECT * FROM ebay WHERE length(source_item_id) > 0 AND length(title) > 0 AND length(seller_url) > 0),
+flags AS (SELECT run_id, bool_or(mode = 'category') AS has_cat FROM ebay_complete GROUP BY run_id),
+asin AS (
+  SELECT r.file_name, r.line_no, 'amazon' AS marketplace_code, r.asin AS source_item_id, r.title,
+       CAST(NULL AS VARCHAR) AS brand, d.category_name AS category,
+       CASE WHEN regexp_full_match(r.price, '[+-]?[0-9]+(\.[0-9]+)?')
+            THEN TRY_CAST(round_even(CAST(r.price AS DOUBLE) * 100, 0) AS BIGINT) END AS price_cents,
+       'USD' AS currency, r.img_url AS image_url, r.product_url AS seller_url
+  FROM rows r LEFT JOIN dim d
+    ON regexp_full_match(r.category_id, '[+-]?[0-9]+') AND TRY_CAST(r.category_id AS BIGINT) = d.id
+  WHERE starts_with(r.file_name, 'asin_catalog') AND regexp_full_match(r.category_id, '[+-]?[0-9]+')
+    AND TRY_CAST(r.category_id AS BIGINT) IN (110, 116)),
+named AS (
+  SELECT *, replace(regexp_extract(substr(actual_price, length(sym) + 1), '^([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', '') AS a
+  FROM (SELECT *, regexp_extract(actual_price, '^([^0-9]*)', 1) AS sym FROM rows WHERE starts_with(file_name, 'Named Catalog'))),
+unioned AS (
+  SELECT 'ebay' AS feed, run_id || '/' || request_no || '/' || position AS item_ref, fetched_at AS seq_ts,
+    marketplace_code, source_item_id, title, brand, condition, price_cents, currency, image_url, seller_url,
+    NULL::VARCHAR AS size, NULL::VARCHAR AS color, NULL::VARCHAR AS category, NULL::VARCHAR AS raw
+  FROM ebay_complete JOIN flags USING (run_id) WHERE mode = CASE WHEN has_cat THEN 'category' ELSE 'keyword' END
+  UNION ALL
+  SELECT 'reverb', run_id || '/' || page || '/' || position, fetched_at, marketplace_code, source_item_id, title, brand,
+    condition, price_cents, currency, image_url, seller_url, NULL, NULL, NULL, NULL
+  FROM reverb WHERE length(source_item_id) > 0 AND length(title) > 0 AND length(seller_url) > 0
+  UNION ALL
+  SELECT 'amazon_asin', file_name || '/' || line_no, NULL, marketplace_code, source_item_id, title, brand, NULL,
+    price_cents, currency, image_url, seller_url, NULL, NULL, category, NULL FROM asin
+  UNION ALL
+  SELECT 'amazon_named', file_name || '/' || line_no, NULL, 'amazon', name, name, NULL, NULL,
+    CASE WHEN length(a) > 0 THEN TRY_CAST(round_even(CAST(a AS DOUBLE) * 100, 0) AS BIGINT) END,
+    CASE sym WHEN '₹' THEN 'INR' WHEN '$' THEN 'USD' WHEN '£' THEN 'GBP' WHEN '€' THEN 'EUR' END,
+    image, link, NULL, NULL, main_category, NULL FROM named
+  UNION ALL
+  SELECT 'json', batch_id || '/' || position, received_at, marketplace_code, source_item_id, title, brand, condition,
+    price_cents, currency, image_url, seller_url, size, color, category, raw FROM json_rows)
+"""
+)
+
+UNIONED_FEEDS_SQL = _ALL_FEEDS_SQL + "SELECT * FROM unioned"
+
+FEED_QUALITY_SQL = _ALL_FEEDS_SQL + r""",
+everything AS (
+  SELECT 'ebay' AS feed, marketplace_code, source_item_id, title, seller_url, price_cents, currency FROM ebay
+  UNION ALL SELECT 'reverb', marketplace_code, source_item_id, title, seller_url, price_cents, currency FROM reverb
+  UNION ALL SELECT feed, marketplace_code, source_item_id, title, seller_url, price_cents, currency FROM unioned
+    WHERE feed NOT IN ('ebay', 'reverb')),
+checked_all AS (
+  SELECT feed, coalesce(length(source_item_id) > 0, false) AND coalesce(length(title) > 0, false) AND coalesce(length(seller_url) > 0, false) AS complete,
+    list_filter([
+      CASE WHEN marketplace_code IS NULL THEN 'missing_marketplace_code' END,
+      CASE WHEN source_item_id IS NULL THEN 'missing_source_item_id' END,
+      CASE WHEN title IS NULL THEN 'missing_title' END,
+      CASE WHEN seller_url IS NULL THEN 'missing_seller_url' END,
+      CASE WHEN price_cents < 0 THEN 'negative_price' END,
+      CASE WHEN price_cents > 2147483647 THEN 'price_out_of_range' END,
+      CASE WHEN currency IS NOT NULL AND length(currency) <> 3 THEN 'bad_currency' END], lambda r: r IS NOT NULL) AS reasons
+  FROM everything)
+SELECT feed, '' AS reason, count(*) AS rows, count(*) FILTER (WHERE complete) AS complete,
+  count(*) FILTER (WHERE complete AND len(reasons) = 0) AS accepted,
+  count(*) FILTER (WHERE complete AND len(reasons) = 0) < 100 AS under_100
+FROM checked_all GROUP BY feed
+UNION ALL
+SELECT feed, reason, count(*), NULL, NULL, NULL
+FROM (SELECT feed, unnest(reasons) AS reason FROM checked_all WHERE complete) GROUP BY feed, reason
+"""

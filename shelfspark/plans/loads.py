@@ -429,3 +429,18 @@ SELECT (SELECT max(id) FROM products) + row_number() OVER (ORDER BY a.first_seq)
   CAST(a.minp AS INTEGER), a.f_currency, TIMESTAMPTZ '2026-07-01 00:00:00+00', TIMESTAMPTZ '2026-07-01 00:00:00+00'
 FROM agg a ANTI JOIN products p USING (hash_key)
 """
+
+# New natural keys of the unioned feeds numbered after the largest id in first-row order.
+SURROGATE_IDS_SQL = P._ALL_FEEDS_SQL + r""",
+firsts AS (
+  SELECT marketplace_code, source_item_id,
+    min({'n': seq_ts IS NOT NULL, 't': seq_ts, 'f': feed, 'r': item_ref}) AS first
+  FROM unioned WHERE marketplace_code IS NOT NULL AND source_item_id IS NOT NULL
+  GROUP BY marketplace_code, source_item_id)
+SELECT f.marketplace_code, f.source_item_id, l.id, false AS is_new
+FROM firsts f JOIN listings l USING (marketplace_code, source_item_id)
+UNION ALL
+SELECT marketplace_code, source_item_id, (SELECT max(id) FROM listings) + row_number() OVER (ORDER BY first) AS id,
+  true AS is_new
+FROM (SELECT * FROM firsts f ANTI JOIN listings l USING (marketplace_code, source_item_id))
+"""
