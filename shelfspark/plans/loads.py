@@ -444,3 +444,84 @@ SELECT marketplace_code, source_item_id, (SELECT max(id) FROM listings) + row_nu
   true AS is_new
 FROM (SELECT * FROM firsts f ANTI JOIN listings l USING (marketplace_code, source_item_id))
 """
+
+# Feed loads: the feed's validated rows merged into listings, writing only the feed's own columns.
+EBAY_LOAD_SQL = P._EBAY_ITEMS_SQL + r""",
+ebay_complete AS (SELECT * FROM ebay WHERE length(source_item_id) > 0 AND length(title) > 0 AND length(seller_url) > 0),
+flags AS (SELECT run_id, bool_or(mode = 'category') AS has_cat FROM ebay_complete GROUP BY run_id),
+batch_rows AS (SELECT * FROM ebay_complete JOIN flags USING (run_id) WHERE mode = CASE WHEN has_cat THEN 'category' ELSE 'keyword' END),
+acc AS (SELECT *, row_number() OVER (ORDER BY fetched_at, run_id, request_no, position) AS seq FROM batch_rows
+        WHERE len(list_filter([
+      CASE WHEN marketplace_code IS NULL THEN 'missing_marketplace_code' END,
+      CASE WHEN source_item_id IS NULL THEN 'missing_source_item_id' END,
+      CASE WHEN title IS NULL THEN 'missing_title' END,
+      CASE WHEN seller_url IS NULL THEN 'missing_seller_url' END,
+      CASE WHEN price_cents < 0 THEN 'negative_price' END,
+      CASE WHEN price_cents > 2147483647 THEN 'price_out_of_range' END,
+      CASE WHEN currency IS NOT NULL AND length(currency) <> 3 THEN 'bad_currency' END], lambda r: r IS NOT NULL)) = 0 AND marketplace_code IS NOT NULL AND source_item_id IS NOT NULL),
+last AS (SELECT marketplace_code, source_item_id, arg_max({'title': title, 'brand': brand, 'condition': condition, 'price_cents': price_cents, 'currency': currency, 'image_url': image_url, 'seller_url': seller_url}, seq) AS r, min(seq) AS first_seq
+         FROM acc GROUP BY marketplace_code, source_item_id),
+updated AS (
+  SELECT l.id, l.marketplace_code, l.source_item_id, CASE WHEN k.r IS NULL THEN l.title ELSE k.r.title END AS title, CASE WHEN k.r IS NULL THEN l.brand ELSE k.r.brand END AS brand, CASE WHEN k.r IS NULL THEN l.condition ELSE k.r.condition END AS condition, CASE WHEN k.r IS NULL THEN l.price_cents ELSE CAST(k.r.price_cents AS INTEGER) END AS price_cents, CASE WHEN k.r IS NULL THEN l.currency ELSE k.r.currency END AS currency, CASE WHEN k.r IS NULL THEN l.image_url ELSE k.r.image_url END AS image_url, CASE WHEN k.r IS NULL THEN l.seller_url ELSE k.r.seller_url END AS seller_url, l.size, l.color, l.category, l.raw, l.first_seen,
+    CASE WHEN k.r IS NULL THEN l.updated_at ELSE TIMESTAMPTZ '2026-07-01 00:00:00+00' END AS updated_at
+  FROM listings l LEFT JOIN last k USING (marketplace_code, source_item_id)),
+inserted AS (
+  SELECT (SELECT max(id) FROM listings) + row_number() OVER (ORDER BY first_seq) AS id, k.marketplace_code,
+    k.source_item_id, k.r.title AS title, k.r.brand AS brand, k.r.condition AS condition, CAST(k.r.price_cents AS INTEGER) AS price_cents, k.r.currency AS currency, k.r.image_url AS image_url, k.r.seller_url AS seller_url, CAST(NULL AS VARCHAR) AS size, CAST(NULL AS VARCHAR) AS color, CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS raw, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS first_seen, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS updated_at
+  FROM last k ANTI JOIN listings l USING (marketplace_code, source_item_id))
+SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""
+
+REVERB_LOAD_SQL = "WITH " + P._REVERB_ITEMS_SQL + r""",
+batch_rows AS (SELECT * FROM reverb WHERE length(source_item_id) > 0 AND length(title) > 0 AND length(seller_url) > 0),
+acc AS (SELECT *, row_number() OVER (ORDER BY run_id, page, position) AS seq FROM batch_rows
+        WHERE len(list_filter([
+      CASE WHEN marketplace_code IS NULL THEN 'missing_marketplace_code' END,
+      CASE WHEN source_item_id IS NULL THEN 'missing_source_item_id' END,
+      CASE WHEN title IS NULL THEN 'missing_title' END,
+      CASE WHEN seller_url IS NULL THEN 'missing_seller_url' END,
+      CASE WHEN price_cents < 0 THEN 'negative_price' END,
+      CASE WHEN price_cents > 2147483647 THEN 'price_out_of_range' END,
+      CASE WHEN currency IS NOT NULL AND length(currency) <> 3 THEN 'bad_currency' END], lambda r: r IS NOT NULL)) = 0 AND marketplace_code IS NOT NULL AND source_item_id IS NOT NULL),
+last AS (SELECT marketplace_code, source_item_id, arg_max({'title': title, 'brand': brand, 'condition': condition, 'price_cents': price_cents, 'currency': currency, 'image_url': image_url, 'seller_url': seller_url}, seq) AS r, min(seq) AS first_seq
+         FROM acc GROUP BY marketplace_code, source_item_id),
+updated AS (
+  SELECT l.id, l.marketplace_code, l.source_item_id, CASE WHEN k.r IS NULL THEN l.title ELSE k.r.title END AS title, CASE WHEN k.r IS NULL THEN l.brand ELSE k.r.brand END AS brand, CASE WHEN k.r IS NULL THEN l.condition ELSE k.r.condition END AS condition, CASE WHEN k.r IS NULL THEN l.price_cents ELSE CAST(k.r.price_cents AS INTEGER) END AS price_cents, CASE WHEN k.r IS NULL THEN l.currency ELSE k.r.currency END AS currency, CASE WHEN k.r IS NULL THEN l.image_url ELSE k.r.image_url END AS image_url, CASE WHEN k.r IS NULL THEN l.seller_url ELSE k.r.seller_url END AS seller_url, l.size, l.color, l.category, l.raw, l.first_seen,
+    CASE WHEN k.r IS NULL THEN l.updated_at ELSE TIMESTAMPTZ '2026-07-01 00:00:00+00' END AS updated_at
+  FROM listings l LEFT JOIN last k USING (marketplace_code, source_item_id)),
+inserted AS (
+  SELECT (SELECT max(id) FROM listings) + row_number() OVER (ORDER BY first_seq) AS id, k.marketplace_code,
+    k.source_item_id, k.r.title AS title, k.r.brand AS brand, k.r.condition AS condition, CAST(k.r.price_cents AS INTEGER) AS price_cents, k.r.currency AS currency, k.r.image_url AS image_url, k.r.seller_url AS seller_url, CAST(NULL AS VARCHAR) AS size, CAST(NULL AS VARCHAR) AS color, CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS raw, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS first_seen, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS updated_at
+  FROM last k ANTI JOIN listings l USING (marketplace_code, source_item_id))
+SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""
+
+NAMED_CATALOG_LOAD_SQL = P._CATALOG_SQL + r""",
+named AS (
+  SELECT *, replace(regexp_extract(substr(actual_price, length(sym) + 1), '^([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', '') AS a
+  FROM (SELECT *, regexp_extract(actual_price, '^([^0-9]*)', 1) AS sym FROM rows WHERE starts_with(file_name, 'Named Catalog'))),
+batch_rows AS (SELECT file_name, line_no, 'amazon' AS marketplace_code, name AS source_item_id, name AS title,
+       CASE WHEN length(a) > 0 THEN TRY_CAST(round_even(CAST(a AS DOUBLE) * 100, 0) AS BIGINT) END AS price_cents,
+       CASE sym WHEN '₹' THEN 'INR' WHEN '$' THEN 'USD' WHEN '£' THEN 'GBP' WHEN '€' THEN 'EUR' END AS currency,
+       image AS image_url, link AS seller_url, main_category AS category FROM named),
+acc AS (SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS seq FROM batch_rows
+        WHERE len(list_filter([
+      CASE WHEN marketplace_code IS NULL THEN 'missing_marketplace_code' END,
+      CASE WHEN source_item_id IS NULL THEN 'missing_source_item_id' END,
+      CASE WHEN title IS NULL THEN 'missing_title' END,
+      CASE WHEN seller_url IS NULL THEN 'missing_seller_url' END,
+      CASE WHEN price_cents < 0 THEN 'negative_price' END,
+      CASE WHEN price_cents > 2147483647 THEN 'price_out_of_range' END,
+      CASE WHEN currency IS NOT NULL AND length(currency) <> 3 THEN 'bad_currency' END], lambda r: r IS NOT NULL)) = 0 AND marketplace_code IS NOT NULL AND source_item_id IS NOT NULL),
+last AS (SELECT marketplace_code, source_item_id, arg_max({'title': title, 'price_cents': price_cents, 'currency': currency, 'image_url': image_url, 'seller_url': seller_url, 'category': category}, seq) AS r, min(seq) AS first_seq
+         FROM acc GROUP BY marketplace_code, source_item_id),
+updated AS (
+  SELECT l.id, l.marketplace_code, l.source_item_id, CASE WHEN k.r IS NULL THEN l.title ELSE k.r.title END AS title, l.brand, l.condition, CASE WHEN k.r IS NULL THEN l.price_cents ELSE CAST(k.r.price_cents AS INTEGER) END AS price_cents, CASE WHEN k.r IS NULL THEN l.currency ELSE k.r.currency END AS currency, CASE WHEN k.r IS NULL THEN l.image_url ELSE k.r.image_url END AS image_url, CASE WHEN k.r IS NULL THEN l.seller_url ELSE k.r.seller_url END AS seller_url, l.size, l.color, CASE WHEN k.r IS NULL THEN l.category ELSE k.r.category END AS category, l.raw, l.first_seen,
+    CASE WHEN k.r IS NULL THEN l.updated_at ELSE TIMESTAMPTZ '2026-07-01 00:00:00+00' END AS updated_at
+  FROM listings l LEFT JOIN last k USING (marketplace_code, source_item_id)),
+inserted AS (
+  SELECT (SELECT max(id) FROM listings) + row_number() OVER (ORDER BY first_seq) AS id, k.marketplace_code,
+    k.source_item_id, k.r.title AS title, CAST(NULL AS VARCHAR) AS brand, CAST(NULL AS VARCHAR) AS condition, CAST(k.r.price_cents AS INTEGER) AS price_cents, k.r.currency AS currency, k.r.image_url AS image_url, k.r.seller_url AS seller_url, CAST(NULL AS VARCHAR) AS size, CAST(NULL AS VARCHAR) AS color, k.r.category AS category, CAST(NULL AS VARCHAR) AS raw, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS first_seen, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS updated_at
+  FROM last k ANTI JOIN listings l USING (marketplace_code, source_item_id))
+SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""
