@@ -371,3 +371,79 @@ def test_approximate_vector_search_recall(spark, root):
     approx_pairs = {(r.a, r.b): r.cosine for r in resolution.similar_pairs_approx(spark, root).collect()}
     assert set(approx_pairs) <= set(pairs)
     assert len(approx_pairs) >= 0.95 * len(pairs)
+
+
+RUN_TS = pd.Timestamp("2026-07-01T00:00:00")
+
+
+def test_upsert_products(spark, root, rule_groups):
+    current = pd.read_parquet(os.path.join(root, "products.parquet"))
+    nxt = {r.hash_key: [r.id, _nn(r.brand), _nn(r.title), _nn(r.category), _nn(r.size_norm), _nn(r.color_norm),
+                        _nn(r.image_url), None if _nn(r.min_price_cents) is None else int(r.min_price_cents),
+                        _nn(r.currency), r.first_seen.tz_localize(None), r.last_seen.tz_localize(None)]
+           for r in current.itertuples()}
+    next_id = int(current.id.max())
+    for key, ms in sorted(rule_groups.items(), key=lambda kv: kv[1][0].id):
+        g = _golden(ms)
+        attrs = [g[0], g[1], g[2], g[3], g[4], g[5], g[6], g[7]]
+        if key in nxt:
+            nxt[key][1:9] = attrs
+        else:
+            next_id += 1
+            nxt[key] = [next_id, *attrs, RUN_TS, RUN_TS]
+    from shelfspark.plans import loads
+
+    got = {r.hash_key: [r.id, r.brand, r.title, r.category, r.size_norm, r.color_norm, r.image_url, r.min_price_cents,
+                        r.currency, pd.Timestamp(r.first_seen), pd.Timestamp(r.last_seen)]
+           for r in loads.upsert_products(spark, root).collect()}
+    assert got == nxt
+
+
+def test_nearest_products(spark, root, leader_walk):
+    leader, keys, _ = leader_walk
+    vec = pd.read_parquet(os.path.join(root, "listing_vectors.parquet")).set_index("listing_id")
+    heads = {}
+    for a in leader:
+        heads[keys[a]] = min(heads.get(keys[a], leader[a]), leader[a])
+    doc_keys = sorted(heads)
+    docs = np.stack([np.asarray(vec.loc[heads[k]].embedding, dtype=np.float64) for k in doc_keys])
+    docs = docs / np.linalg.norm(docs, axis=1)[:, None]
+    queries = pd.read_parquet(os.path.join(root, "shopper_queries.parquet"))
+    want = {}
+    for q in queries.itertuples():
+        if q.embedding is None:
+            continue
+        v = np.asarray(q.embedding, dtype=np.float64)
+        if not np.linalg.norm(v):
+            continue
+        cos = docs @ (v / np.linalg.norm(v))
+        order = sorted(range(len(doc_keys)), key=lambda i: (-cos[i], doc_keys[i]))[:10]
+        for rank, i in enumerate(order, start=1):
+            want[(q.query_id, rank)] = (doc_keys[i], cos[i])
+    got = {(r.query_id, r.rank): (r.canonical_key, r.cosine) for r in search.nearest_products(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, (doc, cos) in want.items():
+        # Documents may trade places only where their cosines tie.
+        assert got[key][1] == pytest.approx(cos, abs=1e-9)
+
+
+def test_enriched_catalog_rows(spark, root):
+    got = {(r.file_name, r.line_no): (r.source_item_id, r.title, r.brand, r.color, r.dimensions, r.pack_count)
+           for r in feeds.enrich_listings(spark, root).collect()}
+    brands = {r.url: r.brand for r in feeds.mine_page_brands(spark, root).collect()}
+    rows = feeds.filter_categories(spark, root).collect()
+    want = {}
+    for r in rows:
+        if r.product_url:
+            brand = brands.get(r.product_url)
+            if brand is None:
+                continue
+        else:
+            brand = _title_tags(r.title)[0]
+        rest = (r.title or "").replace(brand, "", 1) if brand else (r.title or "")
+        alt = "|".join(COLORS)
+        pair = re.search(rf"\b(({alt})[- ]({alt}))\b", rest, re.I)
+        color = pair.group(1) if pair else next((c for c in COLORS if re.search(rf"\b{c}\b", rest, re.I)), "")
+        _, _, dims, pack = _title_tags(r.title)
+        want[(r.file_name, r.line_no)] = (r.asin, r.title, brand, color, dims, pack)
+    assert got == want
