@@ -525,3 +525,21 @@ inserted AS (
   FROM last k ANTI JOIN listings l USING (marketplace_code, source_item_id))
 SELECT * FROM updated UNION ALL SELECT * FROM inserted
 """
+
+# Per import line: its verdict, and for accepted lines the listing and product ids after the load.
+IMPORT_OUTCOME_SQL = f"""
+SELECT v.batch_id, v.position, v.accepted, v.reasons,
+  CASE WHEN v.accepted THEN l.id END AS listing_id,
+  CASE WHEN v.accepted THEN p.id END AS canonical_id
+FROM ({P.IMPORT_VERDICTS_SQL}) v
+JOIN ({P.IMPORT_ITEMS_SQL}) i USING (batch_id, position)
+LEFT JOIN ({UPSERTED_LISTINGS_SQL}) l
+  ON v.accepted AND l.marketplace_code = i.marketplace_code AND l.source_item_id = i.source_item_id
+LEFT JOIN ({ACCUMULATED_PRODUCTS_SQL}) p
+  ON v.accepted AND p.hash_key = sha256(
+    lower(regexp_replace(coalesce(i.brand, ''), '^\\s+|\\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(i.title, ''), '^\\s+|\\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(i.category, ''), '^\\s+|\\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(i.size, ''), '^\\s+|\\s+$', '', 'g')) || '|' ||
+    lower(regexp_replace(coalesce(i.color, ''), '^\\s+|\\s+$', '', 'g')))
+"""
