@@ -102,7 +102,6 @@ def upsert_listings(current: DataFrame, batch: DataFrame, run_ts: str, order: li
         aggs.append(F.max_by(F.struct(F.col(c).alias("v")), F.when(w, ordk))["v"].alias(f"_v_{c}"))
     reduced = keyed.groupBy(*LISTING_KEY).agg(*aggs).withColumn("_hit", F.lit(True))
     run = ts_literal(run_ts)
-    types = dict(LISTING_COLUMNS)
 
     reduced, new, small = split_matched(current, reduced, LISTING_KEY)
     side = F.broadcast(reduced) if small else reduced
@@ -128,7 +127,6 @@ def upsert_listings(current: DataFrame, batch: DataFrame, run_ts: str, order: li
             inserted.append(run.cast(typ).alias(name))
         else:
             inserted.append(F.lit(None).cast(typ).alias(name))
-    del types
     return updated.unionByName(numbered.select(*inserted))
 
 

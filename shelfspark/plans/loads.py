@@ -8,6 +8,8 @@ runs or batches already applied, so a restarted job skips them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from shelfspark.tables import (
 )
 
 RUN_TS = P.RUN_TS
+LOG = logging.getLogger(__name__)
 IMPORT_ORDER = ["received_at", "batch_id", "position"]
 
 
@@ -319,7 +322,7 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
         try:
             load_feed(state, build(), unit, cols(order), columns, RUN_TS)
         except Exception as err:  # a broken feed must not stop the others
-            print(f"feed load failed: {err}")
+            LOG.warning("feed load failed, continuing with the other feeds: %s", err)
     listings = state.table("listings")
     vectors = read_table(spark, root, "listing_vectors")
     priced = scan_priced_listings(listings).join(vectors.select(F.col("listing_id").alias("id")), "id", "left_semi")
