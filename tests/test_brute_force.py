@@ -447,3 +447,62 @@ def test_enriched_catalog_rows(spark, root):
         _, _, dims, pack = _title_tags(r.title)
         want[(r.file_name, r.line_no)] = (r.asin, r.title, brand, color, dims, pack)
     assert got == want
+
+
+def _levenshtein(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, start=1):
+        cur = [i]
+        for j, cb in enumerate(b, start=1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_fuzzy_scores(spark, root):
+    docs = publishing.cluster_documents(spark, root).collect()
+    fields = {"title": 3.0, "brand": 1.0}
+    postings = collections.defaultdict(collections.Counter)
+    for d in docs:
+        postings[("title", d.canonical_key)].update(re.findall(r"[^\W_]+", (d.title or "").lower()))
+        if d.brand:
+            postings[("brand", d.canonical_key)][d.brand.lower()] += 1
+    df = collections.Counter((f, t) for (f, _), c in postings.items() for t in c)
+    lengths = collections.defaultdict(list)
+    for (f, _), c in postings.items():
+        lengths[f].append(sum(c.values()))
+    avg = {f: sum(v) / len(v) for f, v in lengths.items()}
+    vocab = collections.defaultdict(set)
+    for (f, t) in df:
+        vocab[f].add(t)
+    n = len(docs)
+    queries = pd.read_parquet(os.path.join(root, "shopper_queries.parquet"))
+    want = {}
+    for q in queries.itertuples():
+        asked = {("title", w.lower()) for w in re.findall(r"[^\W_]+", q.query)}
+        asked.add(("brand", q.query.lower().strip(" ")))
+        best = collections.defaultdict(float)
+        for field, qterm in asked:
+            allowed = 0 if len(qterm) <= 2 else 1 if len(qterm) <= 5 else 2
+            for term in vocab[field]:
+                if abs(len(term) - len(qterm)) > allowed:
+                    continue
+                edits = _levenshtein(qterm, term)
+                if edits > allowed:
+                    continue
+                sim = 1 - edits / len(qterm)
+                idf = np.log(1 + (n - df[(field, term)] + 0.5) / (df[(field, term)] + 0.5))
+                for (f, key), c in postings.items():
+                    if f == field and term in c:
+                        tf, length = c[term], sum(c.values())
+                        s = idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * length / avg[field])) * sim
+                        best[(key, field, qterm)] = max(best[(key, field, qterm)], s)
+        per_field = collections.defaultdict(float)
+        for (key, field, _), s in best.items():
+            per_field[(key, field)] += s
+        for (key, field), s in per_field.items():
+            want[(q.query_id, key)] = max(want.get((q.query_id, key), 0.0), s * fields[field])
+    got = {(r.query_id, r.canonical_key): r.score for r in search.score_fuzzy_text(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9)
