@@ -506,3 +506,19 @@ def test_fuzzy_scores(spark, root):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_search_products_ranks_matches_by_score(spark, root):
+    matches = {(r.query_id, r.canonical_key): list(r.offer_ids) for r in search.match_nested_offers(spark, root).collect()}
+    scores = {(r.query_id, r.canonical_key): r.score for r in search.score_fuzzy_text(spark, root).collect()}
+    per_query = collections.defaultdict(list)
+    for (q, key), offers in matches.items():
+        per_query[q].append((-scores.get((q, key), 0.0), key, offers))
+    want = set()
+    for q, docs in per_query.items():
+        for rank, (neg, key, offers) in enumerate(sorted(docs)[:10], start=1):
+            for pos, offer in enumerate(offers):
+                want.add((q, rank, key, round(-neg, 9), pos, offer))
+    got = {(r.query_id, r.rank, r.canonical_key, round(r.score, 9), r.offer_pos, r.offer_id)
+           for r in search.search_products(spark, root).collect()}
+    assert got == want
