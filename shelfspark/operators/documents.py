@@ -102,6 +102,39 @@ def cluster_documents(kept: DataFrame, listings: DataFrame, encoder: Callable[[C
     )
 
 
+def offer_price_spread(products: DataFrame, links: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per product with live offers: offer counts, lowest and highest offer price, and where it is offered.
+
+    Live offers are those of the product documents: active links from an
+    existing product to an existing listing, valued from the listing.  Prices
+    are compared as stored, whatever their currency.  Every figure is a partial
+    aggregation, and the marketplace set is bounded by the number of shops, so
+    a product with a huge share of the offers still reduces map-side.
+    """
+    active = links.filter(F.col("active") & F.col("canonical_id").isNotNull() & F.col("source_id").isNotNull())
+    offers = active.select("canonical_id", "source_id").join(
+        listings.select(F.col("id").alias("source_id"), "marketplace_code", F.col("price_cents").cast("int").alias("price")),
+        "source_id",
+    )
+    per_product = offers.groupBy("canonical_id").agg(
+        F.count(F.lit(1)).alias("offer_count"),
+        F.count("price").alias("priced_offers"),
+        F.min("price").alias("min_price_cents"),
+        F.max("price").alias("max_price_cents"),
+        F.sort_array(F.collect_set("marketplace_code")).alias("marketplaces"),
+    )
+    live = per_product.join(products.select(F.col("id").alias("canonical_id")), "canonical_id", "left_semi")
+    return live.select(
+        F.col("canonical_id").alias("product_id"),
+        F.col("offer_count").cast("bigint"),
+        F.col("priced_offers").cast("bigint"),
+        "min_price_cents",
+        "max_price_cents",
+        (F.col("max_price_cents").cast("bigint") - F.col("min_price_cents").cast("bigint")).alias("price_spread_cents"),
+        "marketplaces",
+    )
+
+
 def as_target_rows(docs: DataFrame, kind: str) -> DataFrame:
     """(doc_id, kind, body): the document's fields as one JSON object, NULL fields kept."""
     fields = [c for c in docs.columns]

@@ -27,6 +27,12 @@ def product_offer_documents(spark: SparkSession, root: str) -> DataFrame:
     return product_documents(spark, root)
 
 
+def product_offer_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How widely each product's live offers are priced, and which shops offer it."""
+    return D.offer_price_spread(
+        read_table(spark, root, "products"), read_table(spark, root, "product_links"), read_table(spark, root, "listings"))
+
+
 def cluster_docs(spark: SparkSession, root: str) -> DataFrame:
     kept = kept_offers(spark, root).select("id", "hash_key", "leader_id")
     return materialize(D.cluster_documents(kept, read_table(spark, root, "listings"), hashed_trigram_encoder()))
@@ -144,3 +150,16 @@ SELECT 'can-' || CAST(p.id AS VARCHAR) AS doc_id, p.id, p.brand, p.title, p.cate
        per.offer_count, per.offers
 FROM per JOIN products p ON p.id = per.canonical_id
 """
+
+# Price spread of each product's live offers (active links to existing products and listings).
+OFFER_SPREAD_SQL = """
+WITH offers AS (
+  SELECT k.canonical_id, l.marketplace_code, l.price_cents AS price
+  FROM product_links k JOIN listings l ON l.id = k.source_id
+  WHERE k.active AND k.canonical_id IS NOT NULL AND k.canonical_id IN (SELECT id FROM products))
+SELECT canonical_id AS product_id, count(*) AS offer_count, count(price) AS priced_offers,
+       min(price) AS min_price_cents, max(price) AS max_price_cents,
+       CAST(max(price) AS BIGINT) - CAST(min(price) AS BIGINT) AS price_spread_cents,
+       list_sort(list_distinct(list(marketplace_code))) AS marketplaces
+FROM offers GROUP BY canonical_id
+"""
