@@ -46,24 +46,36 @@ def cols(names: list[str]) -> list[Column]:
 class CatalogState:
     """The stored tables of one catalog: initial tables from a folder, then committed versions."""
 
-    def __init__(self, spark: SparkSession, state_root: str, initial_root: str | None = None):
+    def __init__(self, spark: SparkSession, state_root: str, initial_root: str | None = None,
+                 from_start: bool = False):
         self.spark = spark
         self.state_root = state_root
         self.initial_root = initial_root
+        # From the start: read the initial tables and no earlier results, but commit as usual,
+        # so a replay of everything replaces the committed state in one new version.
+        self.from_start = from_start
 
     def table(self, name: str) -> DataFrame:
+        if not self.from_start:
+            try:
+                return read_current(self.spark, self.state_root, name)
+            except FileNotFoundError:
+                pass
+        if name in ("quarantine", "applied", "outcome"):
+            raise FileNotFoundError(name)
+        return read_table(self.spark, self.initial_root, name)
+
+    def previous(self, name: str) -> DataFrame | None:
+        """A run-result table of the committed state, or None before the first commit."""
+        if self.from_start:
+            return None
         try:
             return read_current(self.spark, self.state_root, name)
         except FileNotFoundError:
-            if name in ("quarantine", "applied"):
-                raise
-            return read_table(self.spark, self.initial_root, name)
+            return None
 
     def applied(self) -> DataFrame | None:
-        try:
-            return read_current(self.spark, self.state_root, "applied")
-        except (FileNotFoundError, Exception):
-            return None
+        return self.previous("applied")
 
     def commit(self, tables: dict[str, DataFrame]) -> str:
         """Commit the given tables plus unchanged copies of the other stored tables."""
@@ -280,10 +292,9 @@ def import_items_into(state: CatalogState, items: DataFrame, run_ts: str) -> Dat
     links = G.upsert_links(state.table("product_links"), link_batch, run_ts, order, reactivate=True)
     outcome = checked.select("batch_id", "position", "accepted", "reasons").join(
         with_ids.select("batch_id", "position", "listing_id", "canonical_id"), ["batch_id", "position"], "left")
-    try:
-        outcome = read_current(state.spark, state.state_root, "outcome").unionByName(outcome)
-    except FileNotFoundError:
-        pass
+    earlier = state.previous("outcome")
+    if earlier is not None:
+        outcome = earlier.unionByName(outcome)
     state.commit({
         "listings": listings, "products": products, "product_links": links,
         "quarantine": checked.filter(~F.col("accepted")).select("batch_id", "position", "raw", "reasons"),
