@@ -87,19 +87,23 @@ def _pairs_task(threshold: float, bands: int):
     return run
 
 
-def pairs_within_groups(rows: DataFrame, threshold: float, block_size: int = 1024, bands: int = 0) -> DataFrame:
+def pairs_within_groups(rows: DataFrame, threshold: float, block_size: int = 1024, bands: int = 0,
+                        single_group_rows: int | None = None) -> DataFrame:
     """All pairs inside each ``grp`` whose cosine reaches ``threshold``, as (a < b, cosine).
 
     Groups larger than ``block_size`` are split into blocks by a hash of the id;
     each row is copied to every block pair of its group, so each task scores at
-    most two blocks.
+    most two blocks.  When all rows form one group, ``single_group_rows`` gives
+    its size and the block count is a constant instead of a per-group lookup.
     """
     ship_package(rows.sparkSession)
-    sizes = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
-    blocked = rows.join(sizes.select("grp", nb.alias("_nb")), "grp").withColumn(
-        "blk", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int")
-    )
+    if single_group_rows is not None:
+        blocked = rows.withColumn("_nb", F.lit(max(1, -(-single_group_rows // block_size))))
+    else:
+        sizes = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
+        nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
+        blocked = rows.join(sizes.select("grp", nb.alias("_nb")), "grp")
+    blocked = blocked.withColumn("blk", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
     spread = blocked.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).select(
         "*", F.least("blk", "_j").alias("lo"), F.greatest("blk", "_j").alias("hi")
     )
@@ -110,8 +114,8 @@ def pairs_within_groups(rows: DataFrame, threshold: float, block_size: int = 102
 def similar_pairs(vectors: DataFrame, threshold: float = 0.8, id_col: str = "listing_id",
                   vec_col: str = "embedding", block_size: int = 1024) -> DataFrame:
     """Exact theta self-join: every pair a < b with cosine >= threshold (float64 from stored floats)."""
-    rows = usable_vectors(vectors, id_col, vec_col).withColumn("grp", F.lit(0))
-    return pairs_within_groups(rows, threshold, block_size)
+    rows = materialize(usable_vectors(vectors, id_col, vec_col).withColumn("grp", F.lit(0)))
+    return pairs_within_groups(rows, threshold, block_size, single_group_rows=rows.count())
 
 
 def hyperplanes(dim: int, bits: int, seed: int) -> list[list[float]]:
