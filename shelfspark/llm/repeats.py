@@ -16,20 +16,17 @@ bits of its whole word sequence.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.texts import Words, find_words, mix, slices
+from shelfspark.llm.texts import NO_ID, find_words, flat_lists, mix, slices, text_tags
 from shelfspark.session import materialize, ship_package
 
 WINDOW = 20
 ROUNDS = 3
 _FAR = 1 << 40
-_NO_ID = (1 << 63) - 1
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,13 +64,6 @@ def _symbols(names: np.ndarray, rows: np.ndarray, rounds: int) -> tuple[np.ndarr
     return name[paired], low[paired], high[paired]
 
 
-def _text_tag(words: Words) -> np.ndarray:
-    """Upper bits of a place: they tell apart different texts that share a document id."""
-    data = words.data
-    bounds = zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True)
-    return np.array([zlib.crc32(data[a:b]) & 0xFFFFF for a, b in bounds], np.int64) << 36
-
-
 def _usable(words, window: int, rounds: int):
     """Last-round symbols that fit in a window: name, low, high (words of the batch), text, place."""
     if not len(words.starts):
@@ -84,7 +74,7 @@ def _usable(words, window: int, rounds: int):
     fits = high - low <= window
     name, low, high = name[fits], low[fits], high[fits]
     row = rows[low]
-    return name, low, high, row, low - words.firsts[row] + _text_tag(words)[row]
+    return name, low, high, row, low - words.firsts[row] + text_tags(words)[row]
 
 
 def _anchors(window: int, rounds: int):
@@ -99,13 +89,6 @@ def _anchors(window: int, rounds: int):
     return run
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Flat values of a list column and the row of each."""
-    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(
-        np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    )
-
-
 def _in_pairs(row: np.ndarray, place: np.ndarray, other_row: np.ndarray, other_place: np.ndarray) -> np.ndarray:
     """Which (row, place) are among the others."""
     kind = np.dtype([("row", np.int64), ("place", np.int64)])
@@ -125,7 +108,7 @@ def _windows(window: int, rounds: int):
             if not len(starts):
                 continue
             _, low, high, row, place = _usable(words, window, rounds)
-            shared, shared_row = _lists(batch["shared"])
+            shared, shared_row = flat_lists(batch["shared"])
             single = ~_in_pairs(row, place, shared_row, shared)
             # Each symbol without a second occurrence rules out the windows that hold its stretch.
             ruled = np.zeros(total + 2, np.int64)
@@ -139,7 +122,7 @@ def _windows(window: int, rounds: int):
                 first = first * np.uint64(0x9E3779B97F4A7C15) + word
                 second = (second ^ (word >> np.uint64(7))) * np.uint64(0xD6E8FEB86659FD93) + word
             row = rows[starts]
-            place = starts - words.firsts[row] + _text_tag(words)[row]
+            place = starts - words.firsts[row] + text_tags(words)[row]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(mix(first).view(np.int64)), pa.array(mix(second).view(np.int64)),
                  batch["id"].take(pa.array(row)), pa.array(place)],
@@ -153,8 +136,8 @@ def _keep(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
-            places, row = _lists(batch["later"])
-            tag = _text_tag(words)
+            places, row = flat_lists(batch["later"])
+            tag = text_tags(words)
             starts = places - tag[row]
             # Places of another text under the same id have other upper bits.
             own = (starts >= 0) & (starts <= words.counts[row] - window)
@@ -195,7 +178,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, rounds: i
     under one id are compared in a fixed order.
     """
     ship_package(documents.sparkSession)
-    texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), "doc_id", "text")
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), "doc_id", "text")
     anchors = texts.select("id", "text").mapInArrow(_anchors(window, rounds), "name long, id long, place long")
     repeated = anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     shared = materialize(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.components import connected_components
-from shelfspark.llm.texts import slices
+from shelfspark.llm.texts import NO_ID, slices
 from shelfspark.operators.util import small_side
 from shelfspark.session import materialize, ship_package
 
@@ -54,16 +54,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``print`` of every row."""
+    """``doc_id``, ``text_hash`` and signed 64-bit ``print`` of every row."""
     ship_package(documents.sparkSession)
 
     def run(batches):
         for batch in slices(batches):
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "print"]
+            )
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, print long")
+    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, print long")
 
 
 def _segments(max_bits: int) -> list[int]:
@@ -164,6 +166,14 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, vantage_points: int
     )
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Fingerprints with ``root``, which all rows of a group share."""
+    prints = materialize(fingerprints(documents, shingle_words))
+    distinct = materialize(prints.select("print").distinct())
+    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "print")
+    return prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked by chains of near pairs.
 
@@ -174,12 +184,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     are one node, so copies never meet as pairs.  A null id is kept, but names a
     group only if all of its ids are null.
     """
-    prints = materialize(fingerprints(documents, shingle_words))
-    distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
-    roots = connected_components(near_links(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
-    rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(groups, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
+    rows = _grouped(documents, shingle_words, max_bits)
+    groups = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(groups, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each group of near duplicates, unchanged: that with the smallest ``doc_id``.
+
+    A null id counts as the largest.  Of rows that repeat both id and text one stays.
+    """
+    own = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_hash").alias("_hash"))
+    kept = _grouped(documents, shingle_words, max_bits).groupBy("root").agg(F.min(own).alias("kept")).select("kept.*")
+    keyed = documents.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_hash": F.xxhash64("text")})
+    return keyed.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(documents.columns)

@@ -8,6 +8,7 @@ UTF-8 character.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once; the arrays built beside it take some 30 times as much.
 SLICE_BYTES = 1 << 19
+# Stands for a null document id where ids are compared.
+NO_ID = (1 << 63) - 1
 # Word characters, as a Java and Python pattern.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -102,3 +105,17 @@ def find_words(column: pa.Array) -> Words:
     starts = np.flatnonzero(inside & ~before[:-1])
     ends = np.flatnonzero(inside & ~after[1:]) + 1
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
+
+
+def text_tags(words: Words) -> np.ndarray:
+    """Upper bits of a place: they tell apart different texts that share a document id."""
+    data = words.data
+    bounds = zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True)
+    return np.array([zlib.crc32(data[a:b]) & 0xFFFFF for a, b in bounds], np.int64) << 36
+
+
+def flat_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Flat values of a list column and the row of each."""
+    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(
+        np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    )
