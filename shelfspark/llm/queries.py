@@ -81,10 +81,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of personal data in every document."""
     place = lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])
     plain = F.filter("found", lambda x: x["plain"])
-    counts = [F.size(F.filter(plain, lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    count = lambda kind: F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     places = F.array_join(F.transform(plain, place), ",")
     return personal_data(_read(spark, folder, "documents")).select(
-        "doc_id", *counts, F.sha2(places, 256).alias("base_sha256"), F.array_join(F.transform("found", place), ",").alias("spans")
+        "doc_id", *map(count, KINDS), F.sha2(places, 256).alias("base_sha256"), F.array_join(F.transform("found", place), ",").alias("spans")
     )
 
 
