@@ -7,11 +7,12 @@ in the other half becomes one symbol.  A name is a function of what it stands
 for, so all tasks give equal passages the same inner symbols without sharing a
 dictionary.
 
-The symbols made in the last round tell which text can repeat at all.  Each
-depends on a known stretch of words; where a symbol occurs only once in the
-corpus, no window of words that holds its stretch can repeat.  That rules out
-nearly all windows of fresh text, and only the others are compared, each by 128
-bits of its whole word sequence.
+The symbols of an early round tell which text can repeat at all.  Each depends on
+a known stretch of words; where a symbol occurs only once in the corpus, no window
+of words that holds its stretch can repeat.  Many rounds later a symbol stands for
+a long passage; where an earlier document has it too, all of its words repeat.
+Only windows that neither settles are compared, each by 96 bits of its whole word
+sequence.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.texts import NO_ID, find_words, flat_lists, mix, slices, text_tags
+from shelfspark.llm.texts import NO_ID, Words, find_words, flat_lists, mix, slices, text_tags
 from shelfspark.session import materialize, ship_package
 
 WINDOW = 20
 ROUNDS = 3
+# After so many rounds a symbol stands for some hundred words.
+LONG_ROUNDS = 20
+_SPAN_BITS = 28
 _FAR = 1 << 40
 
 
@@ -33,8 +37,11 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(3) + right)
 
 
-def _symbols(names: np.ndarray, rows: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs named in the last round: name, first word and end of the stretch that each depends on."""
+def _symbols(names: np.ndarray, rows: np.ndarray, rounds: int):
+    """Symbols after some rounds: name, first word, the stretch that each depends on, and two masks.
+
+    The masks tell which were named in the last round, and which are the last of their text.
+    """
     cut = np.concatenate([[True], (names[1:] != names[:-1]) | (rows[1:] != rows[:-1])])
     firsts = np.flatnonzero(cut)
     lengths = np.diff(np.append(firsts, len(names)))
@@ -60,30 +67,53 @@ def _symbols(names: np.ndarray, rows: np.ndarray, rounds: int) -> tuple[np.ndarr
         paired, kept = np.zeros(len(name), bool), np.ones(len(name), bool)
         paired[head], kept[head + 1] = True, False
         name, low, high, opens, closes = name[kept], new_low[kept], new_high[kept], opens[kept], closes[kept]
-        paired = paired[kept]
-    return name[paired], low[paired], high[paired]
-
-
-def _usable(words, window: int, rounds: int):
-    """Last-round symbols that fit in a window: name, low, high (words of the batch), text, place."""
-    if not len(words.starts):
-        none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none, none, none
-    rows = words.rows
-    name, low, high = _symbols(words.names, rows, rounds)
-    fits = high - low <= window
+        firsts, paired = firsts[kept], paired[kept]
+    return name, firsts, low, high, paired, closes
+
+
+def _passages(name: np.ndarray, firsts: np.ndarray, closes: np.ndarray, words: Words, window: int):
+    """Symbols of many more rounds that span a window or more: name, first word, and span with a check."""
+    name, firsts, closes = name.copy(), firsts.copy(), closes.copy()
+    for turn in range(ROUNDS + 1, LONG_ROUNDS + 1):
+        left = (name >> np.uint64(turn)) & np.uint64(1) == 0
+        head = np.flatnonzero(left[:-1] & ~left[1:] & ~closes[:-1])
+        name[head], closes[head] = _joined(name[head], name[head + 1]), closes[head + 1]
+        kept = np.ones(len(name), bool)
+        kept[head + 1] = False
+        name, firsts, closes = name[kept], firsts[kept], closes[kept]
+    ends = np.append(firsts[1:], len(words.starts))
+    sums = np.cumsum(np.append(np.uint64(0), words.names >> np.uint64(9)), dtype=np.uint64)
+    long = ends - firsts >= window
+    firsts, ends = firsts[long], ends[long]
+    check = mix(sums[ends] - sums[firsts]) >> np.uint64(32)
+    return name[long], firsts, (check.astype(np.int64) << _SPAN_BITS) | (ends - firsts)
+
+
+def _usable(symbols, words: Words, window: int):
+    """Symbols of the last round that fit in a window: name, low, high (words of the batch), text, place."""
+    name, _, low, high, paired, _ = symbols
+    fits = paired & (high - low <= window)
     name, low, high = name[fits], low[fits], high[fits]
-    row = rows[low]
+    row = words.rows[low]
     return name, low, high, row, low - words.firsts[row] + text_tags(words)[row]
 
 
-def _anchors(window: int, rounds: int):
+def _anchors(window: int):
     def run(batches):
         for batch in slices(batches):
-            name, _, _, row, place = _usable(find_words(batch["text"]), window, rounds)
+            words = find_words(batch["text"])
+            if not len(words.starts):
+                continue
+            symbols = _symbols(words.names, words.rows, ROUNDS)
+            name, _, _, row, place = _usable(symbols, words, window)
+            long_name, first, span = _passages(symbols[0], symbols[1], symbols[5], words, window)
+            long_row = words.rows[first]
+            long_place = first - words.firsts[long_row] + text_tags(words)[long_row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(name.view(np.int64)), batch["id"].take(pa.array(row)), pa.array(place)],
-                ["name", "id", "place"],
+                [pa.array(np.concatenate([name, long_name]).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(len(name), np.int64), span])),
+                 batch["id"].take(pa.array(np.concatenate([row, long_row]))), pa.array(np.concatenate([place, long_place]))],
+                ["name", "span", "id", "place"],
             )
 
     return run
@@ -98,35 +128,62 @@ def _in_pairs(row: np.ndarray, place: np.ndarray, other_row: np.ndarray, other_p
     return np.isin(keys(a), keys(b))
 
 
-def _windows(window: int, rounds: int):
+def _own(values: np.ndarray, row: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers in the batch of places in its texts, and which places are of these very texts."""
+    starts = values - text_tags(words)[row]
+    # Places of another text under the same id have other upper bits.
+    own = (starts >= 0) & (starts < words.counts[row])
+    return starts + words.firsts[row], own
+
+
+def _cover(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number of given stretches over each of ``size`` places."""
+    steps = np.zeros(size + 1, np.int64)
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, ends, -1)
+    return np.cumsum(steps)[:-1]
+
+
+def _copied(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of passages that an earlier document has."""
+    starts, row = flat_lists(batch["copied"])
+    starts, own = _own(starts, row, words)
+    spans = flat_lists(batch["spans"])[0] & ((1 << _SPAN_BITS) - 1)
+    return starts[own], (starts + spans)[own]
+
+
+def _windows(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
-            total = len(words.starts)
-            rows = words.rows
-            starts = np.flatnonzero(rows[: total - window + 1] == rows[window - 1 :]) if total >= window else rows[:0]
-            if not len(starts):
+            total, rows, names = len(words.starts), words.rows, words.names
+            if total < window:
                 continue
-            _, low, high, row, place = _usable(words, window, rounds)
+            starts = np.flatnonzero(rows[: total - window + 1] == rows[window - 1 :])
+            _, low, high, row, place = _usable(_symbols(names, rows, ROUNDS), words, window)
             shared, shared_row = flat_lists(batch["shared"])
             single = ~_in_pairs(row, place, shared_row, shared)
-            # Each symbol without a second occurrence rules out the windows that hold its stretch.
-            ruled = np.zeros(total + 2, np.int64)
-            np.add.at(ruled, np.maximum(high[single] - window, 0), 1)
-            np.add.at(ruled, low[single] + 1, -1)
-            starts = starts[np.cumsum(ruled)[starts] == 0]
-            names = words.names
+            begins, ends = _copied(batch, words)
+            # Each symbol without a second occurrence rules out the windows that hold its stretch;
+            # windows inside a copied passage repeat for sure.
+            settled = _cover(
+                total + 1, np.concatenate([np.maximum(high[single] - window, 0), begins]),
+                np.concatenate([low[single] + 1, ends - window + 1]),
+            )
+            starts = starts[settled[starts] == 0]
             first, second = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
             for i in range(window):
                 word = names[starts + i]
                 first = first * np.uint64(0x9E3779B97F4A7C15) + word
                 second = (second ^ (word >> np.uint64(7))) * np.uint64(0xD6E8FEB86659FD93) + word
             row = rows[starts]
+            again = np.ones(len(starts), bool)
+            again[np.unique(mix(first) + mix(row.astype(np.uint64)), return_index=True)[1]] = False
             place = starts - words.firsts[row] + text_tags(words)[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(first).view(np.int64)), pa.array(mix(second).view(np.int64)),
-                 batch["id"].take(pa.array(row)), pa.array(place)],
-                ["name", "check", "id", "place"],
+                [pa.array(mix(first).view(np.int64)), pa.array((mix(second) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                 batch["id"].take(pa.array(row)), pa.array(place), pa.array(again)],
+                ["name", "check", "id", "place", "again"],
             )
 
     return run
@@ -136,27 +193,19 @@ def _keep(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
-            places, row = flat_lists(batch["later"])
-            tag = text_tags(words)
-            starts = places - tag[row]
-            # Places of another text under the same id have other upper bits.
-            own = (starts >= 0) & (starts <= words.counts[row] - window)
-            starts = (starts + words.firsts[row])[own]
-            cover = np.zeros(len(words.starts) + 1, np.int64)
-            np.add.at(cover, starts, 1)
-            np.add.at(cover, starts + window, -1)
-            kept = np.cumsum(cover)[:-1] == 0
+            starts, own = _own(*flat_lists(batch["later"]), words)
+            begins, ends = _copied(batch, words)
+            starts = starts[own]
+            kept = _cover(len(words.starts), np.concatenate([starts, begins]), np.concatenate([starts + window, ends])) == 0
             texts, removed = [], []
             for i, text in enumerate(batch["text"]):
-                a, b = words.firsts[i], words.firsts[i + 1]
+                mask = kept[words.firsts[i] : words.firsts[i + 1]]
                 own_words = (text.as_py() or "").encode().split()
-                mask = kept[a:b]
-                gone = int(b - a - mask.sum())
+                gone = int(len(mask) - mask.sum())
                 texts.append(b" ".join([own_words[k] for k in np.flatnonzero(mask)] if gone else own_words))
                 removed.append(gone)
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in batch.schema.names if c not in ("id", "text", "later")),
-                 pa.array(texts, pa.binary()).cast(pa.string()), pa.array(words.counts.astype(np.int64)),
+                [batch["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(words.counts.astype(np.int64)),
                  pa.array(removed, pa.int64())],
                 ["doc_id", "text", "n_words", "n_removed"],
             )
@@ -164,7 +213,7 @@ def _keep(window: int):
     return run
 
 
-def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Drop each word covered by ``window`` words in a row that already start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the
@@ -174,33 +223,32 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, rounds: i
     space), ``n_words`` and ``n_removed`` for every input row.
 
     A null text has no words.  A null id counts as the largest.  Rows that repeat
-    both id and text are one document and get the same result; different texts
-    under one id are compared in a fixed order.
+    both id and text are one document and get the same result.  Different texts
+    under one id are parts of one document: what they share with each other stays.
     """
     ship_package(documents.sparkSession)
-    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), "doc_id", "text")
-    anchors = texts.select("id", "text").mapInArrow(_anchors(window, rounds), "name long, id long, place long")
-    repeated = anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    shared = materialize(
-        anchors.join(repeated, "name", "left_semi").groupBy("id").agg(F.collect_list("place").alias("shared"))
-    )
-    windows = (
-        texts.join(shared.hint("shuffle_hash"), "id", "left")
-        .select("id", "text", "shared")
-        .mapInArrow(_windows(window, rounds), "name long, check long, id long, place long")
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), F.col("doc_id").cast("long"), "text")
+    anchors = texts.select("id", "text").mapInArrow(_anchors(window), "name long, span long, id long, place long")
+    repeated = (
+        anchors.groupBy("name", "span").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        .where("n > 1").select("name", "span", "first")
     )
+    long = F.col("span") > 0
+    shared = materialize(
+        anchors.join(repeated, ["name", "span"]).where(~long | (F.col("id") > F.col("first"))).groupBy("id")
+        .agg(F.collect_list(F.when(~long, F.col("place"))).alias("shared"), F.collect_list(F.when(long, F.struct("place", "span"))).alias("copied"))
+        .select("id", "shared", F.col("copied.place").alias("copied"), F.col("copied.span").alias("spans"))
+    ).hint("shuffle_hash")
+    known = texts.join(shared, "id", "left")
+    windows = known.mapInArrow(_windows(window), "name long, check int, id long, place long, again boolean")
     firsts = (
-        windows.groupBy("name", "check")
-        .agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("name", "check", "first")
+        windows.groupBy("name", "check").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        .where("n > 1").select("name", "check", "first")
     )
     later = (
-        windows.join(firsts, ["name", "check"])
-        .where(F.struct("id", "place") > F.col("first"))
-        .groupBy("id")
-        .agg(F.collect_list("place").alias("later"))
+        windows.join(firsts, ["name", "check"]).where(F.col("again") | (F.col("id") > F.col("first")))
+        .groupBy("id").agg(F.collect_list("place").alias("later"))
     )
-    return texts.join(later.hint("shuffle_hash"), "id", "left").mapInArrow(
+    return known.join(later.hint("shuffle_hash"), "id", "left").mapInArrow(
         _keep(window), "doc_id long, text string, n_words long, n_removed long"
     )
