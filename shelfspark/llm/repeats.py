@@ -89,51 +89,27 @@ def _passages(name: np.ndarray, firsts: np.ndarray, closes: np.ndarray, words: W
     return name[long], firsts, (check.astype(np.int64) << _SPAN_BITS) | (ends - firsts)
 
 
-def _usable(symbols, words: Words, window: int):
-    """Symbols of the last round that fit in a window: name, low, high (words of the batch), text, place."""
-    name, _, low, high, paired, _ = symbols
-    fits = paired & (high - low <= window)
-    name, low, high = name[fits], low[fits], high[fits]
-    row = words.rows[low]
-    return name, low, high, row, low - words.firsts[row] + text_tags(words)[row]
-
-
 def _anchors(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
             if not len(words.starts):
                 continue
-            symbols = _symbols(words.names, words.rows, ROUNDS)
-            name, _, _, row, place = _usable(symbols, words, window)
-            long_name, first, span = _passages(symbols[0], symbols[1], symbols[5], words, window)
-            long_row = words.rows[first]
-            long_place = first - words.firsts[long_row] + text_tags(words)[long_row]
+            name, firsts, low, high, paired, closes = _symbols(words.names, words.rows, ROUNDS)
+            usable = paired & (high - low <= window)
+            long_name, first, span = _passages(name, firsts, closes, words, window)
+            row = words.rows[np.concatenate([firsts[usable], first])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([name, long_name]).view(np.int64)),
-                 pa.array(np.concatenate([np.zeros(len(name), np.int64), span])),
-                 batch["id"].take(pa.array(np.concatenate([row, long_row]))), pa.array(np.concatenate([place, long_place]))],
-                ["name", "span", "id", "place"],
+                [pa.array(np.concatenate([name[usable], long_name]).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(usable.sum(), np.int64), span])), batch["id"].take(pa.array(row))],
+                ["name", "span", "id"],
             )
 
     return run
 
 
-def _in_pairs(row: np.ndarray, place: np.ndarray, other_row: np.ndarray, other_place: np.ndarray) -> np.ndarray:
-    """Which (row, place) are among the others."""
-    kind = np.dtype([("row", np.int64), ("place", np.int64)])
-    a, b = np.empty(len(row), kind), np.empty(len(other_row), kind)
-    a["row"], a["place"], b["row"], b["place"] = row, place, other_row, other_place
-    keys = lambda x: mix(x["row"].view(np.int64).astype(np.uint64)) ^ x["place"].astype(np.uint64)
-    return np.isin(keys(a), keys(b))
-
-
-def _own(values: np.ndarray, row: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers in the batch of places in its texts, and which places are of these very texts."""
-    starts = values - text_tags(words)[row]
-    # Places of another text under the same id have other upper bits.
-    own = (starts >= 0) & (starts < words.counts[row])
-    return starts + words.firsts[row], own
+def _in_text(names: np.ndarray, row: np.ndarray) -> np.ndarray:
+    return names.view(np.uint64) + mix(row.astype(np.uint64))
 
 
 def _cover(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -144,46 +120,50 @@ def _cover(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps)[:-1]
 
 
-def _copied(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First words and ends of passages that an earlier document has."""
-    starts, row = flat_lists(batch["copied"])
-    starts, own = _own(starts, row, words)
-    spans = flat_lists(batch["spans"])[0] & ((1 << _SPAN_BITS) - 1)
-    return starts[own], (starts + spans)[own]
+def _open_windows(batch: pa.RecordBatch, words: Words, window: int):
+    """What symbols tell of a batch: copied passages (first words, ends) and the windows left open.
+
+    Of the latter come first words, two names, and whether the text has the window before.
+    """
+    total, rows, names = len(words.starts), words.rows, words.names
+    none = np.zeros(0, np.int64)
+    if total < window:
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(bool)
+    name, firsts, low, high, paired, closes = _symbols(names, rows, ROUNDS)
+    usable = paired & (high - low <= window)
+    single = np.flatnonzero(usable)[~np.isin(name[usable], flat_lists(batch["shared"])[0].view(np.uint64))]
+    long_name, begins, spans = _passages(name, firsts, closes, words, window)
+    copied = np.isin(_in_text(long_name, rows[begins]), _in_text(*flat_lists(batch["copied"])))
+    begins, ends = begins[copied], (begins + (spans & ((1 << _SPAN_BITS) - 1)))[copied]
+    # Each symbol without a second occurrence rules out the windows that hold its stretch;
+    # windows inside a copied passage repeat for sure.
+    settled = _cover(
+        total + 1, np.concatenate([np.maximum(high[single] - window, 0), begins]),
+        np.concatenate([low[single] + 1, ends - window + 1]),
+    )
+    starts = np.flatnonzero((rows[: total - window + 1] == rows[window - 1 :]) & (settled[: total - window + 1] == 0))
+    first, second = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
+    for i in range(window):
+        word = names[starts + i]
+        first = first * np.uint64(0x9E3779B97F4A7C15) + word
+        second = (second ^ (word >> np.uint64(7))) * np.uint64(0xD6E8FEB86659FD93) + word
+    again = np.ones(len(starts), bool)
+    again[np.unique(_in_text(mix(first), rows[starts]), return_index=True)[1]] = False
+    return begins, ends, starts, mix(first), mix(second), again
 
 
 def _windows(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
-            total, rows, names = len(words.starts), words.rows, words.names
-            if total < window:
-                continue
-            starts = np.flatnonzero(rows[: total - window + 1] == rows[window - 1 :])
-            _, low, high, row, place = _usable(_symbols(names, rows, ROUNDS), words, window)
-            shared, shared_row = flat_lists(batch["shared"])
-            single = ~_in_pairs(row, place, shared_row, shared)
-            begins, ends = _copied(batch, words)
-            # Each symbol without a second occurrence rules out the windows that hold its stretch;
-            # windows inside a copied passage repeat for sure.
-            settled = _cover(
-                total + 1, np.concatenate([np.maximum(high[single] - window, 0), begins]),
-                np.concatenate([low[single] + 1, ends - window + 1]),
-            )
-            starts = starts[settled[starts] == 0]
-            first, second = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
-            for i in range(window):
-                word = names[starts + i]
-                first = first * np.uint64(0x9E3779B97F4A7C15) + word
-                second = (second ^ (word >> np.uint64(7))) * np.uint64(0xD6E8FEB86659FD93) + word
-            row = rows[starts]
-            again = np.ones(len(starts), bool)
-            again[np.unique(mix(first) + mix(row.astype(np.uint64)), return_index=True)[1]] = False
+            _, _, starts, name, check, again = _open_windows(batch, words, window)
+            starts, name, check = starts[~again], name[~again], check[~again]
+            row = words.rows[starts]
             place = starts - words.firsts[row] + text_tags(words)[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(first).view(np.int64)), pa.array((mix(second) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                 batch["id"].take(pa.array(row)), pa.array(place), pa.array(again)],
-                ["name", "check", "id", "place", "again"],
+                [pa.array(name.view(np.int64)), pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                 batch["id"].take(pa.array(row)), pa.array(place)],
+                ["name", "check", "id", "place"],
             )
 
     return run
@@ -193,9 +173,12 @@ def _keep(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
-            starts, own = _own(*flat_lists(batch["later"]), words)
-            begins, ends = _copied(batch, words)
-            starts = starts[own]
+            begins, ends, starts, _, _, again = _open_windows(batch, words, window)
+            places, row = flat_lists(batch["later"])
+            later = places - text_tags(words)[row]
+            # Places of another text under the same id have other upper bits.
+            later = (later + words.firsts[row])[(later >= 0) & (later < words.counts[row])]
+            starts = np.concatenate([starts[again], later])
             kept = _cover(len(words.starts), np.concatenate([starts, begins]), np.concatenate([starts + window, ends])) == 0
             texts, removed = [], []
             for i, text in enumerate(batch["text"]):
@@ -228,26 +211,24 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFr
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), F.col("doc_id").cast("long"), "text")
-    anchors = texts.select("id", "text").mapInArrow(_anchors(window), "name long, span long, id long, place long")
+    anchors = texts.select("id", "text").mapInArrow(_anchors(window), "name long, span long, id long")
+    long = F.col("span") > 0
     repeated = (
-        anchors.groupBy("name", "span").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        anchors.groupBy("name", "span").agg(F.count("*").alias("n"), F.min(F.when(long, F.col("id"))).alias("first"))
         .where("n > 1").select("name", "span", "first")
     )
-    long = F.col("span") > 0
     shared = materialize(
         anchors.join(repeated, ["name", "span"]).where(~long | (F.col("id") > F.col("first"))).groupBy("id")
-        .agg(F.collect_list(F.when(~long, F.col("place"))).alias("shared"), F.collect_list(F.when(long, F.struct("place", "span"))).alias("copied"))
-        .select("id", "shared", F.col("copied.place").alias("copied"), F.col("copied.span").alias("spans"))
+        .agg(F.collect_set(F.when(~long, F.col("name"))).alias("shared"), F.collect_set(F.when(long, F.col("name"))).alias("copied"))
     ).hint("shuffle_hash")
     known = texts.join(shared, "id", "left")
-    windows = known.mapInArrow(_windows(window), "name long, check int, id long, place long, again boolean")
+    windows = known.mapInArrow(_windows(window), "name long, check int, id long, place long")
     firsts = (
         windows.groupBy("name", "check").agg(F.count("*").alias("n"), F.min("id").alias("first"))
         .where("n > 1").select("name", "check", "first")
     )
     later = (
-        windows.join(firsts, ["name", "check"]).where(F.col("again") | (F.col("id") > F.col("first")))
-        .groupBy("id").agg(F.collect_list("place").alias("later"))
+        windows.join(firsts, ["name", "check"]).where("id > first").groupBy("id").agg(F.collect_list("place").alias("later"))
     )
     return known.join(later.hint("shuffle_hash"), "id", "left").mapInArrow(
         _keep(window), "doc_id long, text string, n_words long, n_removed long"
