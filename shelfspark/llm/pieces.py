@@ -31,7 +31,7 @@ from shelfspark.session import ship_package
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 # Words whose ids a task remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 19
 _SHORT = (2, 1)
 _encoders: list[Encoder] = []
 _WORDS = re.compile(r"▁*[^▁\n\t]+|▁+|[\n\t]")
