@@ -98,7 +98,7 @@ def canonical_string(brand: Column, title: Column, size: Column) -> Column:
     return F.concat_ws("|", canonical_part(brand), canonical_part(title), canonical_size(size))
 
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def decimal_text_to_cents(text: Column) -> Column:

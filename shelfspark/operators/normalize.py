@@ -109,7 +109,7 @@ def normalize_reverb(listings: DataFrame) -> DataFrame:
 
 def integer_text(c: Column) -> Column:
     """Text read as an integer with no trimming; anything else gives NULL."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def category_names(categories: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def normalize_amazon_asin(rows: DataFrame, categories: DataFrame, legacy_prices:
     """
     named = join_category_names(rows, categories)
     if legacy_prices:
-        price = F.when(F.col("price").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col("price").try_cast("double"))
+        price = F.when(F.col("price").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), F.col("price").try_cast("double"))
         cents = price.try_cast("bigint")
         currency = F.lit("$")
     else:

@@ -23,10 +23,6 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(side) if n <= max_rows else side
 
 
-def _partition_bits():
-    return F.lit(1 << 33)
-
-
 def dense_number(df: DataFrame, order: list[Column | str], start: Column | int = 1, name: str = "n",
                  partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` without a single-partition window.

@@ -144,7 +144,7 @@ def scan_json_items(imports: DataFrame) -> DataFrame:
     price_text = json_string(vc, "$.price_cents")
     price = F.coalesce(
         json_integer(vc, "$.price_cents"),
-        F.when(price_text.rlike(r"^-?[0-9]+$"), price_text.try_cast("bigint")),
+        F.when(price_text.rlike(r"^-?[0-9]+\z"), price_text.try_cast("bigint")),
     )
     fields = [json_string(vc, f"$.{f}").alias(f) for f in JSON_TEXT_FIELDS]
     out = with_v.select(

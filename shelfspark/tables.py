@@ -88,16 +88,14 @@ def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a folder laid out as ``<root>/<name>.parquet``.
 
-    A large table arrives as many files and row groups, so its scan already
-    runs as many tasks.  A table small enough to be one row group scans as a
-    single task; it is spread round-robin over the session's cores so the
-    per-row work after it (regexes, JSON parsing) runs in parallel too.
+    A table small enough to scan as a single task is spread round-robin over
+    the session's cores, so the per-row work after it (regexes, JSON parsing)
+    runs in parallel too.  Any larger table is read as it lies.
     Filters and column pruning still reach the scan through the repartition.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
@@ -117,15 +115,28 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    _, fs, jpath = _hadoop_fs(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file in one step: readers find the old text or the new, never none."""
     jvm, fs, jpath = _hadoop_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(jpath), how)
 
 
 def _read_text_file(spark: SparkSession, path: str) -> str | None:
