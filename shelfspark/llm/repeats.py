@@ -17,9 +17,11 @@ sequence.
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.texts import NO_ID, Words, find_words, flat_lists, mix, slices, text_tags
@@ -196,6 +198,16 @@ def _keep(window: int):
     return run
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so for plans that the driver has dropped, but only when the driver next
+    collects its garbage, which may be long after the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Drop each word covered by ``window`` words in a row that already start earlier.
 
@@ -220,8 +232,9 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFr
     shared = materialize(
         anchors.join(repeated, ["name", "span"]).where(~long | (F.col("id") > F.col("first"))).groupBy("id")
         .agg(F.collect_set(F.when(~long, F.col("name"))).alias("shared"), F.collect_set(F.when(long, F.col("name"))).alias("copied"))
-    ).hint("shuffle_hash")
-    known = texts.join(shared, "id", "left")
+    )
+    _free_shuffles(documents.sparkSession)
+    known = texts.join(shared.hint("shuffle_hash"), "id", "left")
     windows = known.mapInArrow(_windows(window), "name long, check int, id long, place long")
     firsts = (
         windows.groupBy("name", "check").agg(F.count("*").alias("n"), F.min("id").alias("first"))
