@@ -94,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     )
     trees = GBTClassifier(
         featuresCol="_features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1,
-    ).fit(featured(known))
+    ).fit(materialize(featured(known)))
     trees.setProbabilityCol("_chances").setPredictionCol("_blocked").setRawPredictionCol("_raw")
     blocked = vector_to_array("_chances")[1] >= 0.5
     scored = trees.transform(featured(_lexical(judged)))
