@@ -12,14 +12,16 @@ a known stretch of words; where a symbol occurs only once in the corpus, no wind
 of words that holds its stretch can repeat.  Many rounds later a symbol stands for
 a long passage; where an earlier document has it too, all of its words repeat.
 Only windows that neither settles are compared, each by 96 bits of its whole word
-sequence.
+sequence.  A window occurs no more often than any symbol in it, so most windows are
+known to be rare and meet in one place.  The others are spread over many places by
+document first, and only the earliest of each place meet.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.texts import NO_ID, Words, find_words, flat_lists, mix, slices, text_tags
@@ -29,6 +31,11 @@ WINDOW = 20
 ROUNDS = 3
 # After so many rounds a symbol stands for some hundred words.
 LONG_ROUNDS = 20
+# A symbol that occurs more often may belong to windows too frequent for one task.
+COMMON = 4096
+# Places over which equal windows of that kind are spread.
+SPREAD = 4096
+_CHECK_BITS = 32
 _SPAN_BITS = 28
 _FAR = 1 << 40
 
@@ -123,15 +130,17 @@ def _cover(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _open_windows(batch: pa.RecordBatch, words: Words, window: int):
     """What symbols tell of a batch: copied passages (first words, ends) and the windows left open.
 
-    Of the latter come first words, two names, and whether the text has the window before.
+    Of the latter come first words, two names, whether the text has the window before, and
+    whether a symbol shows that the window is rare.
     """
     total, rows, names = len(words.starts), words.rows, words.names
     none = np.zeros(0, np.int64)
     if total < window:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(bool)
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(bool), none.astype(bool)
     name, firsts, low, high, paired, closes = _symbols(names, rows, ROUNDS)
-    usable = paired & (high - low <= window)
-    single = np.flatnonzero(usable)[~np.isin(name[usable], flat_lists(batch["shared"])[0].view(np.uint64))]
+    usable = np.flatnonzero(paired & (high - low <= window))
+    single = usable[~np.isin(name[usable], flat_lists(batch["shared"])[0].view(np.uint64))]
+    rare = usable[~np.isin(name[usable], flat_lists(batch["common"])[0].view(np.uint64))]
     long_name, begins, spans = _passages(name, firsts, closes, words, window)
     copied = np.isin(_in_text(long_name, rows[begins]), _in_text(*flat_lists(batch["copied"])))
     begins, ends = begins[copied], (begins + (spans & ((1 << _SPAN_BITS) - 1)))[copied]
@@ -149,20 +158,22 @@ def _open_windows(batch: pa.RecordBatch, words: Words, window: int):
         second = (second ^ (word >> np.uint64(7))) * np.uint64(0xD6E8FEB86659FD93) + word
     again = np.ones(len(starts), bool)
     again[np.unique(_in_text(mix(first), rows[starts]), return_index=True)[1]] = False
-    return begins, ends, starts, mix(first), mix(second), again
+    bounded = _cover(total + 1, np.maximum(high[rare] - window, 0), low[rare] + 1)[starts] > 0
+    return begins, ends, starts, mix(first), mix(second), again, bounded
 
 
 def _windows(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
-            _, _, starts, name, check, again = _open_windows(batch, words, window)
-            starts, name, check = starts[~again], name[~again], check[~again]
+            _, _, starts, name, check, again, bounded = _open_windows(batch, words, window)
+            starts, name, check, bounded = starts[~again], name[~again], check[~again], bounded[~again]
             row = words.rows[starts]
+            by_document = (mix(batch["id"].to_numpy().astype(np.uint64)) % np.uint64(SPREAD) + np.uint64(1))[row]
+            check = (check >> np.uint64(64 - _CHECK_BITS)) | (np.where(bounded, np.uint64(0), by_document) << np.uint64(_CHECK_BITS))
             place = starts - words.firsts[row] + text_tags(words)[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(name.view(np.int64)), pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                 batch["id"].take(pa.array(row)), pa.array(place)],
+                [pa.array(name.view(np.int64)), pa.array(check.view(np.int64)), batch["id"].take(pa.array(row)), pa.array(place)],
                 ["name", "check", "id", "place"],
             )
 
@@ -173,7 +184,7 @@ def _keep(window: int):
     def run(batches):
         for batch in slices(batches):
             words = find_words(batch["text"])
-            begins, ends, starts, _, _, again = _open_windows(batch, words, window)
+            begins, ends, starts, _, _, again, _ = _open_windows(batch, words, window)
             places, row = flat_lists(batch["later"])
             later = places - text_tags(words)[row]
             # Places of another text under the same id have other upper bits.
@@ -196,6 +207,23 @@ def _keep(window: int):
     return run
 
 
+def _later_places(windows: DataFrame) -> DataFrame:
+    """Places, by ``id``, of windows that a smaller id has too.
+
+    The upper bits of ``check`` tell where a frequent window is compared first.
+    """
+    earliest = lambda *keys: F.min("id").over(Window.partitionBy(*keys))
+    spread = F.shiftright("check", _CHECK_BITS) > 0
+    judged = windows.withColumn("later", F.col("id") > earliest("name", "check")).where(F.col("later") | spread)
+    # What is settled stays with its document; the earliest of all places meet by window.
+    keyed = judged.select(
+        "id", "place", "later", F.when(F.col("later"), F.col("id")).otherwise(F.col("name")).alias("name"),
+        F.when(F.col("later"), -1).otherwise(F.col("check").bitwiseAND((1 << _CHECK_BITS) - 1)).alias("check"),
+    )
+    later = keyed.withColumn("later", F.col("later") | (F.col("id") > earliest("name", "check"))).where("later")
+    return later.groupBy("id").agg(F.collect_list("place").alias("later"))
+
+
 def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Drop each word covered by ``window`` words in a row that already start earlier.
 
@@ -215,21 +243,18 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFr
     long = F.col("span") > 0
     repeated = (
         anchors.groupBy("name", "span").agg(F.count("*").alias("n"), F.min(F.when(long, F.col("id"))).alias("first"))
-        .where("n > 1").select("name", "span", "first")
+        .where("n > 1").withColumn("common", F.col("n") > COMMON).select("name", "span", "first", "common")
     )
     shared = materialize(
         anchors.join(repeated, ["name", "span"]).where(~long | (F.col("id") > F.col("first"))).groupBy("id")
-        .agg(F.collect_set(F.when(~long, F.col("name"))).alias("shared"), F.collect_set(F.when(long, F.col("name"))).alias("copied"))
+        .agg(
+            F.collect_set(F.when(~long, F.col("name"))).alias("shared"),
+            F.collect_set(F.when(~long & F.col("common"), F.col("name"))).alias("common"),
+            F.collect_set(F.when(long, F.col("name"))).alias("copied"),
+        )
     ).hint("shuffle_hash")
     known = texts.join(shared, "id", "left")
-    windows = known.mapInArrow(_windows(window), "name long, check int, id long, place long")
-    firsts = (
-        windows.groupBy("name", "check").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        .where("n > 1").select("name", "check", "first")
-    )
-    later = (
-        windows.join(firsts, ["name", "check"]).where("id > first").groupBy("id").agg(F.collect_list("place").alias("later"))
-    )
-    return known.join(later.hint("shuffle_hash"), "id", "left").mapInArrow(
+    windows = known.mapInArrow(_windows(window), "name long, check long, id long, place long")
+    return known.join(_later_places(windows).hint("shuffle_hash"), "id", "left").mapInArrow(
         _keep(window), "doc_id long, text string, n_words long, n_removed long"
     )
