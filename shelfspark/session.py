@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "shelfspark.work.dir"
+_FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfspark") -> SparkSession:
@@ -70,9 +71,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, so lost executors are not replayed from scratch."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage with a reliable checkpoint, so lost executors are not replayed from scratch.
+
+    Nothing reads the job's shuffle files once the checkpoint is written, so Spark deletes them
+    right away instead of when the driver next collects garbage.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(_FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(_FREE_SHUFFLES_CONF, "true")
+    try:
+        # A plan takes the setting when it is made.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_CONF, before)
 
 
 _SHIPPED: set[str] = set()
