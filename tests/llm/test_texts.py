@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from shelfspark.llm import repeats
 from shelfspark.llm.line_templates import drop_recurring_lines
 from shelfspark.llm.mixing import mix_sources, mixed_documents
 from shelfspark.llm.personal_data import KINDS, find_personal_data, personal_data
@@ -53,7 +54,10 @@ def in_order(rows):
     return sorted(rows, key=lambda r: (r[2] is None, r[2]))
 
 
-def test_repeated_passages_equal_a_plain_walk(documents, rows, empty):
+@pytest.mark.parametrize("common", [repeats.COMMON, 0])
+def test_repeated_passages_equal_a_plain_walk(documents, rows, empty, monkeypatch, common):
+    # At 0 all windows with repeated symbols count as frequent.
+    monkeypatch.setattr(repeats, "COMMON", common)
     seen, want = set(), {}
     for text, _, doc_id, _, _ in in_order(rows):
         words = (text or "").encode().split()
