@@ -2,7 +2,8 @@
 
 Lines are parsed down a tree of fixed depth, as log lines are: first by their
 number of words, then by their leading words.  Words with digits are variable fields
-wherever they stand.  The rest of a longer line is cut into five parts, and each
+wherever they stand, but a line of nothing else has no template and only equals its
+exact copies.  The rest of a longer line is cut into five parts, and each
 leaf has five templates, with another part left open.  Lines that share a template
 thus agree in about four fifths of their words or more.
 """
@@ -32,7 +33,7 @@ def _templates(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return none.astype(np.uint64), none, none
     data, starts = words.data, words.starts
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57), dtype=np.int32)])
-    names = np.where(digits[words.ends] > digits[starts], _FIELD, words.names)
+    fixed = digits[words.ends] == digits[starts]
     breaks = np.flatnonzero(data == 10)
     # Lines of all texts get numbers that rise by one at a break and at the start of a text.
     line = np.searchsorted(breaks, starts) + words.rows
@@ -43,15 +44,21 @@ def _templates(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     part = np.where(place < LEADING_WORDS, 0, 1 + (place - LEADING_WORDS) * PARTS // rest)
     sums = np.zeros((len(first), PARTS + 1), np.uint64)
     index = np.repeat(np.arange(len(first)), count)
+    # Fixed words of each line, by part.
+    left = np.bincount(index * (PARTS + 1) + part, fixed, len(first) * (PARTS + 1)).reshape(-1, PARTS + 1)
+    bare = left.sum(1) == 0
+    names = np.where(fixed | bare[index], words.names, _FIELD)
     cut = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (index[1:] != index[:-1])]))
     sums[index[cut], part[cut]] = np.add.reduceat(mix(names + place.astype(np.uint64) * _PLACE), cut)
     whole = sums.sum(1) + mix(count.astype(np.uint64))
     row = words.rows[first]
     number = line[first] - row - np.searchsorted(breaks, words.offsets[row])
-    long = np.flatnonzero(count >= OPEN_FROM)
-    short = np.flatnonzero(count < OPEN_FROM)
-    opened = mix(whole[long, None] - sums[long, 1:] + np.arange(1, PARTS + 1, dtype=np.uint64)).ravel()
-    lines = np.concatenate([short, np.repeat(long, PARTS)])
+    long = (count >= OPEN_FROM) & ~bare
+    short = np.flatnonzero(~long)
+    # A part stays closed if it has all fixed words of its line.
+    open_line, open_part = np.nonzero(long[:, None] & (left[:, 1:] < left.sum(1, keepdims=True)))
+    opened = mix(whole[open_line] - sums[open_line, open_part + 1] + (open_part + 1).astype(np.uint64))
+    lines = np.concatenate([short, open_line])
     return np.concatenate([mix(whole[short]), opened]), row[lines], number[lines]
 
 

@@ -135,6 +135,14 @@ def test_lines_with_a_known_template_go(spark, empty):
     assert drop_recurring_lines(empty).count() == 0
 
 
+def test_lines_of_numbers_only_equal_exact_copies(spark):
+    numbers = " ".join(map(str, range(12)))
+    texts = ["12 30 41\nItem41", "7 8 9", "Item42", "12 30 41", numbers, numbers + "0", "word " + numbers, "other " + numbers]
+    rows = [(text, "a", i, 7, "x") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(8)] == [*texts[:3], "", *texts[4:]]
+
+
 # All personal data here is made up for the test.
 @pytest.mark.parametrize(("text", "want"), [
     ("to jo.e+1@mail.example.com.", [("email", "jo.e+1@mail.example.com", True)]),
