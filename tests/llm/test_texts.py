@@ -135,6 +135,15 @@ def test_lines_with_a_known_template_go(spark, empty):
     assert drop_recurring_lines(empty).count() == 0
 
 
+def test_lines_that_differ_in_names_go(spark):
+    long = "sent by {} of the sales team to {} for a last look at it"
+    texts = ["Posted by Anna in News", "Posted by Omar in News\nown", "Posted by Anna in News", "Posted by user42 in News",
+             long.format("Anna", "Omar"), long.format("Omar", "Lena"), "Posted by people we know", "sent by us"]
+    rows = [(text, "a", i, 7, "x") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    assert [got[i] for i in range(8)] == [texts[0], "own", "", "", texts[4], "", *texts[6:]]
+
+
 def test_lines_of_numbers_only_equal_exact_copies(spark):
     numbers = " ".join(map(str, range(12)))
     texts = ["12 30 41\nItem41", "7 8 9", "Item42", "12 30 41", numbers, numbers + "0", "word " + numbers, "other " + numbers]
