@@ -48,6 +48,8 @@ _NUMBER_WORD = re.compile(rf"(?i)plus[\s-]+|{_DIGIT_WORD}|[\s-]+")
 _WORD_IN_BRACKETS = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
 _AT = rf"(?:{_WORD_IN_BRACKETS.format('(?:at|@)')}|\s+at\s+|\s*@\s*)"
 _DOT = rf"(?:{_WORD_IN_BRACKETS.format('(?:dot|[.])')}|\s+dot\s+|[.])"
+# Besides "@" and "dot", what a disguised address holds at least.
+_BRACKETED = re.compile(r"(?i)[\[({<]\s*(?:at|[.])\s*[\])}>]")
 _ADDRESS = re.compile(rf"(?i)(?<=[a-z0-9_%+-])({_AT})([a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}[a-z]{{2,}})(?![a-z0-9-])")
 _LOCAL_DOT = re.compile(rf"(?i)((?:[a-z0-9_%+-]+{_DOT}){{1,3}}[a-z0-9_%+-]+)\Z")
 _DOT_SIGN = re.compile(rf"(?i){_DOT}")
@@ -129,7 +131,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
     plain = text.translate(_ALIKE) if not text.isascii() and _HAS_ALIKE.search(text) else text
     lower = plain.lower() if plain.isascii() else plain.casefold()
     edits = []
-    if "dot" in lower or "@" in lower or "[at]" in lower or "(at)" in lower:
+    if "dot" in lower or "@" in lower or _BRACKETED.search(plain):
         edits += _address_edits(plain)
     if sum(lower.count(word) for word in _SPELLED) >= 4:
         edits += _number_edits(plain)

@@ -161,6 +161,11 @@ def test_lines_of_numbers_only_equal_exact_copies(spark):
     ("é jo [at] mail (dot) example dot com now", [("email", "jo [at] mail (dot) example dot com", False)]),
     ("jо@exаmple.com", [("email", "jо@exаmple.com", False)]),
     ("plus one five five five zero one zero nine nine.", [("phone", "plus one five five five zero one zero nine nine", False)]),
+    ("jo {at} example.com", [("email", "jo {at} example.com", False)]),
+    ("jo <at> example.com", [("email", "jo <at> example.com", False)]),
+    ("jo [ at ] example.com", [("email", "jo [ at ] example.com", False)]),
+    ("jo (AT) example.com", [("email", "jo (AT) example.com", False)]),
+    ("jo at example[.]com", [("email", "jo at example[.]com", False)]),
     ("meet at noon. one two three, dot", []),
     (None, []),
 ])
