@@ -42,9 +42,13 @@ _HAS_ALIKE = re.compile("[" + re.escape("".join(map(chr, _ALIKE))) + "]")
 
 _SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT_WORD = "(?:" + "|".join(_SPELLED) + ")"
-# At least seven digits in a row, some of them spelled, read as a number.
-_NUMBER = re.compile(rf"(?i)(?<![a-z])(?:plus[\s-]+)?{_DIGIT_WORD}(?:[\s-]+(?:{_DIGIT_WORD}|[0-9])(?![a-z])){{6,}}")
+_HAS_DIGIT_WORD = re.compile(rf"(?i){_DIGIT_WORD}")
+# Spelled digits and groups of written ones in a row, read as one number.
+_DIGIT_GROUP = rf"(?:{_DIGIT_WORD}|[0-9]++)(?![a-z])"
+_NUMBER = re.compile(rf"(?i)(?<![a-z0-9])(?:plus[\s-]+)?{_DIGIT_GROUP}(?:(?:\)?(?:[\s-]+|[.])\(?|[()]){_DIGIT_GROUP})+")
 _NUMBER_WORD = re.compile(rf"(?i)plus[\s-]+|{_DIGIT_WORD}|[\s-]+")
+# Shorter numbers with spelled digits are left as they are.
+_NUMBER_DIGITS = 7
 _WORD_IN_BRACKETS = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
 _AT = rf"(?:{_WORD_IN_BRACKETS.format('(?:at|@)')}|\s+at\s+|\s*@\s*)"
 _DOT = rf"(?:{_WORD_IN_BRACKETS.format('(?:dot|[.])')}|\s+dot\s+|[.])"
@@ -117,6 +121,9 @@ def _address_edits(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _number_edits(text: str) -> Iterator[tuple[int, int, str]]:
     for m in _NUMBER.finditer(text):
+        spelled = len(_HAS_DIGIT_WORD.findall(m[0]))
+        if not spelled or spelled + len(_NOT_DIGIT.sub("", m[0])) < _NUMBER_DIGITS:
+            continue
         for word in _NUMBER_WORD.finditer(text, *m.span()):
             key = word[0].lower()
             yield *word.span(), _SPELLED.get(key, "+" if key.startswith("plus") else " ")
@@ -133,7 +140,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
     edits = []
     if "dot" in lower or "@" in lower or _BRACKETED.search(plain):
         edits += _address_edits(plain)
-    if sum(lower.count(word) for word in _SPELLED) >= 4:
+    if any(word in lower for word in _SPELLED):
         edits += _number_edits(plain)
     if not edits:
         return None if plain == text else (plain, [(0, 0, len(text))])

@@ -166,6 +166,11 @@ def test_lines_of_numbers_only_equal_exact_copies(spark):
     ("jo [ at ] example.com", [("email", "jo [ at ] example.com", False)]),
     ("jo (AT) example.com", [("email", "jo (AT) example.com", False)]),
     ("jo at example[.]com", [("email", "jo at example[.]com", False)]),
+    ("+1 555 010 nine nine nine nine", [("phone", "+1 555 010 nine nine nine nine", False)]),
+    ("plus one five five five 010 9999. One more", [("phone", "plus one five five five 010 9999", False)]),
+    ("plus one five five five 010 9999", [("phone", "plus one five five five 010 9999", False)]),
+    ("+1 (555) 010 nine 999", [("phone", "+1 (555) 010 nine 999", False)]),
+    ("4111 1111 1111 one one one one", [("card", "4111 1111 1111 one one one one", False)]),
     ("meet at noon. one two three, dot", []),
     (None, []),
 ])
