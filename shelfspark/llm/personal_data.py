@@ -55,6 +55,7 @@ _DOT = rf"(?:{_WORD_IN_BRACKETS.format('(?:dot|[.])')}|\s+dot\s+|[.])"
 # Besides "@" and "dot", what a disguised address holds at least.
 _BRACKETED = re.compile(r"(?i)[\[({<]\s*(?:at|[.])\s*[\])}>]")
 _ADDRESS = re.compile(rf"(?i)(?<=[a-z0-9_%+-])({_AT})([a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}[a-z]{{2,}})(?![a-z0-9-])")
+_DOTTED_NUMBERS = re.compile(rf"(?i)(?<![0-9])[0-9]++(?:{_DOT}[0-9]++){{3,}}")
 _LOCAL_DOT = re.compile(rf"(?i)((?:[a-z0-9_%+-]+{_DOT}){{1,3}}[a-z0-9_%+-]+)\Z")
 _DOT_SIGN = re.compile(rf"(?i){_DOT}")
 
@@ -119,6 +120,14 @@ def _address_edits(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(2) + dot.start(), m.start(2) + dot.end(), "."
 
 
+def _ip_edits(text: str) -> Iterator[tuple[int, int, str]]:
+    """Source spans that stand for "." between four numbers or more."""
+    for m in _DOTTED_NUMBERS.finditer(text):
+        for dot in _DOT_SIGN.finditer(m[0]):
+            if len(dot[0]) > 1:
+                yield m.start() + dot.start(), m.start() + dot.end(), "."
+
+
 def _number_edits(text: str) -> Iterator[tuple[int, int, str]]:
     for m in _NUMBER.finditer(text):
         spelled = len(_HAS_DIGIT_WORD.findall(m[0]))
@@ -140,6 +149,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
     edits = []
     if "dot" in lower or "@" in lower or _BRACKETED.search(plain):
         edits += _address_edits(plain)
+        edits += _ip_edits(plain)
     if any(word in lower for word in _SPELLED):
         edits += _number_edits(plain)
     if not edits:

@@ -171,6 +171,10 @@ def test_lines_of_numbers_only_equal_exact_copies(spark):
     ("plus one five five five 010 9999", [("phone", "plus one five five five 010 9999", False)]),
     ("+1 (555) 010 nine 999", [("phone", "+1 (555) 010 nine 999", False)]),
     ("4111 1111 1111 one one one one", [("card", "4111 1111 1111 one one one one", False)]),
+    ("192 dot 168 dot 1 dot 20", [("ip", "192 dot 168 dot 1 dot 20", False)]),
+    ("192[.]168[.]1[.]20", [("ip", "192[.]168[.]1[.]20", False)]),
+    ("192 (.) 168.1 dot 20", [("ip", "192 (.) 168.1 dot 20", False)]),
+    ("1 dot 2 dot 3, 300 dot 1 dot 1 dot 1", []),
     ("meet at noon. one two three, dot", []),
     (None, []),
 ])
