@@ -13,12 +13,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.util import small_side
 from shelfspark.session import materialize
 
 # Verdict of each rule, written as host and start of the path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Judged URLs that the trees are trained on at most.
+# Different judged URLs that the trees are trained on at most.
 SAMPLE_ROWS = 20_000
+# Added to the sample from a verdict that it lacks, at most.
+RARE_ROWS = 200
 TREES = 10
 DEPTH = 3
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -44,6 +47,10 @@ def rule_for(host: Column, path: Column, rules: dict[str, str] = RULES) -> Colum
     return F.coalesce(*choices, F.lit(None).cast("string"))
 
 
+def _suffix() -> Column:
+    return F.substring_index("host", ".", -2)
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
     """Add lexical features and ``_suffix``, the last two labels of the host."""
     url = F.coalesce("url", F.lit(""))
@@ -59,7 +66,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
         "_depth": F.regexp_count("path", F.lit("/")).cast("double"), "_labels": F.regexp_count("host", F.lit("[.]")).cast("double"),
         "_digits": count("[0-9]") / size, "_hyphens": count("-") / size, "_parameters": count("[?&][^=&#]*="),
         "_entropy": entropy, "_secure": url.startswith("https:").cast("double"), "_ending": F.col("path").rlike("[.][A-Za-z0-9]+$").cast("double"),
-        "_suffix": F.substring_index("host", ".", -2),
+        "_suffix": _suffix(),
     })
 
 
@@ -67,30 +74,36 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``, block or allow.
 
     Needs a column ``url``, which may be null; columns of those four names are replaced.
-    The trees learn from at most ``SAMPLE_ROWS`` URLs that a rule judges, chosen by a hash,
-    and know of each host suffix how many of them are blocked.  If these all have one
-    verdict, so do the other URLs; if there are none, the others are allowed.
+    The trees learn from about ``SAMPLE_ROWS`` different URLs that a rule judges, chosen by
+    a hash, and know of each host suffix which share of all its judged pages is blocked.  If
+    all judged pages have one verdict, so do the others; if there are none, the others are allowed.
     """
     host, path = host_and_path(F.col("url"))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     judged = pages.select(*kept, host.alias("host"), path.alias("path"))
     judged = judged.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     blocks = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "block"])
-    known = materialize(
-        _lexical(judged.where("rule is not null").select("url", "host", "path", blocks.cast("double").alias("label")))
-        .orderBy(F.xxhash64("url"), "url").limit(SAMPLE_ROWS)
+    labelled = judged.where("rule is not null").select("url", "host", blocks.cast("double").alias("label"))
+    totals = materialize(
+        labelled.groupBy(_suffix().alias("_suffix")).agg(F.count("*").alias("pages"), F.sum("label").alias("blocked"))
     )
-    counts = known.agg(F.count("*"), F.sum("label")).first()
+    counts = totals.agg(F.sum("pages"), F.sum("blocked")).first()
     by_rule = F.when(blocks, "block").when(F.col("rule").isNotNull(), "allow")
     if not counts[0] or counts[1] in (0, counts[0]):
         other = "block" if counts[0] and counts[1] else "allow"
         return judged.withColumn("verdict", F.coalesce(by_rule, F.lit(other)))
     mean = counts[1] / counts[0]
-    # No more suffixes than sampled URLs, so the table is small enough to send to all.
-    suffixes = known.groupBy("_suffix").agg(((F.sum("label") + mean * 5) / (F.count("*") + 5)).alias("_suffix_share"))
+    suffixes = small_side(totals.select("_suffix", ((F.col("blocked") + mean * 5) / (F.col("pages") + 5)).alias("_suffix_share")))
+    different = labelled.select("url", "label").distinct()
+    first = lambda urls, n: urls.orderBy(F.xxhash64("url"), "url").limit(n)
+    sample = materialize(first(different, SAMPLE_ROWS))
+    seen = {r.label for r in sample.select("label").distinct().collect()}
+    for label in {0.0, 1.0} - seen:
+        sample = sample.unionByName(first(different.where(F.col("label") == label), RARE_ROWS))
+    known = _lexical(sample.withColumns({"host": host, "path": path}))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features", handleInvalid="keep")
     featured = lambda urls: assembler.transform(
-        urls.join(F.broadcast(suffixes), "_suffix", "left").withColumn("_suffix_share", F.coalesce("_suffix_share", F.lit(mean)))
+        urls.join(suffixes, "_suffix", "left").withColumn("_suffix_share", F.coalesce("_suffix_share", F.lit(mean)))
     )
     trees = GBTClassifier(
         featuresCol="_features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1,

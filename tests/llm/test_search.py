@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.llm import url_filter
 from shelfspark.llm.exact_search import largest_inner_products
 from shelfspark.llm.kdtree_search import chi_square, nearest_neighbours
 from shelfspark.llm.url_filter import judge_urls
@@ -67,3 +68,12 @@ def test_urls_get_the_longest_rule(spark):
     assert all(r.verdict == verdicts[r.rule] for r in got.values() if r.rule)
     assert {r.verdict for r in got.values()} == {"allow", "block"}
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_all_judged_pages_count_for_other_urls(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SAMPLE_ROWS", 20)
+    verdicts = {f"h{i}.test": ["allow", "block"][i % 2] for i in range(10, 50)}
+    urls = [f"http://{host}/fr/" for host in verdicts] * 30 + [f"http://{host}/en/" for host in verdicts]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    got = judge_urls(pages, {f"{host}/fr/": verdict for host, verdict in verdicts.items()}).where("rule is null").collect()
+    assert {r.host: r.verdict for r in got} == verdicts
