@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take words from each source up to its target; what is taken twice comes in two rows."""
+    """Take words from each source up to its target; each run of adjacent words comes in its own row."""
     return _with_length(mixed_documents(docs), docs)
 
 

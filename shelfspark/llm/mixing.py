@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from shelfspark.llm.texts import WORD, find_words
 from shelfspark.session import materialize, ship_package
@@ -183,9 +183,9 @@ def mix_sources(documents: DataFrame, **options) -> DataFrame:
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents: all columns of the input, with the taken words as ``text``.
 
-    A document whose words are taken twice comes in two rows: the first has all its
-    taken words, the second those taken again.  White space between words that stay
-    together is kept.  Documents that give no word are left out.  Rows that repeat id,
+    Each run of words that follow each other in a document has a row of its own, so no
+    text joins words from different places.  Words that are taken twice come again in
+    further rows.  White space between words is kept.  Documents that give no word are left out.  Rows that repeat id,
     source and text all give what the first of them gives.
     """
     laid, pieces = mix_pieces(documents, **options)
@@ -200,20 +200,21 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     turns = F.sequence(F.lit(1), F.array_max(F.col("cuts.times")).cast("int"))
     drawn = keyed.join(taken.hint("shuffle_hash"), "_key").withColumn("_turn", F.explode(turns))
     parts = F.expr("transform(filter(cuts, c -> c.times >= _turn), c -> struct(int(c.first) as first, int(c.last) as last))")
-    return drawn.withColumn("text", F.pandas_udf(_cut_texts, StringType())("text", parts)).select(columns)
+    return drawn.withColumn("text", F.explode(F.pandas_udf(_cut_texts, ArrayType(StringType()))("text", parts))).select(columns)
 
 
 def _cut_texts(texts: pd.Series, parts: pd.Series) -> pd.Series:
     return pd.Series([_cut(text, part) for text, part in zip(texts, parts, strict=True)], dtype=object)
 
 
-def _cut(text: str, parts) -> str:
+def _cut(text: str, parts) -> list[str]:
+    """The text of each run of adjacent parts."""
     words = find_words(pa.array([text]))
-    data, out, since, last = words.data.tobytes(), [], None, None
+    runs = []
     for part in parts:
-        if last != part["first"]:
-            if last is not None:
-                out.append(data[words.starts[since] : words.ends[last - 1]])
-            since = part["first"]
-        last = part["last"]
-    return b" ".join([*out, data[words.starts[since] : words.ends[last - 1]]]).decode()
+        if runs and runs[-1][1] == part["first"]:
+            runs[-1][1] = part["last"]
+        else:
+            runs.append([part["first"], part["last"]])
+    data = words.data.tobytes()
+    return [data[words.starts[first] : words.ends[last - 1]].decode() for first, last in runs]

@@ -117,8 +117,9 @@ def test_mix_meets_targets_in_any_order(documents, rows, empty):
         assert members[0].target <= 2 * members[0].source_size
     again = mix_sources(documents.orderBy("text").repartition(2), block_words=4)
     assert {r.doc_id: r.taken for r in again.collect()} == {i: r.taken for i, r in got.items()}
-    taken = {}
+    taken, texts = {}, {r[2]: r[0] for r in rows}
     for r in mixed_documents(documents, block_words=4).collect():
+        assert r.text in texts[r.doc_id]
         taken[r.doc_id] = taken.get(r.doc_id, 0) + len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
     assert taken == {i: r.taken for i, r in got.items() if r.taken}
     assert mix_sources(empty).count() == 0 and mixed_documents(empty).count() == 0
