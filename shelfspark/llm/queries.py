@@ -17,6 +17,7 @@ from shelfspark.llm.pieces import decode_documents, encode_documents
 from shelfspark.llm.quality import KEEP_FROM, score_documents
 from shelfspark.llm.repeats import drop_repeated_passages
 from shelfspark.llm.simhash import near_duplicates
+from shelfspark.llm.toxicity import FLAG_FROM, score_toxicity
 from shelfspark.llm.url_filter import judge_urls
 from shelfspark.llm.vectors import usable_vectors
 
@@ -61,9 +62,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", exact.alias("exact"))
 
 
+def _part(parts: int) -> Column:
+    """Number of the part, below ``parts``, that a document falls into by a checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
 def _apart() -> Column:
-    """Whether a document is kept apart to test models on."""
-    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    """Whether a document is kept apart to test quality models on."""
+    return _part(5) == 0
 
 
 def trusted_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +83,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", _apart().alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether it is kept apart for tests."""
+    apart = _part(3) == 1
+    scores = score_toxicity(_read(spark, folder, "documents"), _read(spark, folder, "labels").where(~apart))
+    return scores.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= FLAG_FROM).cast("int").alias("predicted"))
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of personal data in every document."""
     place = lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])
