@@ -1,83 +1,174 @@
-"""Leader clustering in id order over a similarity graph.
-
-Walking listings in ascending id, an unassigned listing becomes a leader and
-claims every later unassigned listing similar to it.  The leaders are the
-lexicographically first maximal independent set of the graph, which is found
-in rounds (Blelloch, Fineman and Shun, SPAA 2012): an undecided node with no
-smaller undecided neighbour is a leader, and its undecided neighbours are
-decided as members.  Only after the last round does each member take its
-smallest adjacent leader; assigning during the rounds would let a later
-leader claim a node an earlier one already owns.
-
-Each round is a few joins on the edge table and ends with a reliable
-checkpoint, so lineage stays short and a lost executor replays one round.
-Edges between decided nodes are dropped as rounds go, so later rounds shrink.
+"""Leader clustering in id order over vectors, without a table of similar pairs.
+
+Walking rows in ascending id, one that is similar to no leader becomes a leader; any
+other joins the similar leader with the smallest id.  The walk goes in heads: the rows
+with the smallest ids are walked in one task, whose leaders then claim the rows after
+them in all tasks at once.  Only rows that nobody claimed go on to the next head.  So a
+group of near-identical rows is claimed by its leader in one pass, a long chain takes no
+more passes than heads, and no more is ever stored than the rows themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import canonical_string
-from shelfspark.session import materialize
+from shelfspark.operators.similarity import usable_vectors
+from shelfspark.session import materialize, ship_package
 
+# Rows that one task walks, and leaders that are sent to all tasks, at once.
+HEAD_ROWS = 16_384
+_STRIP = 256
+_CLAIMED = "id long, vec array<float>, leader_id long, cosine double"
 
-def leader_assignment(nodes: DataFrame, pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(id, leader_id) for every node; ``pairs`` holds undirected edges (a, b).
 
-    Edges touching ids outside ``nodes`` are ignored.  Runs rounds until no
-    node is undecided; ``max_rounds`` only guards against a broken input and
-    raises instead of returning a partial answer.
-    """
-    node_ids = nodes.select("id").distinct()
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    edges = both.join(node_ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
-        node_ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
-    ).filter(F.col("src") != F.col("dst")).distinct()
-    edges = materialize(edges)
-    undecided = materialize(node_ids)
-    leaders = None
-    rounds = 0
+def _unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Vectors scaled to length 1, one per row."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _claim(rows: np.ndarray, ids: np.ndarray, leaders: np.ndarray, leader_ids: np.ndarray, threshold: float,
+           earlier: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The first similar leader of each row, or -1, and the cosine; ``earlier`` leaves out leaders after the row."""
+    chosen, cosines = np.full(len(rows), -1, np.int64), np.zeros(len(rows))
+    for start in range(0, len(rows) if len(leaders) else 0, _STRIP):
+        cosine = rows[start : start + _STRIP] @ leaders.T
+        similar = cosine >= threshold
+        if earlier:
+            similar &= leader_ids < ids[start : start + _STRIP, None]
+        first = similar.argmax(axis=1)
+        hit = np.flatnonzero(similar[np.arange(len(first)), first])
+        chosen[start + hit], cosines[start + hit] = leader_ids[first[hit]], cosine[hit, first[hit]]
+    return chosen, cosines
+
+
+def _walk(rows: np.ndarray, ids: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Leader and cosine of each row, walked in order."""
+    chosen, cosines = np.full(len(rows), -1, np.int64), np.ones(len(rows))
+    leads = np.zeros(len(rows), bool)
+    for start in range(0, len(rows), _STRIP):
+        part = slice(start, start + _STRIP)
+        chosen[part], cosines[part] = _claim(rows[part], ids[part], rows[leads], ids[leads], threshold, False)
+        within = rows[part] @ rows[part].T
+        for i in range(len(within)):
+            if chosen[start + i] < 0:
+                leads[start + i], chosen[start + i], cosines[start + i] = True, ids[start + i], 1.0
+                follow = start + np.flatnonzero((within[i] >= threshold) & (chosen[part] < 0))
+                chosen[follow], cosines[follow] = ids[start + i], within[i, follow - start]
+    return chosen, cosines
+
+
+def _heads(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cut a checkpointed table into parts of ``HEAD_ROWS`` rows by ascending ``id``."""
+    last = None
     while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError("leader clustering did not converge within max_rounds")
-        # A node with a smaller undecided neighbour must wait.
-        blocked = edges.filter(F.col("dst") < F.col("src")).select(F.col("src").alias("id")).distinct()
-        new_leaders = materialize(undecided.join(blocked, "id", "left_anti"))
-        claimed = edges.join(new_leaders.withColumnRenamed("id", "src"), "src", "left_semi").select(
-            F.col("dst").alias("id")
-        ).distinct()
-        leaders = new_leaders if leaders is None else leaders.unionByName(new_leaders)
-        undecided = materialize(undecided.join(new_leaders, "id", "left_anti").join(claimed, "id", "left_anti"))
-        if undecided.isEmpty():
-            break
-        keep = undecided.withColumnRenamed("id", "src")
-        edges = materialize(
-            edges.join(keep, "src", "left_semi").join(keep.withColumnRenamed("src", "dst"), "dst", "left_semi")
-        )
-    leaders = materialize(leaders)
-    # Members take their smallest adjacent leader; edges are read again from the input graph.
-    member_of = both.join(leaders.withColumnRenamed("id", "dst"), "dst", "left_semi").join(
-        node_ids.withColumnRenamed("id", "src"), "src", "left_semi"
-    ).join(leaders.withColumnRenamed("id", "src"), "src", "left_anti").groupBy("src").agg(
-        F.min("dst").alias("leader_id")
-    ).withColumnRenamed("src", "id")
-    own = leaders.select("id", F.col("id").alias("leader_id"))
-    return own.unionByName(member_of)
-
-
-def cluster_by_leader(listings: DataFrame, pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
+        left = rows if last is None else rows.where(F.col("id") > last)
+        end = left.select("id").orderBy("id").limit(HEAD_ROWS).agg(F.max("id")).first()[0]
+        if end is None:
+            return
+        yield left.where(F.col("id") <= end)
+        last = end
+
+
+def claim_by_leaders(rows: DataFrame, leaders: DataFrame, threshold: float, earlier: bool = False) -> DataFrame:
+    """``rows`` (id, vec) with ``leader_id``, the similar leader with the smallest id, and ``cosine``; NULL without one.
+
+    Leaders (id, vec) are compared in parts of bounded size.  With ``earlier`` only those
+    with a smaller id than the row count.
+    """
+    ship_package(rows.sparkSession)
+    rows = rows.select("id", "vec", F.lit(None).cast("long").alias("leader_id"), F.lit(None).cast("double").alias("cosine"))
+    for part in _heads(leaders.select("id", "vec")):
+        known = part.toArrow().sort_by("id")
+        names, vectors = known["id"].to_numpy(), known["vec"].combine_chunks()
+
+        def run(batches, names=names, vectors=vectors):
+            matrix = _unit_rows(vectors)
+            for batch in batches:
+                open_rows = np.flatnonzero(batch["leader_id"].is_null().to_numpy(zero_copy_only=False))
+                if not len(open_rows):
+                    yield batch
+                    continue
+                ids, found = batch["id"].to_numpy(), batch["leader_id"].fill_null(-1).to_numpy().copy()
+                cosine = batch["cosine"].fill_null(0).to_numpy().copy()
+                found[open_rows], cosine[open_rows] = _claim(
+                    _unit_rows(batch["vec"].take(pa.array(open_rows))), ids[open_rows], matrix, names, threshold, earlier)
+                none = found < 0
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"], batch["vec"], pa.array(found, mask=none), pa.array(cosine, mask=none)], batch.schema.names)
+
+        rows = materialize(rows.mapInArrow(run, _CLAIMED))
+    return rows
+
+
+def lead_in_order(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``leader_id`` and ``cosine`` for every row of ``vectors`` (id, vec), which leads itself or joins a leader."""
+    ship_package(vectors.sparkSession)
+
+    def walk(batches):
+        # At most HEAD_ROWS rows.
+        parts = list(batches)
+        if parts:
+            table = pa.Table.from_batches(parts)
+            ids = table["id"].to_numpy()
+            chosen, cosines = _walk(_unit_rows(table["vec"]), ids, threshold)
+            yield from pa.table([table["id"], table["vec"], pa.array(chosen), pa.array(cosines)], _CLAIMED_NAMES).to_batches(1024)
+
+    rest = materialize(vectors.select("id", F.col("vec").cast("array<float>").alias("vec")))
+    found = []
+    while (head := next(_heads(rest), None)) is not None:
+        walked = materialize(head.repartition(1).sortWithinPartitions("id").mapInArrow(walk, _CLAIMED))
+        last = walked.agg(F.max("id")).first()[0]
+        claimed = claim_by_leaders(rest.where(F.col("id") > last), walked.where("leader_id = id"), threshold)
+        found += [walked, claimed.where("leader_id is not null")]
+        rest = claimed.where("leader_id is null").select("id", "vec")
+    whole = found[0] if found else rest.select("id", "vec", F.col("id").alias("leader_id"), F.lit(1.0).alias("cosine"))
+    for part in found[1:]:
+        whole = whole.unionByName(part)
+    return whole.select("id", "leader_id", "cosine")
+
+
+_CLAIMED_NAMES = ["id", "vec", "leader_id", "cosine"]
+
+
+def cluster_by_leader(listings: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """(id, leader_id, hash_key): hash_key is the MD5 of the leader's canonical string.
 
-    ``listings`` holds the clustered listings (id, brand, title, size).
+    ``listings`` holds the clustered listings (id, brand, title, size), ``vectors`` their
+    ``listing_id`` and ``embedding``.  A listing without a usable vector leads itself.
     """
-    assigned = leader_assignment(listings.select("id"), pairs, max_rounds)
+    usable = usable_vectors(vectors, "listing_id", "embedding").join(listings.select("id"), "id", "left_semi")
+    led = lead_in_order(usable, threshold)
+    assigned = listings.select("id").join(led, "id", "left").select("id", F.coalesce("leader_id", "id").alias("leader_id"))
     keys = listings.select(
         F.col("id").alias("leader_id"),
         F.md5(canonical_string(F.col("brand"), F.col("title"), F.col("size"))).alias("hash_key"),
     )
     return assigned.join(keys, "leader_id").select("id", "leader_id", "hash_key")
+
+
+def match_to_leaders(new: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Match new rows (id, vec) to known leaders (id, vec), and what is left to leaders of its own.
+
+    Each new row joins the similar leader with the smallest id, among all known ones and
+    the new ones before it.  Returns ``id``, ``leader_id``, ``is_known`` and ``cosine``.
+    """
+    tried = materialize(claim_by_leaders(new, known, threshold))
+    own = materialize(lead_in_order(tried.where("leader_id is null"), threshold).withColumn("is_known", F.lit(False)))
+    fresh = own.where("leader_id = id").select("id").join(tried.select("id", "vec"), "id")
+    taken = tried.where("leader_id is not null")
+    # A new leader may have a smaller id than the known one.
+    again = claim_by_leaders(taken, materialize(fresh), threshold, earlier=True).select(
+        "id", F.col("leader_id").alias("new_id"), F.col("cosine").alias("new_cosine"))
+    nearer = F.coalesce(F.col("new_id") < F.col("leader_id"), F.lit(False))
+    joined = taken.join(again, "id").select(
+        "id", F.when(nearer, F.col("new_id")).otherwise(F.col("leader_id")).alias("leader_id"),
+        F.when(nearer, F.col("new_cosine")).otherwise(F.col("cosine")).alias("cosine"), (~nearer).alias("is_known"))
+    return joined.unionByName(own).select("id", "leader_id", "is_known", "cosine")

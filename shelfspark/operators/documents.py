@@ -158,6 +158,14 @@ def publish_documents(target: DataFrame | None, docs: DataFrame, mode: str = "up
     return kept.unionByName(docs)
 
 
+def refresh_documents(target: DataFrame, changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace the documents of changed products: ``changed`` holds their ``id``, ``docs`` what they have now.
+
+    A changed product without a document in ``docs`` loses the one it had; all others keep theirs.
+    """
+    return target.join(changed.select("id"), "id", "left_anti").select(target.columns).unionByName(docs)
+
+
 def export_ndjson(target: DataFrame, path: str) -> None:
     """Write the target as newline-delimited JSON bulk lines (one document per line)."""
     target.select(

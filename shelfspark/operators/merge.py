@@ -255,12 +255,11 @@ def upsert_links(current: DataFrame, batch: DataFrame, run_ts: str, order: list[
                        F.col("_last.seller_url").alias("seller_url"), F.col("_primary").alias("is_primary"),
                        "_seq").unionByName(
         loose.select(*LINK_KEY, "price_cents", "seller_url", "is_primary", ordk.alias("_seq")))
-    # New links are numbered by (canonical_id, source_id), NULLs last; rows with
-    # equal keys (only possible with a NULL key) keep their batch order.
+    # Links with both keys are numbered first, by these; the others follow in batch order.
+    full = F.col("canonical_id").isNotNull() & F.col("source_id").isNotNull()
     fresh = fresh.withColumn("_first", F.struct(
-        F.col("canonical_id").isNull().alias("a"), F.col("canonical_id").alias("b"),
-        F.col("source_id").isNull().alias("c"), F.col("source_id").alias("d"),
-        F.col("_seq").alias("e"), F.xxhash64("price_cents", "seller_url").alias("f")))
+        (~full).alias("a"), F.when(full, F.col("canonical_id")).alias("b"), F.when(full, F.col("source_id")).alias("c"),
+        F.col("_seq").alias("d"), F.xxhash64("price_cents", "seller_url").alias("e")))
     numbered = number_new_keys(fresh, "_first", max_id(current) + 1)
     inserted = numbered.select(
         "id", *LINK_KEY, F.coalesce("is_primary", F.lit(False)).alias("is_primary"), "price_cents", "seller_url",
@@ -268,6 +267,24 @@ def upsert_links(current: DataFrame, batch: DataFrame, run_ts: str, order: list[
     return merged.select(*out).unionByName(conform(inserted, LINK_COLUMNS))
 
 
+def retire_links(links: DataFrame, listings: DataFrame, cutoff: str) -> DataFrame:
+    """Switch off links whose listing is gone or was last updated before ``cutoff``.
+
+    Links without a listing id, and links that are off already, stay as they are.
+    """
+    fresh = listings.where(F.col("updated_at") >= ts_literal(cutoff)).select(F.col("id").alias("source_id"), F.lit(True).alias("_fresh"))
+    live = F.col("source_id").isNull() | F.col("_fresh").isNotNull()
+    return conform(links.join(fresh, "source_id", "left").withColumn("active", F.col("active") & live), LINK_COLUMNS)
+
+
+def price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listings in both tables whose price differs, with price and currency in each; NULL equals only NULL."""
+    old = before.select("id", F.col("price_cents").alias("price_before"), F.col("currency").alias("currency_before"))
+    both = after.join(old, "id").where(~F.col("price_cents").eqNullSafe(F.col("price_before")))
+    return both.select("id", *LISTING_KEY, "price_before", "currency_before", F.col("price_cents").alias("price_after"),
+                       F.col("currency").alias("currency_after"))
+
+
 def cascade_link_deletes(links: DataFrame, products: DataFrame, listings: DataFrame) -> DataFrame:
     """Links whose non-NULL product or listing reference still exists; NULL references stay."""
     has_product = links.join(products.select(F.col("id").alias("canonical_id")), "canonical_id", "left_semi")

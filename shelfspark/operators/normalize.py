@@ -44,11 +44,11 @@ def _ebay_brand() -> Column:
         aspects,
         lambda a: F.struct(
             F.try_variant_get(a, "$.name", "string").alias("name"),
-            F.try_variant_get(a, "$.values", "array<string>").alias("values"),
+            F.try_variant_get(a, "$.values", "array<variant>").alias("values"),
         ),
     )
     brand_aspects = F.filter(named, lambda a: (F.lower(a["name"]) == "brand") & (F.size(a["values"]) > 0))
-    from_aspects = F.try_element_at(F.try_element_at(brand_aspects, F.lit(1))["values"], F.lit(1))
+    from_aspects = text_of(F.try_element_at(F.try_element_at(brand_aspects, F.lit(1))["values"], F.lit(1)))
     return blank_to_null(F.when(direct_is_text, F.col("_j_brand").cast("string")).otherwise(from_aspects))
 
 

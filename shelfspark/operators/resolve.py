@@ -38,11 +38,36 @@ def group_by_rule_key(priced: DataFrame) -> DataFrame:
     return keyed.join(group_stats(keyed), "hash_key")
 
 
-def group_by_attribute_key(listings: DataFrame) -> DataFrame:
-    """All listings keyed by SHA-256 of trimmed, lower-cased brand, title, category, size and color."""
-    keyed = listings.withColumn(
+def with_attribute_key(listings: DataFrame) -> DataFrame:
+    """Add ``attr_key``: SHA-256 of trimmed, lower-cased brand, title, category, size and color."""
+    return listings.withColumn(
         "attr_key", attribute_key(F.col("brand"), F.col("title"), F.col("category"), F.col("size"), F.col("color"))
     )
+
+
+def pair_agreement(keyed: DataFrame, a: str, b: str) -> DataFrame:
+    """How far two groupings of the same rows agree, counted in pairs of rows; ``a`` and ``b`` are key columns.
+
+    Pairs are never made: a group of n rows joins n * (n - 1) / 2 of them, and rows that
+    share both keys form the overlaps of the groups.  Rows without one of the keys are left out.
+    """
+    pairs = lambda n: (F.col(n).cast("decimal(19,0)") * (F.col(n) - 1) / 2).cast("decimal(38,0)")
+    overlaps = keyed.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b).agg(F.count("*").alias("n"))
+    parts = [overlaps.select(pairs("n").alias("both"), F.col("n").alias("listings"))]
+    parts += [overlaps.groupBy(key).agg(F.sum("n").alias("n")).select(pairs("n").alias(key)) for key in (a, b)]
+    every = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    row = every.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("both", "listings", a, b)])
+    apart = F.col(a) + F.col(b) - 2 * F.col("both")
+    return row.select(
+        F.lit(a).alias("method_a"), F.lit(b).alias("method_b"), F.col("listings").cast("long").alias("listings"),
+        F.col("both").cast("long").alias("both"), (F.col(a) - F.col("both")).cast("long").alias("only_a"),
+        (F.col(b) - F.col("both")).cast("long").alias("only_b"),
+        F.when(F.col("listings") > 1, 1 - apart.cast("double") / pairs("listings").cast("double")).otherwise(1.0).alias("agreement"))
+
+
+def group_by_attribute_key(listings: DataFrame) -> DataFrame:
+    """All listings with ``attr_key`` and ``group_size``, the number of listings that share it."""
+    keyed = with_attribute_key(listings)
     sizes = keyed.groupBy("attr_key").agg(F.count(F.lit(1)).alias("group_size"))
     return keyed.join(sizes, "attr_key")
 

@@ -136,15 +136,15 @@ def select_feed_with_fallback(spark: SparkSession, root: str) -> DataFrame:
         "price_cents", "currency", "image_url", "seller_url")
 
 
-def all_feeds(spark: SparkSession, root: str, complete_only: bool = True) -> DataFrame:
-    """Every normalized feed in one listing-shaped batch."""
+def all_feeds(spark: SparkSession, root: str, filtered: bool = True) -> DataFrame:
+    """Every normalized feed in one listing-shaped batch, before or after the feeds' own filters."""
     ebay = ebay_items(spark, root)
     reverb = reverb_items(spark, root)
-    if complete_only:
+    if filtered:
         ebay = N.select_feed_with_fallback(ebay)
         reverb = N.filter_complete_listings(reverb)
     return N.union_marketplaces(
-        ebay=ebay, reverb=reverb, amazon_asin=asin_listings(spark, root),
+        ebay=ebay, reverb=reverb, amazon_asin=(asin_listings if filtered else normalize_amazon_asin)(spark, root),
         amazon_named=named_listings(spark, root), json_items=json_items(spark, root))
 
 
@@ -168,7 +168,7 @@ def validate_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: rows read, complete, accepted and rejected by reason, flagging feeds under 100 rows."""
-    batch = all_feeds(spark, root, complete_only=False)
+    batch = all_feeds(spark, root, filtered=False)
     checked = materialize(V.validate_listings(batch).withColumn("_complete", N.is_complete()))
     totals = checked.groupBy("feed").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -490,16 +490,16 @@ _ALL_FEEDS_SQL = (
     + r""",
 ebay_complete AS (SELECT * FROM ebay WHERE length(source_item_id) > 0 AND length(title) > 0 AND length(seller_url) > 0),
 flags AS (SELECT run_id, bool_or(mode = 'category') AS has_cat FROM ebay_complete GROUP BY run_id),
-asin AS (
-  SELECT r.file_name, r.line_no, 'amazon' AS marketplace_code, r.asin AS source_item_id, r.title,
+every_asin AS (
+  SELECT r.file_name, r.line_no, r.category_id, 'amazon' AS marketplace_code, r.asin AS source_item_id, r.title,
        CAST(NULL AS VARCHAR) AS brand, d.category_name AS category,
        CASE WHEN regexp_full_match(r.price, '[+-]?[0-9]+(\.[0-9]+)?')
             THEN TRY_CAST(round_even(CAST(r.price AS DOUBLE) * 100, 0) AS BIGINT) END AS price_cents,
        'USD' AS currency, r.img_url AS image_url, r.product_url AS seller_url
   FROM rows r LEFT JOIN dim d
     ON regexp_full_match(r.category_id, '[+-]?[0-9]+') AND TRY_CAST(r.category_id AS BIGINT) = d.id
-  WHERE starts_with(r.file_name, 'asin_catalog') AND regexp_full_match(r.category_id, '[+-]?[0-9]+')
-    AND TRY_CAST(r.category_id AS BIGINT) IN (110, 116)),
+  WHERE starts_with(r.file_name, 'asin_catalog')),
+asin AS (SELECT * FROM every_asin WHERE regexp_full_match(category_id, '[+-]?[0-9]+') AND TRY_CAST(category_id AS BIGINT) IN (110, 116)),
 named AS (
   SELECT *, replace(regexp_extract(substr(actual_price, length(sym) + 1), '^([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', '') AS a
   FROM (SELECT *, regexp_extract(actual_price, '^([^0-9]*)', 1) AS sym FROM rows WHERE starts_with(file_name, 'Named Catalog'))),
@@ -533,7 +533,8 @@ everything AS (
   SELECT 'ebay' AS feed, marketplace_code, source_item_id, title, seller_url, price_cents, currency FROM ebay
   UNION ALL SELECT 'reverb', marketplace_code, source_item_id, title, seller_url, price_cents, currency FROM reverb
   UNION ALL SELECT feed, marketplace_code, source_item_id, title, seller_url, price_cents, currency FROM unioned
-    WHERE feed NOT IN ('ebay', 'reverb')),
+    WHERE feed NOT IN ('ebay', 'reverb', 'amazon_asin')
+  UNION ALL SELECT 'amazon_asin', marketplace_code, source_item_id, title, seller_url, price_cents, currency FROM every_asin),
 checked_all AS (
   SELECT feed, coalesce(length(source_item_id) > 0, false) AND coalesce(length(title) > 0, false) AND coalesce(length(seller_url) > 0, false) AS complete,
     list_filter([

@@ -1,15 +1,18 @@
 """Load jobs that change the stored tables: feed loads, merges, imports and catalog rebuilds.
 
-A job reads the current tables, computes every next table, and commits them
+A job reads the current tables, computes those that change, and commits them
 together as one version (see :func:`shelfspark.tables.commit_tables`), with
-rejected rows in a ``quarantine`` table and a ``applied`` table naming the
-runs or batches already applied, so a restarted job skips them.
+rejected rows in a ``quarantine`` table and the loaded runs in ``runs`` (import
+lines in ``applied``), so a restarted job skips them.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from shelfspark.operators.util import dense_number
 from shelfspark.plans import feeds as P
 from shelfspark.plans.resolution import embedding_members
 from shelfspark.session import materialize, work_dir
+from shelfspark.sources import feeds as S
 from shelfspark.sources.listings import scan_priced_listings
 from shelfspark.tables import (
     FEED_COLUMNS,
@@ -29,8 +33,11 @@ from shelfspark.tables import (
     PRODUCT_COLUMNS,
     commit_tables,
     conform,
+    current_version,
+    path_exists,
     read_current,
     read_table,
+    spread,
     ts_literal,
 )
 
@@ -43,8 +50,14 @@ def cols(names: list[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
+STORED_TABLES = ("listings", "products", "product_links")
+
+
 class CatalogState:
-    """The stored tables of one catalog: initial tables from a folder, then committed versions."""
+    """The stored tables of one catalog: initial tables from a folder, then committed versions.
+
+    Every job that names the same ``state_root`` goes on from the last committed version.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str, initial_root: str | None = None,
                  from_start: bool = False):
@@ -56,17 +69,12 @@ class CatalogState:
         self.from_start = from_start
 
     def table(self, name: str) -> DataFrame:
-        if not self.from_start:
-            try:
-                return read_current(self.spark, self.state_root, name)
-            except FileNotFoundError:
-                pass
-        if name in ("quarantine", "applied", "outcome"):
-            raise FileNotFoundError(name)
-        return read_table(self.spark, self.initial_root, name)
+        """A stored table as it is now."""
+        committed = self.previous(name)
+        return read_table(self.spark, self.initial_root, name) if committed is None else spread(committed)
 
     def previous(self, name: str) -> DataFrame | None:
-        """A run-result table of the committed state, or None before the first commit."""
+        """A table of the committed state, or None if no version has it yet."""
         if self.from_start:
             return None
         try:
@@ -75,15 +83,30 @@ class CatalogState:
             return None
 
     def applied(self) -> DataFrame | None:
+        """``unit`` of every import line applied so far."""
         return self.previous("applied")
 
-    def commit(self, tables: dict[str, DataFrame]) -> str:
-        """Commit the given tables plus unchanged copies of the other stored tables."""
-        full = dict(tables)
-        for name in ("listings", "products", "product_links"):
-            if name not in full:
-                full[name] = self.table(name)
-        return commit_tables(self.state_root, full)
+    def loaded_runs(self, feed: str) -> DataFrame | None:
+        """``run`` of every run of a feed loaded so far."""
+        runs = self.previous("runs")
+        return None if runs is None else runs.where(F.col("feed") == feed).select("run")
+
+    def commit(self, tables: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None) -> str:
+        """Commit changed tables and added rows; all other tables stay as they are, without a copy."""
+        tables, appended = dict(tables), dict(appended or {})
+        if self.from_start:
+            tables, appended = {**tables, **appended}, {}
+        first = current_version(self.spark, self.state_root) is None
+        return commit_tables(self.state_root, tables, appended, self._initial_places(tables) if first else None, self.spark)
+
+    def open(self) -> str:
+        """The current version; the first one only points at the initial tables."""
+        return current_version(self.spark, self.state_root) or commit_tables(
+            self.state_root, {}, places=self._initial_places({}), spark=self.spark)
+
+    def _initial_places(self, without) -> dict[str, str]:
+        places = {name: f"{self.initial_root.rstrip('/')}/{name}.parquet" for name in STORED_TABLES if name not in without}
+        return {name: place for name, place in places.items() if path_exists(self.spark, place)}
 
 
 def _not_applied(rows: DataFrame, applied: DataFrame | None, key: str) -> DataFrame:
@@ -92,75 +115,120 @@ def _not_applied(rows: DataFrame, applied: DataFrame | None, key: str) -> DataFr
     return rows.join(applied.select(F.col("unit").alias(key)), key, "left_anti")
 
 
-def _applied_units(previous: DataFrame | None, units: DataFrame) -> DataFrame:
-    fresh = units.select(F.col("unit").cast("string")).distinct()
-    return fresh if previous is None else previous.select("unit").unionByName(fresh).distinct()
+@dataclass
+class Feed:
+    """Rows of one feed that may be merged into listings, and the landed runs they came with.
+
+    ``landed`` has one row per run, also for runs that gave no rows: ``run``, ``landed_at``
+    and ``rows_read``.  ``run`` names the column of ``rows`` that holds a row's run.
+    """
+
+    name: str
+    rows: DataFrame
+    landed: DataFrame
+    run: str
+    order: list[str]
+    columns: list[str]
+
+
+def _landed(units: DataFrame, read: DataFrame, run: str, landed_at: str | None) -> DataFrame:
+    """Runs that occur in ``units``, with the number of their rows in ``read``."""
+    when = F.max(landed_at) if landed_at else F.max(F.lit(None).cast("timestamp"))
+    runs = units.groupBy(F.col(run).cast("string").alias("run")).agg(when.alias("landed_at"))
+    counts = read.groupBy(F.col(run).cast("string").alias("run")).agg(F.count("*").alias("rows_read"))
+    return runs.join(counts, "run", "left").select("run", "landed_at", F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"))
+
+
+def ebay_feed(pages: DataFrame) -> Feed:
+    """Listings of landed search responses; a run's keyword results count only without category results."""
+    items = materialize(N.normalize_ebay(S.scan_ebay_pages(pages)))
+    return Feed("ebay", N.select_feed_with_fallback(items), _landed(pages, items, "run_id", "fetched_at"), "run_id",
+                ["fetched_at", "run_id", "request_no", "position"], FEED_COLUMNS["ebay"])
+
 
+def reverb_feed(pages: DataFrame, max_pages: int = 3) -> Feed:
+    """Complete listings of landed page runs."""
+    items = materialize(N.normalize_reverb(S.scan_reverb_pages(pages, max_pages)))
+    return Feed("reverb", N.filter_complete_listings(items), _landed(pages, items, "run_id", "fetched_at"), "run_id",
+                ["run_id", "page", "position"], FEED_COLUMNS["reverb"])
 
-def load_feed(state: CatalogState, rows: DataFrame, unit_col: str, order: list[Column], columns: list[str],
-              run_ts: str) -> str | None:
-    """Validate feed rows, merge the accepted ones into listings and commit with quarantine and report.
 
-    ``unit_col`` names what a restart must not apply twice (a run or a batch).
-    Returns the committed version, or None when nothing was left to apply.
+def catalog_feed(spark: SparkSession, root: str, name: str) -> Feed:
+    """Listings of landed catalog files: ``amazon_asin`` with page brands, or ``amazon_named``."""
+    read, rows = {"amazon_asin": (P.asin_rows, P.enriched_asin_listings), "amazon_named": (P.named_rows, P.named_listings)}[name]
+    files = read(spark, root)
+    return Feed(name, rows(spark, root), _landed(files, files, "file_name", None), "file_name", ["file_name", "line_no"],
+                FEED_COLUMNS[name])
+
+
+def import_feed(spark: SparkSession, root: str) -> Feed:
+    """Items of landed import files."""
+    items = P.json_items(spark, root)
+    return Feed("json", items, _landed(items, items, "batch_id", "received_at"), "batch_id", IMPORT_ORDER, FEED_COLUMNS["json"])
+
+
+def load_feed(state: CatalogState, feed: Feed, run_ts: str) -> str | None:
+    """Merge the runs of a feed that were never loaded into listings.
+
+    Rows that break the stored table's rules are quarantined with their reasons.  Listings,
+    quarantine and each run's figures are committed together, so a run counts once however
+    often it is offered.  Returns the committed version, or None when every run was loaded
+    before.
     """
-    applied = state.applied()
-    fresh = _not_applied(rows, applied, unit_col)
-    checked = materialize(V.validate_listings(fresh))
-    if checked.isEmpty():
+    done = state.loaded_runs(feed.name)
+    landed = feed.landed if done is None else feed.landed.join(done, "run", "left_anti")
+    landed = materialize(landed)
+    if landed.isEmpty():
         return None
+    rows = feed.rows.withColumn("_run", F.col(feed.run).cast("string")).join(
+        landed.select(F.col("run").alias("_run")), "_run", "left_semi").drop("_run")
+    checked = materialize(V.validate_listings(rows))
     accepted = checked.filter("accepted").drop("accepted", "reasons")
-    rejected = checked.filter(~F.col("accepted")).select(unit_col, F.to_json(F.struct(*fresh.columns)).alias("row"), "reasons")
-    listings = state.table("listings")
-    nxt = G.upsert_listings(listings, accepted, run_ts, order, columns=columns)
-    report = checked.groupBy(unit_col).agg(
-        F.count_if("accepted").alias("loaded"), F.count(F.lit(1)).alias("rows")).withColumn(
-        "under_100", F.col("loaded") < 100)
-    return state.commit({
-        "listings": nxt,
-        "quarantine": rejected,
-        "report": report.withColumnRenamed(unit_col, "unit"),
-        "applied": _applied_units(applied, fresh.select(F.col(unit_col).alias("unit"))),
-    })
+    run = F.col(feed.run).cast("string").alias("run")
+    name, run_time = F.lit(feed.name).alias("feed"), ts_literal(run_ts)
+    rejected = checked.filter(~F.col("accepted")).select(name, run, F.to_json(F.struct(*rows.columns)).alias("row"), "reasons")
+    counts = checked.groupBy(run).agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("quarantined"))
+    merged = accepted.select(run, *G.LISTING_KEY).distinct().groupBy("run").agg(F.count("*").alias("merged"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    runs = landed.join(counts, "run", "left").join(merged, "run", "left").select(
+        name, "run", "landed_at", "rows_read", number("accepted"), number("quarantined"), number("merged"),
+        (F.coalesce("accepted", F.lit(0)) < 100).alias("under_100"), run_time.alias("loaded_at"))
+    changed = {}
+    if not accepted.isEmpty():
+        changed["listings"] = G.upsert_listings(state.table("listings"), accepted, run_ts, cols(feed.order), columns=feed.columns)
+    elif state.from_start:
+        changed["listings"] = state.table("listings")
+    return state.commit(changed, {"quarantine": rejected, "runs": runs})
 
 
 def _fresh_state(spark: SparkSession, root: str, name: str) -> CatalogState:
     return CatalogState(spark, work_dir(spark, name), root)
 
 
-def _listings_after(state: CatalogState, version: str | None) -> DataFrame:
-    return state.table("listings")
-
-
 def ebay_feed_load(spark: SparkSession, root: str) -> DataFrame:
     """Landed search responses to validated listings merged into listings (next listings table)."""
-    rows = N.select_feed_with_fallback(P.ebay_items(spark, root))
     state = _fresh_state(spark, root, "ebay-load")
-    version = load_feed(state, rows, "run_id", cols(["fetched_at", "run_id", "request_no", "position"]),
-                        FEED_COLUMNS["ebay"], RUN_TS)
-    return _listings_after(state, version)
+    load_feed(state, ebay_feed(read_table(spark, root, "ebay_pages")), RUN_TS)
+    return state.table("listings")
 
 
 def reverb_feed_load(spark: SparkSession, root: str) -> DataFrame:
-    rows = N.filter_complete_listings(P.reverb_items(spark, root, 3))
     state = _fresh_state(spark, root, "reverb-load")
-    version = load_feed(state, rows, "run_id", cols(["run_id", "page", "position"]), FEED_COLUMNS["reverb"], RUN_TS)
-    return _listings_after(state, version)
+    load_feed(state, reverb_feed(read_table(spark, root, "reverb_pages")), RUN_TS)
+    return state.table("listings")
 
 
 def amazon_catalog_load(spark: SparkSession, root: str) -> DataFrame:
     """Catalog CSV rows: category filter, names, page brands, then merged once into listings."""
-    rows = P.enriched_asin_listings(spark, root)
     state = _fresh_state(spark, root, "amazon-load")
-    version = load_feed(state, rows, "file_name", cols(["file_name", "line_no"]), FEED_COLUMNS["amazon_asin"], RUN_TS)
-    return _listings_after(state, version)
+    load_feed(state, catalog_feed(spark, root, "amazon_asin"), RUN_TS)
+    return state.table("listings")
 
 
 def amazon_named_load(spark: SparkSession, root: str) -> DataFrame:
-    rows = P.named_listings(spark, root)
     state = _fresh_state(spark, root, "amazon-named-load")
-    version = load_feed(state, rows, "file_name", cols(["file_name", "line_no"]), FEED_COLUMNS["amazon_named"], RUN_TS)
-    return _listings_after(state, version)
+    load_feed(state, catalog_feed(spark, root, "amazon_named"), RUN_TS)
+    return state.table("listings")
 
 
 def accepted_imports(spark: SparkSession, root: str) -> DataFrame:
@@ -292,15 +360,12 @@ def import_items_into(state: CatalogState, items: DataFrame, run_ts: str) -> Dat
     links = G.upsert_links(state.table("product_links"), link_batch, run_ts, order, reactivate=True)
     outcome = checked.select("batch_id", "position", "accepted", "reasons").join(
         with_ids.select("batch_id", "position", "listing_id", "canonical_id"), ["batch_id", "position"], "left")
-    earlier = state.previous("outcome")
-    if earlier is not None:
-        outcome = earlier.unionByName(outcome)
-    state.commit({
-        "listings": listings, "products": products, "product_links": links,
-        "quarantine": checked.filter(~F.col("accepted")).select("batch_id", "position", "raw", "reasons"),
-        "outcome": outcome,
-        "applied": _applied_units(applied, fresh.select(F.col("_unit").alias("unit"))),
-    })
+    rejected = checked.filter(~F.col("accepted")).select(
+        F.lit("json").alias("feed"), F.col("batch_id").cast("string").alias("run"),
+        F.to_json(F.struct("batch_id", "position", "raw")).alias("row"), "reasons")
+    state.commit(
+        {"listings": listings, "products": products, "product_links": links},
+        {"quarantine": rejected, "outcome": outcome, "applied": checked.select(F.col("_unit").alias("unit"))})
     return read_current(state.spark, state.state_root, "outcome")
 
 
@@ -318,28 +383,21 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     """
     from shelfspark.operators import clustering as C
     from shelfspark.operators import documents as D
-    from shelfspark.operators import similarity as Y
     from shelfspark.operators.embed import hashed_trigram_encoder
     from shelfspark.plans.resolution import SIMILARITY_THRESHOLD
 
     state = _fresh_state(spark, root, "refresh")
-    feeds = [
-        (lambda: N.select_feed_with_fallback(P.ebay_items(spark, root)), "run_id",
-         ["fetched_at", "run_id", "request_no", "position"], FEED_COLUMNS["ebay"]),
-        (lambda: N.filter_complete_listings(P.reverb_items(spark, root, 3)), "run_id",
-         ["run_id", "page", "position"], FEED_COLUMNS["reverb"]),
-    ]
-    for build, unit, order, columns in feeds:
+    for build, table in ((ebay_feed, "ebay_pages"), (reverb_feed, "reverb_pages")):
         try:
-            load_feed(state, build(), unit, cols(order), columns, RUN_TS)
-        except Exception as err:  # a broken feed must not stop the others
-            LOG.warning("feed load failed, continuing with the other feeds: %s", err)
+            feed = build(read_table(spark, root, table))
+        except (PySparkException, Py4JError) as err:  # an unreadable feed must not stop the others
+            LOG.warning("feed could not be read, continuing with the others: %s", err)
+            continue
+        load_feed(state, feed, RUN_TS)
     listings = state.table("listings")
     vectors = read_table(spark, root, "listing_vectors")
     priced = scan_priced_listings(listings).join(vectors.select(F.col("listing_id").alias("id")), "id", "left_semi")
-    pairs = materialize(Y.similar_pairs(vectors.join(priced.select(F.col("id").alias("listing_id")), "listing_id",
-                                                     "left_semi"), SIMILARITY_THRESHOLD))
-    clusters = materialize(C.cluster_by_leader(priced, pairs))
+    clusters = materialize(C.cluster_by_leader(priced, vectors, SIMILARITY_THRESHOLD))
     kept = R.drop_same_price_offers(clusters.join(priced.select("id", "price_cents"), "id"))
     members = kept.select("id", "hash_key", "leader_id").join(priced, "id")
     merge_cluster_products(state, members, RUN_TS)

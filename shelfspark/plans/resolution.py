@@ -11,10 +11,12 @@ from shelfspark.operators import resolve as R
 from shelfspark.operators import similarity as Y
 from shelfspark.session import materialize
 from shelfspark.sources.listings import scan_priced_listings as priced_rows
-from shelfspark.tables import read_table
+from shelfspark.tables import read_table, ts_literal
 
 # Cosine similarity at which two listing vectors count as the same product.
 SIMILARITY_THRESHOLD = 0.8
+# Listings first seen before this count as known products.
+NEW_FROM = "2026-04-01T00:00:00Z"
 
 
 def priced(spark: SparkSession, root: str) -> DataFrame:
@@ -76,11 +78,31 @@ def clustered_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def leader_clusters(spark: SparkSession, root: str, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """(id, leader_id, hash_key) for every priced listing with a vector."""
-    members = clustered_listings(spark, root)
-    vectors = read_table(spark, root, "listing_vectors").join(
-        members.select(F.col("id").alias("listing_id")), "listing_id", "left_semi")
-    pairs = materialize(Y.similar_pairs(vectors, threshold))
-    return materialize(C.cluster_by_leader(members, pairs))
+    return materialize(C.cluster_by_leader(clustered_listings(spark, root), read_table(spark, root, "listing_vectors"), threshold))
+
+
+def match_new_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that arrived from ``NEW_FROM`` on, matched to the clusters that the older ones form."""
+    members = clustered_listings(spark, root).join(read_table(spark, root, "listings").select("id", "first_seen"), "id")
+    vectors = Y.usable_vectors(read_table(spark, root, "listing_vectors"), "listing_id", "embedding")
+    rows = materialize(vectors.join(members.select("id", (F.col("first_seen") >= ts_literal(NEW_FROM)).alias("new")), "id"))
+    known = rows.where("not new").select("id", "vec")
+    leaders = C.lead_in_order(known, SIMILARITY_THRESHOLD).where("leader_id = id").select("id")
+    return C.match_to_leaders(rows.where("new").select("id", "vec"), materialize(known.join(leaders, "id")), SIMILARITY_THRESHOLD)
+
+
+def resolution_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """For each two ways of grouping duplicates, how many listing pairs both join and how many only one."""
+    methods = {
+        "rule": R.with_rule_key(priced(spark, root)).select("id", F.col("hash_key").alias("rule")),
+        "attribute": R.with_attribute_key(read_table(spark, root, "listings")).select("id", F.col("attr_key").alias("attribute")),
+        "embedding": leader_clusters(spark, root).select("id", F.col("hash_key").alias("embedding")),
+    }
+    names = list(methods)
+    every = [
+        R.pair_agreement(methods[a].join(methods[b], "id"), a, b) for i, a in enumerate(names) for b in names[i + 1 :]
+    ]
+    return every[0].unionByName(every[1]).unionByName(every[2])
 
 
 def cluster_by_leader(spark: SparkSession, root: str) -> DataFrame:

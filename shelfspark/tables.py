@@ -1,13 +1,14 @@
 """Stored table schemas, table reads and versioned table writes.
 
-The three stored tables are listings, products and product_links.  A run that
-changes several of them writes every table of the next state into a new version
-folder and then points ``_CURRENT`` at it, so readers switch to all tables of
-the run at once and a failed run leaves the previous version in place.
+The three stored tables are listings, products and product_links.  A run writes
+the tables that it changes into a new version folder and then points ``_CURRENT``
+at it, so readers switch to all tables of the run at once and a failed run leaves
+the previous version in place.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -93,9 +94,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     runs in parallel too.  Any larger table is read as it lies.
     Filters and column pruning still reach the scan through the repartition.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that one task would scan over the session's cores."""
     if df.rdd.getNumPartitions() == 1:
-        df = df.repartition(spark.sparkContext.defaultParallelism)
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
@@ -154,19 +159,30 @@ def _read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-def commit_tables(root: str, tables: dict[str, DataFrame]) -> str:
-    """Write all tables of one state into a new version folder, then switch ``_CURRENT`` to it.
+def commit_tables(root: str, tables: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None,
+                  places: dict[str, str] | None = None, spark: SparkSession | None = None) -> str:
+    """Write the next version of a group of tables, then switch ``_CURRENT`` to it.
 
-    Returns the version folder.  Readers that go through :func:`current_tables`
-    see either the old or the new version of every table, never a mix.
+    ``tables`` are replaced, rows in ``appended`` are added to what their table holds, and
+    ``places`` name tables that stay where they already lie.  All other tables of the last
+    version carry over; none of these is copied, as a version lists the folders of each
+    table.  Returns the version's folder.  Readers that go through :func:`read_current` see
+    either the old or the new version of every table, never a mix, and earlier versions
+    stay readable.
     """
-    if not tables:
+    written = {**tables, **(appended or {})}
+    if not written and not places:
         raise ValueError("no tables to commit")
-    spark = next(iter(tables.values())).sparkSession
+    spark = spark or next(iter(written.values())).sparkSession
+    previous = current_version(spark, root)
+    folders = version_folders(spark, previous) if previous else {}
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
+    for name, df in written.items():
         df.write.mode("errorifexists").parquet(f"{version}/{name}")
+        folders[name] = (folders.get(name, []) if name not in tables else []) + [f"{version}/{name}"]
+    folders |= {name: [place] for name, place in (places or {}).items()}
+    _write_text_file(spark, f"{version}/_TABLES", json.dumps({"previous": previous, "folders": folders}))
     _write_text_file(spark, f"{root.rstrip('/')}/_CURRENT", version)
     return version
 
@@ -176,11 +192,33 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return text.strip() if text else None
 
 
+def version_folders(spark: SparkSession, version: str) -> dict[str, list[str]]:
+    """The folders that hold each table of a version."""
+    return json.loads(_read_text_file(spark, f"{version}/_TABLES"))["folders"]
+
+
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """All versions committed under ``root``, the first one first."""
+    found, version = [], current_version(spark, root)
+    while version:
+        found.append(version)
+        version = json.loads(_read_text_file(spark, f"{version}/_TABLES"))["previous"]
+    return found[::-1]
+
+
+def read_version(spark: SparkSession, version: str, name: str) -> DataFrame:
+    """One table of a version; FileNotFoundError if the version has no such table."""
+    folders = version_folders(spark, version)
+    if name not in folders:
+        raise FileNotFoundError(f"no table {name} in {version}")
+    return spark.read.parquet(*folders[name])
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{version}/{name}")
+    return read_version(spark, version, name)
 
 
 def write_state_file(spark: SparkSession, path: str, text: str) -> None:

@@ -160,3 +160,22 @@ def test_standard_conditions(spark):
     df = spark.createDataFrame([(1, "NEW"), (2, "Pre-Owned"), (3, "NEW "), (4, None), (5, "Mint")], "id int, condition string")
     got = {r.id: r.condition_std for r in E.standardize_conditions(df).collect()}
     assert got == {1: "new", 2: "good", 3: "NEW ", 4: None, 5: "Mint"}
+
+
+def test_values_that_are_no_text_count_as_missing(spark):
+    from shelfspark.operators.normalize import normalize_ebay
+
+    # Made-up items: a brand aspect must be text.
+    items = ['{"localizedAspects": [{"name": "Brand", "values": [7]}]}', '{"localizedAspects": [{"name": "BRAND", "values": ["Acme"]}]}']
+    rows = spark.createDataFrame([(i,) for i in items], "item string").selectExpr(
+        "'r' run_id", "'category' mode", "0 request_no", "current_timestamp() fetched_at", "0 position", "item")
+    assert sorted((r.brand or "") for r in normalize_ebay(rows).collect()) == ["", "Acme"]
+
+
+def test_folding_removes_every_accent(spark):
+    from shelfspark.operators.search import fold, query_words
+
+    texts = spark.createDataFrame([("Café İzmir Ệ Éa",)], "t string")
+    assert texts.select(fold(F.col("t"))).first()[0] == "cafe izmir e ea"
+    words = query_words(texts.selectExpr("1L query_id", "'İa-B' query")).collect()
+    assert sorted(len(r.word) for r in words) == [1, 3]

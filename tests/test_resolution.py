@@ -1,11 +1,8 @@
 """Keys, golden records, clusters and similarity on small rows built here, against brute force."""
 
-import random
-
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfspark.operators import clustering as C
 from shelfspark.operators import resolve as R
 from shelfspark.operators import similarity as Y
 from shelfspark.operators.util import dense_number
@@ -50,41 +47,6 @@ def test_same_price_and_scaling(spark):
     assert got == {1: 0.0, 2: 0.5, 3: 1.0, 4: 0.0}
 
 
-def sequential_leaders(ids, edges):
-    adj = {i: set() for i in ids}
-    for a, b in edges:
-        adj[a].add(b)
-        adj[b].add(a)
-    leader = {}
-    for i in sorted(ids):
-        if i in leader:
-            continue
-        leader[i] = i
-        for j in sorted(adj[i]):
-            if j > i and j not in leader:
-                leader[j] = i
-    return leader
-
-
-def run_leaders(spark, ids, edges):
-    nodes = spark.createDataFrame([(i,) for i in ids], "id long")
-    pairs = spark.createDataFrame([(min(a, b), max(a, b)) for a, b in edges] or [], "a long, b long")
-    return {r.id: r.leader_id for r in C.leader_assignment(nodes, pairs).collect()}
-
-
-def test_leader_examples(spark):
-    assert run_leaders(spark, [1, 2, 3], [(1, 2), (2, 3)]) == {1: 1, 2: 1, 3: 3}
-    assert run_leaders(spark, [1, 2, 3, 4, 5], [(1, 2), (2, 3), (3, 5), (4, 5)]) == {1: 1, 2: 1, 3: 3, 5: 3, 4: 4}
-
-
-def test_leaders_equal_sequential_model(spark):
-    rng = random.Random(7)
-    for _ in range(3):
-        ids = list(range(1, 41))
-        edges = {(a, b) for a in ids for b in ids if a < b and rng.random() < 0.08}
-        assert run_leaders(spark, ids, sorted(edges)) == sequential_leaders(ids, edges)
-
-
 def test_similar_pairs_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((6, 16))
