@@ -9,6 +9,8 @@ characters that it came from.  What is found in the rewritten text is mapped bac
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,30 +35,61 @@ _LETTERS = dict(zip(
     "АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧαορυν",
     "ABEKMHOPCTXaeopcyxijsdqwABEZHIKMNOPTYXaopuv", strict=True,
 ))
-_SIGNS = {"＠": "@", "﹫": "@", "．": ".", "。": ".", "․": ".", "＋": "+", "－": "-", "‐": "-", "‑": "-", "–": "-", "\u00a0": " ", "（": "(", "）": ")"}
-_WIDE = {chr(0xFEE0 + ord(c)): c for c in "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"}
+_SIGNS = {"。": ".", "․": ".", "‐": "-", "‑": "-", "–": "-"}
 # First digits of the Arabic, Persian, Devanagari and Bengali scripts; the others follow them.
 _DIGITS = {chr(zero + n): str(n) for zero in (0x0660, 0x06F0, 0x0966, 0x09E6) for n in range(10)}
-_ALIKE = str.maketrans(_LETTERS | _SIGNS | _WIDE | _DIGITS)
-_HAS_ALIKE = re.compile("[" + re.escape("".join(map(chr, _ALIKE))) + "]")
 
-_SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+
+def _compatible() -> dict[str, str]:
+    """Characters that Unicode calls a form of a single ASCII one: wide, mathematical, circled and others."""
+    forms = {}
+    for code in range(0xA0, 0x20000):
+        # A compatibility form is marked by its kind in angle brackets.
+        if unicodedata.decomposition(chr(code)).startswith("<"):
+            plain = unicodedata.normalize("NFKC", chr(code))
+            if len(plain) == 1 and plain.isascii():
+                forms[chr(code)] = sys.intern(plain)
+    return forms
+
+
+def _ranges(characters) -> str:
+    """A pattern for any of the characters, as ranges."""
+    codes, parts = sorted(map(ord, characters)), []
+    for code in codes:
+        if parts and parts[-1][1] == code - 1:
+            parts[-1][1] = code
+        else:
+            parts.append([code, code])
+    return "[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in parts) + "]"
+
+
+_ALIKE = str.maketrans(_compatible() | _LETTERS | _SIGNS | _DIGITS)
+_HAS_ALIKE = re.compile(_ranges(map(chr, _ALIKE)))
+# Characters that take no room on the screen.
+_INVISIBLE = re.compile("[\u00ad\u034f\u061c\u180e\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\ufe0f\ufeff]")
+
+_SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT_WORD = "(?:" + "|".join(_SPELLED) + ")"
 _HAS_DIGIT_WORD = re.compile(rf"(?i){_DIGIT_WORD}")
 # Spelled digits and groups of written ones in a row, read as one number.
-_DIGIT_GROUP = rf"(?:{_DIGIT_WORD}|[0-9]++)(?![a-z])"
+_DIGIT_GROUP = rf"(?:{_DIGIT_WORD}|(?=o*+[0-9])[0-9o]++)(?![a-z])"
 _NUMBER = re.compile(rf"(?i)(?<![a-z0-9])(?:plus[\s-]+)?{_DIGIT_GROUP}(?:(?:\)?(?:[\s-]+|[.])\(?|[()]){_DIGIT_GROUP})+")
-_NUMBER_WORD = re.compile(rf"(?i)plus[\s-]+|{_DIGIT_WORD}|[\s-]+")
+_NUMBER_WORD = re.compile(rf"(?i)plus[\s-]+|{_DIGIT_WORD}|o|[\s-]+")
+# A letter O beside a digit.
+_ZERO_LETTER = re.compile(r"(?i)(?<=[0-9])o|o(?=o*[0-9])")
 # Shorter numbers with spelled digits are left as they are.
 _NUMBER_DIGITS = 7
 _WORD_IN_BRACKETS = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
-_AT = rf"(?:{_WORD_IN_BRACKETS.format('(?:at|@)')}|\s+at\s+|\s*@\s*)"
-_DOT = rf"(?:{_WORD_IN_BRACKETS.format('(?:dot|[.])')}|\s+dot\s+|[.])"
+_AT = rf"(?:{_WORD_IN_BRACKETS.format('(?:at|@)')}|\s+at\s+|_+at_+|\s*@\s*)"
+_DOT = rf"(?:{_WORD_IN_BRACKETS.format('(?:dot|[.])')}|\s+dot\s+|_+dot_+|[.])"
 # Besides "@" and "dot", what a disguised address holds at least.
 _BRACKETED = re.compile(r"(?i)[\[({<]\s*(?:at|[.])\s*[\])}>]")
 _ADDRESS = re.compile(rf"(?i)(?<=[a-z0-9_%+-])({_AT})([a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}[a-z]{{2,}})(?![a-z0-9-])")
 _DOTTED_NUMBERS = re.compile(rf"(?i)(?<![0-9])[0-9]++(?:{_DOT}[0-9]++){{3,}}")
-_LOCAL_DOT = re.compile(rf"(?i)((?:[a-z0-9_%+-]+{_DOT}){{1,3}}[a-z0-9_%+-]+)\Z")
+_LOCAL_DOT = re.compile(rf"(?i)((?:[a-z0-9_%+-]+{_DOT})+[a-z0-9_%+-]+)\Z")
+_DISGUISED_DOT = re.compile(r"(?i)(?<![a-z0-9])dot(?![a-z0-9])|[\[({<]")
+# Parts between blanks that a name and a dot's disguise have at most, as in "jo ( dot )".
+_DOT_PARTS = 4
 _DOT_SIGN = re.compile(rf"(?i){_DOT}")
 
 
@@ -108,10 +141,17 @@ def _address_edits(text: str) -> Iterator[tuple[int, int, str]]:
     """Source spans that stand for "@" and "." in a disguised address, with what they mean."""
     for m in _ADDRESS.finditer(text):
         written = m[1].strip() == "@" and "dot" not in m[2].lower() and len(m[1]) == 1
-        if written or (m[1].strip().lower() == "at" and not re.search(r"(?i)\bdot\b|[\[({<]", m[2])):
+        if written or (m[1].strip("_ \t\r\n").lower() == "at" and not _DISGUISED_DOT.search(m[2])):
             continue
-        window = max(0, m.start() - 80)
-        if local := _LOCAL_DOT.search(text[window : m.start()]):
+        # Walk back until the parts of the name end before the window does.
+        size = 64
+        while True:
+            window = max(0, m.start() - size)
+            local = _LOCAL_DOT.search(text[window : m.start()])
+            if not window or not local or len(text[window : window + local.start()].split()) > _DOT_PARTS:
+                break
+            size *= 2
+        if local:
             for dot in _DOT_SIGN.finditer(local[1]):
                 if len(dot[0]) > 1:
                     yield window + local.start() + dot.start(), window + local.start() + dot.end(), "."
@@ -130,12 +170,12 @@ def _ip_edits(text: str) -> Iterator[tuple[int, int, str]]:
 
 def _number_edits(text: str) -> Iterator[tuple[int, int, str]]:
     for m in _NUMBER.finditer(text):
-        spelled = len(_HAS_DIGIT_WORD.findall(m[0]))
+        spelled = len(_HAS_DIGIT_WORD.findall(m[0])) + len(_ZERO_LETTER.findall(m[0]))
         if not spelled or spelled + len(_NOT_DIGIT.sub("", m[0])) < _NUMBER_DIGITS:
             continue
         for word in _NUMBER_WORD.finditer(text, *m.span()):
             key = word[0].lower()
-            yield *word.span(), _SPELLED.get(key, "+" if key.startswith("plus") else " ")
+            yield *word.span(), _SPELLED.get(key, "+" if key.startswith("plus") else "0" if key == "o" else " ")
 
 
 def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
@@ -150,7 +190,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
     if "dot" in lower or "@" in lower or _BRACKETED.search(plain):
         edits += _address_edits(plain)
         edits += _ip_edits(plain)
-    if any(word in lower for word in _SPELLED):
+    if any(word in lower for word in _SPELLED) or _ZERO_LETTER.search(plain):
         edits += _number_edits(plain)
     if not edits:
         return None if plain == text else (plain, [(0, 0, len(text))])
@@ -176,10 +216,17 @@ def find_personal_data(text: str | None) -> list[tuple[int, int, int, bool]]:
     text = text or ""
     plain = find_plain(text)
     found = [(*span, True) for span in plain]
-    if clear := undisguise(text):
+    seen, places = text, None
+    if not text.isascii() and _INVISIBLE.search(text):
+        seen = _INVISIBLE.sub("", text)
+        places = [i for i, c in enumerate(text) if not _INVISIBLE.match(c)]
+    clear = undisguise(seen) or (places and (seen, [(0, 0, len(seen))]))
+    if clear:
         rewritten, pieces = clear
         for start, kind, end in find_plain(rewritten):
             a, b = _source(pieces, start, rewritten)[0], _source(pieces, end - 1, rewritten)[1]
+            if places:
+                a, b = places[a], places[b - 1] + 1
             if not any(k == kind and x < b and a < y for x, k, y in plain):
                 found.append((a, kind, b, False))
     return sorted(found)
