@@ -115,8 +115,10 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
         (F.col("shards") + F.col("source_no")).alias("shard"), "source_no", "blocks",
         F.coalesce("n", F.lit(0)).alias("begin"), F.col("owed").alias("end"),
     )
+    # The few rows that become all blocks are dealt to as many tasks as a shuffle has.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        regular.unionByName(closing).where("begin < end")
+        regular.unionByName(closing).where("begin < end").repartition(tasks, "shard", "source_no")
         .select("shard", "source_no", "blocks", F.explode(F.sequence("begin", F.col("end") - 1)).alias("draw"))
         .select("shard", "source_no", "draw", _permuted(F.col("draw"), F.col("blocks"), F.col("source_no")).alias("block"))
     )
