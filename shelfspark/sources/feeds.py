@@ -8,10 +8,13 @@ VARIANT, never by schema inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import urllib.parse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import json_integer, json_string
+from shelfspark.session import materialize
 
 # What a search response may carry; every field is optional.
 EBAY_RESPONSE_SCHEMA = "itemSummaries array<string>"
@@ -96,10 +99,7 @@ def scan_catalog_csv(
     header (line 1) is never a data row.  ``rows_per_file`` keeps only the
     first n lines of each file.
     """
-    keep = ~F.col("file_name").contains(CATEGORY_FILE_MARK)
-    for mark in skip_marks:
-        keep = keep & ~F.col("file_name").contains(mark)
-    data = rows.filter(keep & (F.col("line_no") > 1))
+    data = rows.filter(_wanted_file(F.col("file_name"), skip_marks) & (F.col("line_no") > 1))
     if rows_per_file is not None:
         w = Window.partitionBy("file_name").orderBy("line_no")
         data = data.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= rows_per_file).drop("_n")
@@ -107,21 +107,46 @@ def scan_catalog_csv(
     return data.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cells)
 
 
-def read_catalog_csv_files(spark, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read landed catalog CSV files by header into the ``catalog_rows`` shape.
+def _wanted_file(name: Column, skip_marks: tuple[str, ...]) -> Column:
+    """Whether a file of this name may hold product rows."""
+    wanted = ~name.contains(CATEGORY_FILE_MARK)
+    for mark in skip_marks:
+        wanted = wanted & ~name.contains(mark)
+    return wanted
+
+
+def read_catalog_files(spark: SparkSession, folder: str, skip_marks: tuple[str, ...] = SKIPPED_FILE_MARKS) -> DataFrame:
+    """Product records of a folder of catalog CSV files: ``file_name``, ``record_no`` and the cells as text.
 
-    Cells stay text (no inference); ``file_name`` comes from file metadata and
-    ``line_no`` counts the header as line 1.
+    Columns are found by the names in each file's first record, in any order; absent
+    columns and empty cells give ``""``.  Quoted cells may span lines.  A file that is
+    valid UTF-8 is read as such, any other as Latin-1.
     """
-    raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-        .option("encoding", encoding).option("inferSchema", False).csv(path)
-        .select("*", F.col("_metadata.file_name").alias("file_name"))
-    )
-    present = [c for c in CATALOG_CELLS if c in raw.columns]
-    w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
-    cells = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in CATALOG_CELLS]
-    return raw.select("file_name", (F.row_number().over(w) + 1).alias("line_no"), *cells)
+    # Spark gives names as in a URL.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(folder).where(_wanted_file(name, skip_marks))
+    files = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("utf8"), F.max(F.regexp_count("value", F.lit(","))).alias("commas")).collect()
+    # Cells beyond the names in the first record have no column.
+    width = max((f.commas + 1 for f in files), default=0)
+    parts = []
+    for encoding, utf8 in (("UTF-8", True), ("ISO-8859-1", False)):
+        paths = [urllib.parse.unquote(f.path) for f in files if f.utf8 == utf8]
+        if paths:
+            parts.append(
+                spark.read.schema(", ".join(f"c{i} string" for i in range(width)))
+                .options(header=False, escape='"', multiLine=True, encoding=encoding, lineSep="\n").csv(paths)
+                .select(name.alias("file_name"), F.monotonically_increasing_id().alias("at"), F.array(*[f"c{i}" for i in range(width)]).alias("cells")))
+    if not parts:
+        return spark.createDataFrame([], "file_name string, record_no int, " + ", ".join(f"{c} string" for c in CATALOG_CELLS))
+    found = []
+    for part in map(materialize, parts):
+        # A file's records lie in one task, so they are numbered without gaps.
+        heads = part.groupBy("file_name").agg(F.min("at").alias("first"), F.min_by("cells", "at").alias("names"))
+        cell = lambda c: F.coalesce(F.get("cells", (F.array_position("names", F.lit(c)) - 1).cast("int")), F.lit("")).alias(c)
+        found.append(part.join(heads, "file_name").where(F.col("at") > F.col("first")).select(
+            "file_name", (F.col("at") - F.col("first")).cast("int").alias("record_no"), *map(cell, CATALOG_CELLS)))
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
 JSON_TEXT_FIELDS = [

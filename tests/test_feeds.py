@@ -179,3 +179,13 @@ def test_folding_removes_every_accent(spark):
     assert texts.select(fold(F.col("t"))).first()[0] == "cafe izmir e ea"
     words = query_words(texts.selectExpr("1L query_id", "'İa-B' query")).collect()
     assert sorted(len(r.word) for r in words) == [1, 3]
+
+
+def test_catalog_files_keep_their_cells(spark, tmp_path):
+    # Made-up files: other column order, quotes, breaks inside a cell, and text that is no UTF-8.
+    (tmp_path / "asin one.csv").write_text('price,asin,title\n 7 ,007,"a ""b"",\nc"\nNA,,é\n', encoding="utf-8")
+    (tmp_path / "two.csv").write_text("title,asin,other\ncafé,x,1\n", encoding="latin-1")
+    (tmp_path / "old_products.csv").write_text("title\nno\n", encoding="utf-8")
+    got = S.read_catalog_files(spark, str(tmp_path)).select("file_name", "record_no", "asin", "title", "price", "name").collect()
+    assert sorted(map(tuple, got)) == [
+        ("asin one.csv", 1, "007", 'a "b",\nc', " 7 ", ""), ("asin one.csv", 2, "", "é", "NA", ""), ("two.csv", 1, "x", "café", "", "")]
