@@ -91,7 +91,9 @@ def normalize_reverb(listings: DataFrame) -> DataFrame:
     A missing or null id stays NULL (it never becomes the text ``None``).
     """
     parsed = with_json_fields(listings, "listing", REVERB_PATHS)
-    id_text = F.coalesce(_text("id"), integer_of(F.col("_j_id")).cast("string"))
+    # Integers beyond 64 bits are read as decimals without places.
+    large = F.when(F.schema_of_variant("_j_id").rlike(r"^DECIMAL\([0-9]+,0\)$"), F.col("_j_id").cast("decimal(38,0)"))
+    id_text = F.coalesce(_text("id"), integer_of(F.col("_j_id")).cast("string"), large.cast("string"))
     extra = [c for c in ("fetched_at",) if c in listings.columns]
     return parsed.select(
         "run_id", "page", "position", *extra,

@@ -189,3 +189,12 @@ def test_catalog_files_keep_their_cells(spark, tmp_path):
     got = S.read_catalog_files(spark, str(tmp_path)).select("file_name", "record_no", "asin", "title", "price", "name").collect()
     assert sorted(map(tuple, got)) == [
         ("asin one.csv", 1, "007", 'a "b",\nc', " 7 ", ""), ("asin one.csv", 2, "", "é", "NA", ""), ("two.csv", 1, "x", "café", "", "")]
+
+
+def test_reverb_ids_of_any_length(spark):
+    # Made-up listings.
+    ids = ["12345678901234567890123", "7", '"a7"', "null", "1.5"]
+    rows = spark.createDataFrame([(i, f'{{"id": {x}}}') for i, x in enumerate(ids)], "position int, listing string").selectExpr(
+        "'r' run_id", "1 page", "position", "listing")
+    got = {r.position: r.source_item_id for r in N.normalize_reverb(rows).collect()}
+    assert [got[i] for i in range(5)] == ["12345678901234567890123", "7", "a7", None, None]
