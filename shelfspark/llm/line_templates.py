@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.texts import NO_ID, find_words, flat_lists, mix, slices, text_tags
+from shelfspark.llm.texts import NO_ID, find_words, flat_lists, free_names, mix, slices, text_tags
 from shelfspark.session import materialize, ship_package
 
 LEADING_WORDS = 2
@@ -191,9 +191,10 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     null id counts as the largest.  Rows that share an id are parts of one document.
     """
     ship_package(documents.sparkSession)
-    kept = [c for c in documents.columns if c not in ("n_lines", "n_dropped", "_id")]
-    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("_id"), *kept)
-    named = texts.select(F.col("_id").alias("id"), "text")
+    kept = [c for c in documents.columns if c.lower() not in ("n_lines", "n_dropped")]
+    key, gone_places = free_names(documents, "id", "places")
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias(key), *kept)
+    named = texts.select(F.col(key).alias("id"), "text")
     lines = named.mapInArrow(_parse, "template long, id long, place long").unionByName(_counted_templates(named))
     recurring = (
         lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -201,14 +202,14 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     )
     dropped = (
         lines.join(recurring, "template").where("id > first")
-        .groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_places"))
+        .groupBy(F.col("id").alias(key)).agg(F.collect_set("place").alias(gone_places))
     )
     schema = texts.select(*kept, F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped")).schema
 
     def keep(batches):
         for batch in slices(batches):
             tags = text_tags(find_words(batch["text"]))
-            places, row = flat_lists(batch["_places"])
+            places, row = flat_lists(batch[gone_places])
             numbers = places - tags[row]
             # Places of another text under the same id have other upper bits.
             own = (numbers >= 0) & (numbers < 1 << 36)
@@ -225,4 +226,4 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
                 [*columns, pa.array(counts, pa.int64()), pa.array([len(x) for x in gone], pa.int64())], [*kept, "n_lines", "n_dropped"]
             )
 
-    return texts.join(dropped.hint("shuffle_hash"), "_id", "left").select(*kept, "_places").mapInArrow(keep, schema)
+    return texts.join(dropped.hint("shuffle_hash"), key, "left").select(*kept, gone_places).mapInArrow(keep, schema)

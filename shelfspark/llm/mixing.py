@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from shelfspark.llm.texts import WORD, find_words
+from shelfspark.llm.texts import WORD, find_words, free_names
 from shelfspark.session import materialize, ship_package
 
 WEIGHTS = (5, 2, 1)
@@ -187,21 +187,23 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
     Each run of words that follow each other in a document has a row of its own, so no
     text joins words from different places.  Words that are taken twice come again in
-    further rows.  White space between words is kept.  Documents that give no word are left out.  Rows that repeat id,
-    source and text all give what the first of them gives.
+    further rows.  White space between words is kept.  Documents that give no word are left
+    out.  Rows that repeat id, source and text all give what the first of them gives.
     """
     laid, pieces = mix_pieces(documents, **options)
     columns = documents.columns
+    key, cut, turn = free_names(documents, "key", "cuts", "turn")
     cuts = pieces.groupBy("source_no", "start").agg(F.array_sort(F.collect_list(F.struct("first", "last", "times"))).alias("cuts"))
     taken = (
         laid.where("size > 0").join(cuts, ["source_no", "start"])
         .groupBy("doc_id", "source", "text_hash").agg(F.min_by("cuts", "start").alias("cuts"))
-        .select(F.xxhash64("doc_id", "source", "text_hash").alias("_key"), "cuts")
+        .select(F.xxhash64("doc_id", "source", "text_hash").alias(key), F.col("cuts").alias(cut))
     )
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "source", F.xxhash64("text")))
-    turns = F.sequence(F.lit(1), F.array_max(F.col("cuts.times")).cast("int"))
-    drawn = keyed.join(taken.hint("shuffle_hash"), "_key").withColumn("_turn", F.explode(turns))
-    parts = F.expr("transform(filter(cuts, c -> c.times >= _turn), c -> struct(int(c.first) as first, int(c.last) as last))")
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "source", F.xxhash64("text")))
+    turns = F.sequence(F.lit(1), F.array_max(F.col(cut)["times"]).cast("int"))
+    drawn = keyed.join(taken.hint("shuffle_hash"), key).withColumn(turn, F.explode(turns))
+    in_turn = F.filter(cut, lambda c: c["times"] >= F.col(turn))
+    parts = F.transform(in_turn, lambda c: F.struct(c["first"].cast("int").alias("first"), c["last"].cast("int").alias("last")))
     return drawn.withColumn("text", F.explode(F.pandas_udf(_cut_texts, ArrayType(StringType()))("text", parts))).select(columns)
 
 

@@ -199,7 +199,10 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The documents that score at least ``keep_from``, unchanged."""
+    """The documents that score at least ``keep_from``, unchanged.
+
+    Null and empty texts are scored like any other, and repeated rows stay or go together.
+    """
     model = fit_quality(document_statistics(documents), labels)
 
     def run(batches):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.components import connected_components
-from shelfspark.llm.texts import NO_ID, slices
+from shelfspark.llm.texts import NO_ID, free_names, slices
 from shelfspark.operators.util import small_side
 from shelfspark.session import materialize, ship_package
 
@@ -195,8 +195,10 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """One document of each group of near duplicates, unchanged: that with the smallest ``doc_id``.
 
     A null id counts as the largest.  Of rows that repeat both id and text one stays.
+    Null and empty texts are near duplicates of each other.
     """
-    own = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_hash").alias("_hash"))
+    key = free_names(documents, "id", "hash")
+    own = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias(key[0]), F.col("text_hash").alias(key[1]))
     kept = _grouped(documents, shingle_words, max_bits).groupBy("root").agg(F.min(own).alias("kept")).select("kept.*")
-    keyed = documents.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_hash": F.xxhash64("text")})
-    return keyed.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(documents.columns)
+    keyed = documents.withColumns({key[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), key[1]: F.xxhash64("text")})
+    return keyed.join(kept, key, "left_semi").dropDuplicates(key).select(documents.columns)

@@ -16,6 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Bytes of text handled at once; the arrays built beside it take some 30 times as much.
 SLICE_BYTES = 1 << 19
@@ -32,6 +33,14 @@ _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 _BYTE[_SEPARATOR] = 0
 
 
+def free_names(rows: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns that no column of ``rows`` has, in any case."""
+    taken, lead = {c.lower() for c in rows.columns}, "_"
+    while any(lead + name in taken for name in names):
+        lead += "_"
+    return [lead + name for name in names]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
