@@ -13,11 +13,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from shelfspark.llm.texts import WORD, find_words, free_names
+from shelfspark.llm.texts import WORD, find_words, free_names, mix
 from shelfspark.session import materialize, ship_package
 
 WEIGHTS = (5, 2, 1)
@@ -28,8 +28,8 @@ SHARD_BLOCKS = 1 << 16
 SEED = 11
 # Rows of one source that are summed up in a row when its stream is laid out.
 BUCKET_ROWS = 5_000
-# A prime above any number of blocks; multiplying by it permutes the block indexes.
-_STEP = (1 << 61) - 1
+# Rounds in which a permutation scrambles the halves of an index.
+ROUNDS = 4
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
@@ -120,14 +120,36 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
     return (
         regular.unionByName(closing).where("begin < end").repartition(tasks, "shard", "source_no")
         .select("shard", "source_no", "blocks", F.explode(F.sequence("begin", F.col("end") - 1)).alias("draw"))
-        .select("shard", "source_no", "draw", _permuted(F.col("draw"), F.col("blocks"), F.col("source_no")).alias("block"))
+        .select("shard", "source_no", "draw", _permutation(seed)(F.col("draw") % F.col("blocks"), "blocks", "source_no").alias("block"))
     )
 
 
-def _permuted(draw: Column, blocks: Column, source: Column) -> Column:
-    wide = lambda c: c.cast("decimal(19,0)")
-    step, shift = F.lit(_STEP) % blocks, F.pmod(F.xxhash64(source), blocks)
-    return ((wide(draw % blocks) * wide(step) + wide(shift)) % wide(blocks)).cast("long")
+def permuted(index: np.ndarray, count: np.ndarray, source: np.ndarray, seed: int = SEED) -> np.ndarray:
+    """Each index below its ``count`` mapped to another one, in an order of the source's own.
+
+    A Feistel network permutes the smallest range of an even number of bits that holds all
+    indexes; what falls outside ``count`` goes through it again until it is inside.
+    """
+    half = np.maximum(1, np.ceil(np.log2(np.maximum(count, 2) + 1.0) / 2)).astype(np.uint64)
+    mask = (np.uint64(1) << half) - np.uint64(1)
+    keys = mix(source.astype(np.uint64) + np.uint64(seed << 32))
+    out, open_rows = index.astype(np.uint64), np.arange(len(index))
+    while len(open_rows):
+        low = mask[open_rows]
+        left, right = out[open_rows] >> half[open_rows], out[open_rows] & low
+        for number in range(ROUNDS):
+            left, right = right, left ^ (mix(right + keys[open_rows] + np.uint64(number << 48)) & low)
+        out[open_rows] = left << half[open_rows] | right
+        open_rows = open_rows[out[open_rows] >= count[open_rows].astype(np.uint64)]
+    return out.astype(np.int64)
+
+
+def _permutation(seed: int):
+    @F.pandas_udf("long")
+    def run(index: pd.Series, count: pd.Series, source: pd.Series) -> pd.Series:
+        return pd.Series(permuted(*(c.to_numpy(np.int64) for c in (index, count, source)), seed))
+
+    return run
 
 
 def measured(documents: DataFrame) -> DataFrame:
