@@ -269,3 +269,11 @@ def union_marketplaces(
 def batch_order() -> list[Column]:
     """The order merges read a unioned batch in: seq_ts (NULL first), feed, item_ref."""
     return [F.col("seq_ts").isNotNull(), F.col("seq_ts"), F.col("feed"), F.col("item_ref")]
+
+
+def landing_order() -> list[Column]:
+    """The order of :func:`batch_order`, with the numbers that end ``item_ref`` compared as numbers."""
+    parts = F.split("item_ref", "/")
+    named = F.greatest(F.size(parts) - F.when(F.col("feed").isin("ebay", "reverb"), 2).otherwise(1), F.lit(0))
+    number = lambda n: F.get(parts, named + n).try_cast("bigint")
+    return [*batch_order()[:3], F.array_join(F.slice(parts, F.lit(1), named), "/"), number(0), number(1)]

@@ -7,6 +7,9 @@ is combined map-side and the join back is split by adaptive skew handling.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from shelfspark.functions.text import (
     image_host,
     rule_key,
 )
+from shelfspark.tables import ts_literal
 
 
 def with_rule_key(priced: DataFrame) -> DataFrame:
@@ -110,6 +114,8 @@ def build_canonical_products(members: DataFrame, key: str = "hash_key") -> DataF
         first.alias("_first"),
         cheapest.alias("_cheap"),
         F.count(F.lit(1)).alias("member_count"),
+        # Not read from the members' array, which jobs that store no arrays then never collect.
+        F.min("id").alias("first_id"),
         members_sorted.alias("_members"),
     )
     return agg.select(
@@ -128,10 +134,28 @@ def build_canonical_products(members: DataFrame, key: str = "hash_key") -> DataF
             F.filter("_members", lambda m: m["seller_url"].isNotNull() & (F.length(m["seller_url"]) > 0)),
             lambda m: m["seller_url"],
         ).alias("seller_urls"),
-        F.col("_members")[0]["id"].alias("first_id"),
+        "first_id",
     )
 
 
+def fill_from_duplicates(listings: DataFrame, run_ts: str, columns: tuple[str, ...] = ("color", "category")) -> DataFrame:
+    """Fill missing values of ``columns`` from priced listings with the same rule key.
+
+    A NULL or empty value becomes the most frequent value of the group, ties to the smallest;
+    groups without one leave it as it is.  A listing that gains a value gets
+    ``updated_at = run_ts``.  Only listings with a gap are joined, the others pass through.
+    """
+    missing = lambda c: F.coalesce(F.length(c) == 0, F.lit(True))
+    gap = F.coalesce(F.col("price_cents") > 0, F.lit(False)) & reduce(or_, map(missing, columns))
+    usual = [F.mode(F.when(~missing(c), F.col(c)), True).alias(f"_{c}") for c in columns]
+    found = with_rule_key(listings.where("price_cents > 0")).groupBy("hash_key").agg(*usual)
+    open_rows = with_rule_key(listings.where(gap)).join(found, "hash_key", "left")
+    gains = {c: missing(c) & F.col(f"_{c}").isNotNull() for c in columns}
+    filled = {c: F.when(gain, F.col(f"_{c}")).otherwise(F.col(c)) for c, gain in gains.items()}
+    filled["updated_at"] = F.when(reduce(or_, gains.values()), ts_literal(run_ts)).otherwise(F.col("updated_at"))
+    return listings.where(~gap).unionByName(open_rows.withColumns(filled).select(listings.columns))
+
+
 def build_product_links(members: DataFrame, listings: DataFrame | None = None, key: str = "hash_key") -> DataFrame:
     """One link per member: the listing's price and URL, primary for the group's smallest id.
 
