@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from shelfspark.functions.text import json_integer, json_string
 from shelfspark.session import materialize
 
-# What a search response may carry; every field is optional.
-EBAY_RESPONSE_SCHEMA = "itemSummaries array<string>"
+
+def json_elements(body: Column, name: str) -> Column:
+    """The elements of the array ``name`` in a JSON object, each as JSON text; NULL without such an array."""
+    read = lambda kind: F.from_json(body, f"{name} array<{kind}>").getField(name)
+    # Read as text, a JSON string loses its quotes and can't be told from a number; objects don't change.
+    exact = F.transform(read("variant"), lambda e: F.coalesce(F.to_json(e), F.lit("null")))
+    objects = F.forall(read("string"), lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
+    return F.when(objects, read("string")).otherwise(F.coalesce(exact, read("string")))
 
 
 def latest_response_per_request(pages: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def scan_ebay_pages(pages: DataFrame) -> DataFrame:
     A body without an ``itemSummaries`` array gives no rows, whatever its status.
     """
     latest = latest_response_per_request(pages)
-    parsed = latest.withColumn("items", F.from_json("body", EBAY_RESPONSE_SCHEMA).getField("itemSummaries"))
+    parsed = latest.withColumn("items", json_elements(F.col("body"), "itemSummaries"))
     return parsed.select(
         "run_id", "mode", "request_no", "fetched_at", F.posexplode("items").alias("position", "item")
     )
@@ -59,7 +65,7 @@ def scan_reverb_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
         "page",
         "fetched_at",
         F.try_variant_get(v, "$.total_pages", "bigint").alias("total_pages"),
-        F.from_json("body", "listings array<string>").getField("listings").alias("listings"),
+        json_elements(F.col("body"), "listings").alias("listings"),
     )
     nonempty = F.coalesce(F.size("listings") > 0, F.lit(False))
     goes_on = nonempty & F.col("total_pages").isNotNull() & (F.col("total_pages") > F.col("page"))

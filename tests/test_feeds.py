@@ -45,6 +45,15 @@ def test_ebay_body_without_array_gives_no_rows(spark):
     assert S.scan_ebay_pages(pages).count() == 0
 
 
+def test_array_elements_keep_their_json_form(spark):
+    elements = ["abc", "7", 7, None, True, [1, "x"], {"a": None}, "{}", 2.5]
+    one = spark.createDataFrame([("r", 1, json.dumps({"itemSummaries": elements, "listings": elements}))], "run_id string, n int, body string")
+    pages = one.select("run_id", F.lit("keyword").alias("mode"), F.col("n").alias("request_no"), F.col("n").alias("page"),
+                       F.lit(200).alias("http_status"), F.current_timestamp().alias("fetched_at"), "body")
+    for scanned, column in ((S.scan_ebay_pages(pages), "item"), (S.scan_reverb_pages(pages), "listing")):
+        assert [json.loads(r[column]) for r in scanned.orderBy("position").collect()] == elements
+
+
 def reverb_pages(spark, pages):
     rows = [("run", p, f"2026-01-0{p} 00:00:00", json.dumps(b)) for p, b in pages]
     df = spark.createDataFrame(rows, "run_id string, page int, f string, body string")
