@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators import search as Q
-from shelfspark.operators.util import dense_number
+from shelfspark.operators.util import dense_number, small_side
 from shelfspark.session import materialize
 
 
@@ -66,33 +66,68 @@ def _some_condition():
     return F.coalesce("color", "brand", "category", F.col("price_min").cast("string"), F.col("price_max").cast("string")).isNotNull()
 
 
+# Price ranges are made of blocks of 1, 4, 16 and so on up to 4^16 prices.
+_BLOCK_LEVELS = 16
+_LOWEST_PRICE, _HIGHEST_PRICE = -(1 << 31), (1 << 31) - 1
+
+
+def _price_blocks(conditions: DataFrame) -> DataFrame:
+    """Add ``level`` and ``block``: the fewest blocks that together are the price range of each row; 17 and 0 for any price."""
+    free = F.col("price_min").isNull() & F.col("price_max").isNull()
+    bound = lambda c, other: F.greatest(F.lit(_LOWEST_PRICE), F.least(F.lit(_HIGHEST_PRICE + 1), F.coalesce(c, F.lit(other)))) - _LOWEST_PRICE
+    ranges = conditions.where(~free).withColumn("_from", bound("price_min", _LOWEST_PRICE)).withColumn(
+        "_to", F.when(F.col("price_max") < _LOWEST_PRICE, 0).otherwise(
+            F.least(F.lit(_HIGHEST_PRICE), F.coalesce("price_max", F.lit(_HIGHEST_PRICE))) - _LOWEST_PRICE + 1))
+    levels = ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LEVELS))))
+    # Whole blocks inside the range, without those that lie in a whole block of the next level.
+    first = "((_from + shiftleft(1L, {0}) - 1) >> ({0}))"
+    whole = levels.selectExpr(
+        "*", first.format("2 * level") + " as a", "_to >> (2 * level) as b",
+        "4 * " + first.format("2 * level + 2") + " as c", "4 * (_to >> (2 * level + 2)) as d")
+    run = lambda start, end: F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<bigint>"))
+    a, b, c, d = map(F.col, "abcd")
+    blocks = F.when(c < d, F.concat(run(a, c), run(d, b))).otherwise(run(a, b))
+    any_price = conditions.where(free).select("*", F.lit(_BLOCK_LEVELS + 1).alias("level"), F.lit(0).cast("long").alias("block"))
+    return whole.select(*conditions.columns, "level", F.explode(blocks).alias("block")).unionByName(any_price)
+
+
 def later_hits(queries: DataFrame, listings: DataFrame) -> DataFrame:
     """Per search, the listings first seen after it was asked that meet its conditions.
 
     Returns ``query_id``, ``hits``, and id, price and currency of the cheapest hit (ties go
-    to the smallest id).  Searches with equal conditions share their hits.  Counts and
+    to the smallest id).  A price range is put together from blocks of prices that many
+    searches share, and a listing counts once in each block that it lies in.  Counts and
     minima run backwards in time, within each hour and over the hours after it, so searches
     and listings are never paired.
     """
-    offer = F.struct("first_seen", F.struct("price_cents", "id", "currency").alias("best"))
+    group = F.xxhash64("_k", "level", "block").alias("group")
+    asked = Q.conditions(Q.tag_query_intents(queries)).join(queries.select("query_id", F.col("asked_at").alias("at")), "query_id")
+    asked = materialize(_price_blocks(asked).select("query_id", "at", "_k", group))
+
     offers = listings.select(
-        offer.alias("canonical_key"), F.col("id").alias("offer_id"), Q.fold(F.col("color")).alias("f_color"),
+        F.col("first_seen").alias("at"), F.struct("price_cents", "id", "currency").alias("best"), Q.fold(F.col("color")).alias("f_color"),
         Q.fold(F.col("brand")).alias("f_brand"), "category", F.col("price_cents").cast("bigint").alias("price"))
-    intents = materialize(Q.with_intent_key(Q.tag_query_intents(queries)).join(queries.select("query_id", "asked_at"), "query_id"))
-    hits = Q.matching_offers(intents, materialize(offers)).select("intent_key", "canonical_key.*").select(
-        "intent_key", F.col("first_seen").alias("at"), "best", F.lit(None).cast("long").alias("query_id"))
-    asked = intents.select("intent_key", F.col("asked_at").alias("at"), F.lit(None).cast(hits.schema["best"].dataType).alias("best"), "query_id")
-    events = materialize(hits.unionByName(asked).withColumn("hour", F.floor(F.unix_seconds("at") / 3600)))
+    keyed = offers.select("at", "best", "price", F.explode(Q.condition_keys()).alias("_k")).join(
+        small_side(asked.select("_k").distinct()), "_k", "left_semi")
+    shifted = F.col("price") - _LOWEST_PRICE
+    levels = F.array(*[F.when(F.col("price").isNotNull(), F.struct(F.lit(i).alias("level"), F.shiftright(shifted, 2 * i).alias("block")))
+                       for i in range(_BLOCK_LEVELS + 1)], F.struct(F.lit(_BLOCK_LEVELS + 1).alias("level"), F.lit(0).cast("long").alias("block")))
+    hits = keyed.select("at", "best", "_k", F.inline(F.array_compact(levels))).select("at", "best", group).join(
+        small_side(asked.select("group").distinct(), Q.SENT_ENTRIES), "group", "left_semi").withColumn("query_id", F.lit(None).cast("long"))
+    events = hits.unionByName(asked.select("query_id", "at", "group", F.lit(None).cast(hits.schema["best"].dataType).alias("best")))
+    events = materialize(events.withColumn("hour", F.floor(F.unix_seconds("at") / 3600)))
 
     figures = lambda n, best, over: (F.sum(n).over(over).alias("hits"), F.min(best).over(over).alias("best"))
     # Of a search and a listing at the same time, the search comes first: the listing is no later one.
-    within = Window.partitionBy("intent_key", "hour").orderBy(F.desc("at"), F.col("query_id").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    near = events.withColumn("n", F.col("best").isNotNull().cast("long")).select("intent_key", "hour", "query_id", *figures("n", "best", within))
-    hours = events.groupBy("intent_key", "hour").agg(F.count("best").alias("n"), F.min("best").alias("best"))
-    after = Window.partitionBy("intent_key").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    later = hours.select("intent_key", "hour", *figures("n", "best", after)).withColumnsRenamed({"hits": "more", "best": "other"})
-    found = near.where("query_id is not null").join(later, ["intent_key", "hour"])
-    best = F.least("best", "other")
-    return found.select(
-        "query_id", (F.col("hits") + F.coalesce("more", F.lit(0))).alias("hits"), best["id"].alias("cheapest_id"),
+    within = Window.partitionBy("group", "hour").orderBy(F.desc("at"), F.col("query_id").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    near = events.withColumn("n", F.col("best").isNotNull().cast("long")).select("group", "hour", "query_id", *figures("n", "best", within))
+    hours = events.groupBy("group", "hour").agg(F.count("best").alias("n"), F.min("best").alias("best"))
+    after = Window.partitionBy("group").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    later = hours.select("group", "hour", *figures("n", "best", after)).withColumnsRenamed({"hits": "more", "best": "other"})
+    found = near.where("query_id is not null").join(later, ["group", "hour"]).groupBy("query_id").agg(
+        F.sum(F.col("hits") + F.coalesce("more", F.lit(0))).alias("hits"), F.min(F.least("best", "other")).alias("best"))
+    # A range without prices has no blocks.
+    best = F.col("best")
+    return queries.select("query_id").join(found, "query_id", "left").select(
+        "query_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"), best["id"].alias("cheapest_id"),
         best["price_cents"].cast("int").alias("cheapest_price_cents"), best["currency"].alias("cheapest_currency"))

@@ -83,3 +83,16 @@ def test_a_listing_at_the_time_of_a_search_is_no_later_one(spark):
                                    string(null) color, string(null) brand, string(null) category from range(2)""")
     got = sorted(map(tuple, A.later_hits(searches, listings).collect()))
     assert got == [(0, 2, 1, 4, "EUR"), (1, 0, None, None, None), (2, 0, None, None, None)]
+
+
+def test_searches_and_later_listings_are_not_paired(spark, monkeypatch):
+    # Made-up searches, each with a price range of its own that holds all made-up listings.
+    searches = spark.sql("select id query_id, concat('range ', id, ' ', 90000 + id) query, timestamp'2026-01-01 00:00:00' asked_at from range(200)")
+    listings = spark.sql("""select id, timestamp'2026-01-02 00:00:00' first_seen, int(1000 + id) price_cents, 'EUR' currency,
+                                   string(null) color, string(null) brand, string(null) category from range(2000)""")
+    stored = []
+    keep = A.materialize
+    monkeypatch.setattr(A, "materialize", lambda rows: stored.append(keep(rows)) or stored[-1])
+    got = {tuple(r) for r in A.later_hits(searches, listings).collect()}
+    assert got == {(i, 2000, 0, 1000, "EUR") for i in range(200)}
+    assert max(rows.count() for rows in stored) < 40_000
