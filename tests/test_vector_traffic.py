@@ -45,3 +45,11 @@ def test_copies_for_all_pairs_grow_with_the_rows(spark, dealt):
 def test_an_empty_block_adds_no_pairs(spark):
     pair = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0])], "id long, vec array<float>")
     assert sorted((r.a, r.b) for r in Y.similar_pairs(pair, 0.8, "id", "vec", block_size=1).collect()) == [(1, 2), (1, 3), (2, 3)]
+
+
+
+def test_copies_for_the_nearest_grow_with_the_rows(spark, dealt):
+    for n in (10_000, 40_000):
+        rows = vectors(spark, n)
+        Y.top_k_exact(rows, rows, 3)
+    assert dealt[1] == 4 * dealt[0]
