@@ -6,62 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators import search as Q
-from shelfspark.operators.util import dense_number, small_side
+from shelfspark.operators.util import small_side
 from shelfspark.session import materialize
 
 
-def _matched(intents: DataFrame, offers: DataFrame) -> DataFrame:
-    """Products that meet each intent, as bitmaps over their numbers: ``intent_key``, ``bucket`` and ``bits``."""
-    hits = Q.matching_offers(intents, offers)
-    return hits.groupBy("intent_key", F.bitmap_bucket_number("canonical_key").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("canonical_key")).alias("bits"))
-
-
-def search_gaps(queries: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per distinct lower-cased search: how often and when last it was asked, and how many products match it.
-
-    ``match_all`` counts products with one item that meets every condition, ``match_any``
-    those with an item that meets at least one; a search without conditions matches all
-    products.  ``priced`` is the number of products with a priced item.  Searches share
-    the products of their conditions as bitmaps, so no table of searches and products is made.
-    """
-    text = F.lower("query")
-    texts = queries.groupBy(text.alias("query_text")).agg(F.count("*").alias("asked"), F.max("asked_at").alias("last_asked"))
-    texts = materialize(texts.withColumn("query_id", F.xxhash64("query_text")))
-    asked = texts.select("query_id", F.col("query_text").alias("query"))
-    intents = Q.with_intent_key(Q.tag_query_intents(asked))
-    # Each condition of a search by itself, as an intent with all other fields NULL.
-    rules = Q.price_rules(F.lower("query"))
-    bounded = [F.struct(*[F.lit(None).cast("string").alias(c) for c in ("color", "brand", "category")],
-                        low.alias("price_min"), high.alias("price_max")) for low, high in rules.values()]
-    single = lambda name: F.struct(*[
-        (F.col(c) if c == name else F.lit(None).cast("string")).alias(c) for c in ("color", "brand", "category")
-    ], *[F.lit(None).cast("bigint").alias(c) for c in ("price_min", "price_max")])
-    parts = intents.join(asked, "query_id").select(
-        "query_id", F.explode(F.array(*map(single, ("color", "brand", "category")), *bounded)).alias("x")).select("query_id", "x.*")
-    parts = materialize(Q.with_intent_key(parts.where(_some_condition())))
-
-    # Bit positions count from 1.
-    numbers = dense_number(docs.select("canonical_key").distinct(), ["canonical_key"], start=1, name="number")
-    offers = materialize(Q.document_offers(docs).join(numbers, "canonical_key").drop("canonical_key").withColumnRenamed("number", "canonical_key"))
-    size = lambda rows, key: rows.groupBy(key).agg(F.sum(F.bitmap_count("bits")).alias("n"))
-    every = size(_matched(intents.where(_some_condition()), offers), "intent_key").withColumnRenamed("n", "match_all")
-    # Searches with the same conditions are counted once.
-    sets = parts.groupBy("query_id").agg(F.xxhash64(F.sort_array(F.collect_set("intent_key"))).alias("set"))
-    members = sets.join(parts.select("query_id", "intent_key"), "query_id").select("set", "intent_key").distinct()
-    any_of = members.join(_matched(parts, offers), "intent_key").groupBy("set", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-    any_of = size(any_of, "set").withColumnRenamed("n", "match_any")
-
-    total = docs.select("canonical_key").distinct().count()
-    priced = offers.where("price is not null").select("canonical_key").distinct().count()
-    count = lambda c: F.when(F.col("free"), F.lit(total)).otherwise(F.coalesce(c, F.lit(0))).cast("long").alias(c)
-    return (
-        texts.join(intents.select("query_id", "intent_key", (~_some_condition()).alias("free")), "query_id")
-        .join(every, "intent_key", "left").join(sets, "query_id", "left").join(any_of, "set", "left")
-        .select("query_text", "asked", "last_asked", count("match_all"), count("match_any"), F.lit(priced).cast("long").alias("priced"))
-    )
-
-
 def _some_condition():
     return F.coalesce("color", "brand", "category", F.col("price_min").cast("string"), F.col("price_max").cast("string")).isNotNull()
 
@@ -91,6 +39,144 @@ def _price_blocks(conditions: DataFrame) -> DataFrame:
     return whole.select(*conditions.columns, "level", F.explode(blocks).alias("block")).unionByName(any_price)
 
 
+def _blocks_around(price: str) -> list:
+    """The block of each level that a price lies in; NULL for no price."""
+    shifted = F.col(price) - _LOWEST_PRICE
+    return [F.when(F.col(price).isNotNull(), F.struct(F.lit(i).alias("level"), F.shiftright(shifted, 2 * i).alias("block")))
+            for i in range(_BLOCK_LEVELS + 1)]
+
+
+# What searches ask for in each field of an item: the item's column and the possible values.
+_FIELDS = {"color": ("f_color", Q.COLOR_TRIGGERS), "brand": ("f_brand", Q.BRAND_TRIGGERS), "category": ("category", [Q.BAG_CATEGORY])}
+
+
+def _choices(rows: DataFrame) -> DataFrame:
+    """Repeat rows for every choice of one value or none ('') from each of the arrays ``color``, ``brand`` and ``category``."""
+    for name in _FIELDS:
+        rows = rows.withColumn(name, F.explode(F.concat(F.array(F.lit("")), name)))
+    return rows
+
+
+def _choice_key(kind: str):
+    return F.xxhash64(F.lit(kind), *_FIELDS).alias("_k")
+
+
+def _price_points(offers: DataFrame) -> DataFrame:
+    """Prices of products as points to count: ``_k``, ``price``, ``after`` and their number ``n``.
+
+    A price follows the product's next lower one, ``after``.  So a product has exactly one
+    price within a range that follows a price below it, if it has any there.  Keys of kind
+    ``item`` are of items that have all the chosen values, those of kind ``product`` of
+    products that have each of them in some item, and ``ends`` holds the highest price of
+    such products after their lowest.  A NULL price stands for the product itself.
+    """
+    none = F.lit(_LOWEST_PRICE - 1).cast("long")
+    asked = [F.array_compact(F.array(F.when(F.col(c).isin(words), F.col(c)))).alias(name) for name, (c, words) in _FIELDS.items()]
+    items = materialize(offers.select("canonical_key", "price", *asked).distinct())
+
+    def points(rows, owner):
+        lower = Window.partitionBy(*owner).orderBy("price")
+        priced = rows.where("price is not null").select(*owner, "price").distinct().withColumn("after", F.coalesce(F.lag("price").over(lower), none))
+        return priced.unionByName(rows.select(*owner).distinct().select(*owner, F.lit(None).cast("long").alias("price"), none.alias("after")))
+
+    of_items = points(_choices(items).select("canonical_key", "price", _choice_key("item")), ["canonical_key", "_k"])
+    values = items.groupBy("canonical_key").agg(
+        *[F.sort_array(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in _FIELDS], F.min("price").alias("low"), F.max("price").alias("high"))
+    values = materialize(values)
+    count = lambda rows, *by: rows.groupBy(*by, "price", "after").agg(F.count("*").alias("n"))
+    of_products = count(points(items, ["canonical_key"]).join(values, "canonical_key"), *_FIELDS)
+    ends = count(values.where("low is not null").select(*_FIELDS, F.col("high").alias("price"), F.col("low").alias("after")), *_FIELDS)
+    keyed = lambda rows, kind: _choices(rows).select(_choice_key(kind), "price", "after", "n")
+    return count(of_items, "_k").unionByName(keyed(of_products, "product")).unionByName(keyed(ends, "ends"))
+
+
+def _count_points(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per ``request`` of ``ranges``, the number ``n`` of points of its ``_k`` in its price range whose ``after`` is less than ``below``.
+
+    Ranges are put together from blocks of prices, and sums run upwards over ``after``, so
+    ranges and points are never paired.
+    """
+    group = F.xxhash64("_k", "level", "block").alias("group")
+    wanted = materialize(_price_blocks(ranges).select("request", F.col("below").alias("at"), group, F.lit(0).cast("long").alias("n")))
+    any_price = F.when(F.col("price").isNull(), F.struct(F.lit(_BLOCK_LEVELS + 1).alias("level"), F.lit(0).cast("long").alias("block")))
+    spread = points.select("_k", "after", "n", F.inline(F.array_compact(F.array(*_blocks_around("price"), any_price))))
+    found = spread.select(group, F.col("after").alias("at"), "n").join(
+        small_side(wanted.select("group").distinct(), Q.SENT_ENTRIES), "group", "left_semi").groupBy("group", "at").agg(F.sum("n").alias("n"))
+    events = wanted.unionByName(found.withColumn("request", F.lit(None).cast("long")))
+    events = materialize(events.withColumn("part", F.shiftright("at", 12)))
+    # A point at the bound itself is not below it.
+    within = Window.partitionBy("group", "part").orderBy("at", F.col("request").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    near = events.select("group", "part", "request", F.sum("n").over(within).alias("n")).where("request is not null")
+    parts = events.groupBy("group", "part").agg(F.sum("n").alias("n")).select("group", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("more"))
+    return near.join(parts, ["group", "part"]).groupBy("request").agg(F.sum(F.col("n") + F.col("more")).alias("n"))
+
+
+def _requests(sets: DataFrame) -> DataFrame:
+    """The counts of points that make up both figures of each set of conditions, with the ``sign`` they are added with.
+
+    Products that meet any condition are those with a chosen value and those with a fitting
+    price but no chosen value; both follow from products that have several values at once.
+    """
+    lowest, highest, none = F.lit(_LOWEST_PRICE).cast("long"), F.lit(_HIGHEST_PRICE).cast("long"), F.lit(None).cast("long")
+    most, least, low, high = F.col("cheap")["high"], F.col("luxury")["low"], F.col("range")["low"], F.col("range")["high"]
+    cheap, luxury, ranged = most.isNotNull(), least.isNotNull(), low.isNotNull() | high.isNotNull()
+
+    def request(sign, kind, start, end, below=None):
+        below = F.greatest(lowest, F.coalesce(start, lowest)) if below is None else below
+        return F.struct(F.lit(sign).alias("sign"), _choice_key(kind), start.alias("price_min"), end.alias("price_max"), below.alias("below"))
+
+    every = sets.select("set", F.lit("match_all").alias("figure"), F.lit(1).alias("odd"), *[F.coalesce(c, F.lit("")).alias(c) for c in _FIELDS],
+                        F.col("price_min"), F.col("price_max")).select("set", "figure", "odd", request(1, "item", F.col("price_min"), F.col("price_max")).alias("x"))
+    chosen = _choices(sets.select("set", "cheap", "luxury", "range", *[F.array_compact(F.array(c)).alias(c) for c in _FIELDS]))
+    n_values = sum((F.col(c) != "").cast("int") for c in _FIELDS)
+    # Rules that fire together use the same number, or defaults that overlap: a range joins up with the prices of either other rule.
+    start = F.when(cheap, lowest).when(luxury & ranged, F.least(least, low)).when(luxury, least).otherwise(F.coalesce(low, lowest))
+    end = F.when(luxury, highest).when(cheap & ranged, F.when(high.isNotNull(), F.greatest(most, high)).otherwise(highest)).when(
+        cheap, most).otherwise(F.coalesce(high, highest))
+    apart = cheap & luxury & ~ranged
+    some = F.array_compact(F.array(
+        F.when(n_values > 0, request(-1, "product", none, none)),
+        F.when((cheap | luxury | ranged) & ~apart, request(1, "product", start, end)),
+        F.when(apart, request(1, "product", lowest, most)),
+        F.when(apart, request(1, "product", least, highest)),
+        F.when(apart, request(-1, "ends", least, highest, most + 1))))
+    any_of = chosen.select("set", F.lit("match_any").alias("figure"), F.when(n_values % 2 == 0, 1).otherwise(-1).alias("odd"), F.explode(some).alias("x"))
+    rows = every.unionByName(any_of).select("set", "figure", "odd", "x.*")
+    key = F.xxhash64(F.to_json(F.struct("_k", "price_min", "price_max", "below")))
+    return rows.withColumn("sign", F.col("sign") * F.col("odd")).drop("odd").withColumn("request", key)
+
+
+def search_gaps(queries: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per distinct lower-cased search: how often and when last it was asked, and how many products match it.
+
+    ``match_all`` counts products with one item that meets every condition, ``match_any``
+    those with an item that meets at least one; a search without conditions matches all
+    products.  ``priced`` is the number of products with a priced item.  Searches with the
+    same conditions are counted once, and never paired with products.
+    """
+    text = F.lower("query")
+    texts = queries.groupBy(text.alias("query_text")).agg(F.count("*").alias("asked"), F.max("asked_at").alias("last_asked"))
+    texts = texts.withColumn("query_id", F.xxhash64("query_text"))
+    texts = materialize(texts)
+    rules = {name: F.struct(low.alias("low"), high.alias("high")) for name, (low, high) in Q.price_rules(F.lower("query_text")).items()}
+    intents = Q.tag_query_intents(texts.select("query_id", F.col("query_text").alias("query")))
+    conditions = [*Q.INTENT_FIELDS, *rules]
+    texts = materialize(texts.join(intents, "query_id").withColumns(rules).withColumn("set", F.xxhash64(F.to_json(F.struct(*conditions)))))
+
+    offers = materialize(Q.document_offers(docs))
+    requests = materialize(_requests(texts.where(_some_condition()).select("set", *conditions).dropDuplicates(["set"])))
+    found = _count_points(_price_points(offers), requests.select("request", "_k", "price_min", "price_max", "below").distinct())
+    figure = lambda name: F.sum(F.when(F.col("figure") == name, F.col("sign") * F.col("n"))).alias(name)
+    sizes = requests.join(found, "request").groupBy("set").agg(figure("match_all"), figure("match_any"))
+
+    total = docs.select("canonical_key").distinct().count()
+    priced = offers.where("price is not null").select("canonical_key").distinct().count()
+    count = lambda c: F.when(~_some_condition(), F.lit(total)).otherwise(F.coalesce(c, F.lit(0))).cast("long").alias(c)
+    return texts.join(sizes, "set", "left").select(
+        "query_text", "asked", "last_asked", count("match_all"), count("match_any"), F.lit(priced).cast("long").alias("priced"))
+
+
 def later_hits(queries: DataFrame, listings: DataFrame) -> DataFrame:
     """Per search, the listings first seen after it was asked that meet its conditions.
 
@@ -109,9 +195,7 @@ def later_hits(queries: DataFrame, listings: DataFrame) -> DataFrame:
         Q.fold(F.col("brand")).alias("f_brand"), "category", F.col("price_cents").cast("bigint").alias("price"))
     keyed = offers.select("at", "best", "price", F.explode(Q.condition_keys()).alias("_k")).join(
         small_side(asked.select("_k").distinct()), "_k", "left_semi")
-    shifted = F.col("price") - _LOWEST_PRICE
-    levels = F.array(*[F.when(F.col("price").isNotNull(), F.struct(F.lit(i).alias("level"), F.shiftright(shifted, 2 * i).alias("block")))
-                       for i in range(_BLOCK_LEVELS + 1)], F.struct(F.lit(_BLOCK_LEVELS + 1).alias("level"), F.lit(0).cast("long").alias("block")))
+    levels = F.array(*_blocks_around("price"), F.struct(F.lit(_BLOCK_LEVELS + 1).alias("level"), F.lit(0).cast("long").alias("block")))
     hits = keyed.select("at", "best", "_k", F.inline(F.array_compact(levels))).select("at", "best", group).join(
         small_side(asked.select("group").distinct(), Q.SENT_ENTRIES), "group", "left_semi").withColumn("query_id", F.lit(None).cast("long"))
     events = hits.unionByName(asked.select("query_id", "at", "group", F.lit(None).cast(hits.schema["best"].dataType).alias("best")))
