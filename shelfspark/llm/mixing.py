@@ -117,10 +117,13 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
     )
     # The few rows that become all blocks are dealt to as many tasks as a shuffle has.
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = _permutation(seed)(F.col("draw") % F.col("blocks"), "blocks", "source_no")
     return (
         regular.unionByName(closing).where("begin < end").repartition(tasks, "shard", "source_no")
         .select("shard", "source_no", "blocks", F.explode(F.sequence("begin", F.col("end") - 1)).alias("draw"))
-        .select("shard", "source_no", "draw", _permutation(seed)(F.col("draw") % F.col("blocks"), "blocks", "source_no").alias("block"))
+        # A block is never null.  A join on a column that could be null would run the function a second time to
+        # filter by it, in another Python worker that stays for all later tasks.
+        .select("shard", "source_no", "draw", F.coalesce(block, F.lit(0)).alias("block"))
     )
 
 

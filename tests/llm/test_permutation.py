@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfspark.llm.mixing import permuted
+from shelfspark.llm.mixing import mixed_documents, permuted
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 4, 5, 255, 256, 257, 4650, 100_003])
@@ -17,3 +17,10 @@ def test_every_block_comes_once_in_a_mixed_order(count):
         # Neighbours don't stay together, and early draws reach all parts of the source.
         assert all((np.abs(np.diff(order)) == 1).mean() < 0.05 for order in found)
         assert all(abs(order[: count // 2].mean() / count - 0.5) < 0.1 for order in found)
+
+
+def test_the_mix_runs_each_python_function_once(spark):
+    documents = spark.createDataFrame([(i, "a b c " * 40, "ab"[i % 2]) for i in range(20)], "doc_id long, text string, source string")
+    plan = mixed_documents(documents)._jdf.queryExecution().optimizedPlan().toString()
+    # One places the drawn blocks, one cuts the texts.
+    assert plan.count("ArrowEvalPython") == 2
