@@ -18,7 +18,7 @@ import os
 import re
 from array import array
 from collections import defaultdict
-from itertools import chain
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,10 @@ from shelfspark.session import ship_package
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
-# Words whose ids a task remembers; it starts anew beyond that.
+# Words whose ids a task remembers; beyond that it forgets those it met least.
 REMEMBERED_WORDS = 1 << 19
 _SHORT = (2, 1)
+_MARKS = MARK * 2
 _encoders: list[Encoder] = []
 _WORDS = re.compile(r"▁*[^▁\n\t]+|▁+|[\n\t]")
 
@@ -68,9 +69,12 @@ class Vocabulary:
         self.reached = [piece for piece in self.ids if len(piece) == 1 or self.merge(piece) == [piece]]
         sizes = defaultdict(set)
         for piece in self.reached:
-            sizes[piece[-3:]].add(len(piece))
-        # Sizes that a piece can have by its last characters, longest first.
-        self.tails = {tail: (*sorted(found - {1, 2}, reverse=True), *_SHORT) for tail, found in sizes.items()}
+            sizes[piece[-5:] if len(piece) > 4 else piece[-3:]].add(len(piece))
+        reached = set(self.reached)
+        for tail, found in sizes.items():
+            found |= {size for size in range(2, len(tail)) if tail[-size:] in reached} | {1}
+        # Sizes that a piece can have by its last five characters, or else by its last three, longest first.
+        self.tails = {tail: tuple(sorted(found, reverse=True)) for tail, found in sizes.items() if len(tail) > 2}
 
     def merge(self, word: str) -> list[str]:
         """Merge neighbours by rank, leftmost first, until none can be merged."""
@@ -107,11 +111,24 @@ class Encoder:
         self.vocabulary = vocabulary
         # For each piece, which pieces can stand before it.
         self.fits = defaultdict(dict, {piece: {} for piece in vocabulary.reached})
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat, self.starts, self.sizes = array("i"), array("q"), array("q")
+        # How often each known word was met, counting earlier times less.
+        self.met = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Forget the less common half of the words, or more if many are equally rare."""
+        if not self.known:
+            return
+        # Words that no text was encoded with yet count as never met.
+        met = np.pad(self.met, (0, len(self.known) - len(self.met)))
+        common = met > np.partition(met, len(met) // 2)[len(met) // 2]
+        starts, sizes = np.array(self.starts)[common], np.array(self.sizes)[common]
+        # Words were numbered in the order in which they were learned.
+        self.known = {word: i for i, word in enumerate(compress(self.known, common))}
+        self.flat = array("i", gathered(np.array(self.flat), starts, sizes).tobytes())
+        self.starts, self.sizes = array("q", (np.cumsum(sizes) - sizes).tobytes()), array("q", sizes.tobytes())
+        self.met = met[common] // 2
 
     def _fits(self, before: str, piece: str) -> bool:
         """Whether two pieces in a row are the encoding of what they spell."""
@@ -120,13 +137,12 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode words that are not known yet, in the order of their trie."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self._forget()
         ids, tails = self.vocabulary.ids, self.vocabulary.tails
         fits = self.fits
         before, last = "", [""]
-        for word in sorted(words - self.known.keys()):
-            if word.startswith(MARK * 2):
+        # Not ``words - self.known.keys()``, which would go through all known words.
+        for word in sorted(words.difference(self.known)):
+            if word.startswith(_MARKS):
                 # Marks in a row have equal ranks, so their merges depend on where the row starts.
                 pieces = self.vocabulary.merge(word)
             else:
@@ -138,7 +154,8 @@ class Encoder:
                 del last[shared + 1 :]
                 for end in range(shared + 1, len(word) + 1):
                     # The last piece of this prefix fits that of the prefix before it.
-                    for size in tails.get(word[max(0, end - 3) : end], _SHORT):
+                    sizes = tails.get(word[end - 5 : end]) if end > 4 else None
+                    for size in sizes or tails.get(word[max(0, end - 3) : end], _SHORT):
                         start = end - size
                         piece = word[start:end] if start >= 0 else ""
                         if piece in fits or size == 1:
@@ -166,16 +183,22 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and the last one's end."""
-        words = [_WORDS.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        distinct = set().union(*words)
-        if not distinct <= self.known.keys():
-            self.learn(distinct)
-            if not distinct <= self.known.keys():
-                self.learn(distinct)
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        found = [_WORDS.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        words = list(chain.from_iterable(found))
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            new = [words[i] for i in unknown.tolist()]
+            self.learn(set(new))
+            at[unknown] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        met = np.bincount(at, minlength=len(self.sizes))
+        met[: len(self.met)] += self.met
+        self.met = met
         # Copies, as an array can't grow while NumPy looks at it.
         flat, starts, sizes = np.array(self.flat), np.array(self.starts)[at], np.array(self.sizes)[at]
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, words)])]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, found)])]
         return gathered(flat, starts, sizes), bounds
 
 

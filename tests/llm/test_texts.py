@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shelfspark.llm import repeats
+from shelfspark.llm import pieces, repeats
 from shelfspark.llm.line_templates import drop_recurring_lines
 from shelfspark.llm.mixing import mix_sources, mixed_documents
 from shelfspark.llm.personal_data import KINDS, find_personal_data, personal_data
@@ -213,6 +213,23 @@ def test_tokens_equal_the_library_and_decode(documents, rows, empty):
     assert encode_documents(empty).count() == 0
 
 
+def test_common_words_stay_known_when_the_memory_of_words_is_full(monkeypatch):
+    import os
+
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, encoder = SentencePieceProcessor(model_file=path), pieces.Encoder(Vocabulary(path))
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 100)
+    for i in range(50):
+        text = "common words return " * 3 + " ".join(f"rare{i}x{j}" for j in range(20))
+        assert encoder.encode([text])[0].tolist() == library.encode(text)
+        assert len(encoder.known) <= 100 + 23
+        # A text without the common words doesn't bring them back.
+        encoder.encode([" ".join(f"new{i}x{j}" for j in range(20))])
+        assert {"▁common", "▁words", "▁return"} <= encoder.known.keys()
+
+
 def test_quality_is_learned_from_labels(spark, empty):
     rng = random.Random(5)
     words = [f"{a}{b}n" for a in "bdfglmst" for b in "aeiou"]
