update_catalog_in_place: attach group values and ids to narrow rows only

Symptom: The job shuffled 586 MB and read 661 MB back for 0.02 GB of input tables.
Evidence: Whole listing rows were shuffled by key to attach group sizes that golden records don't read, their keys were computed twice, and whole products were sorted just to be numbered.
Fix: Keys are computed once. Group values come by a left join, which Spark leaves out where none is read. Products are numbered by their keys alone, and links get their product's id before price and URL are joined. Nothing is broadcast that wasn't before.
Effect: at 1 GB of input CPU 1969 -> 1919 s, shuffle 6.65 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.41 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 264 -> 177 MB; at 6 GB of input CPU 6861 -> 5517 s, shuffle 40.30 -> 28.71 GB, spill 0.00 -> 0.00 GB, read 9.77 -> 8.20 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 474 -> 403 MB; with hot keys, at 1 GB of input CPU 2075 -> 1755 s, shuffle 6.86 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.44 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 264 -> 177 MB.

@@ -37,9 +37,13 @@ def group_stats(members: DataFrame, key: str = "hash_key") -> DataFrame:
 
 
 def group_by_rule_key(priced: DataFrame) -> DataFrame:
-    """Priced listings with ``hash_key``, ``image_host``, ``group_size`` and the group's ``first_id``."""
-    keyed = with_rule_key(priced)
-    return keyed.join(group_stats(keyed), "hash_key")
+    """Priced listings with ``hash_key``, ``image_host``, ``group_size`` and the group's ``first_id``.
+
+    Rows that have their ``hash_key`` already keep it.  Every row has a group, so the left join
+    finds the same as an inner one, but Spark leaves it out where no group value is read.
+    """
+    keyed = priced if "hash_key" in priced.columns else with_rule_key(priced)
+    return keyed.join(group_stats(keyed), "hash_key", "left")
 
 
 def with_attribute_key(listings: DataFrame) -> DataFrame:
@@ -156,6 +160,12 @@ def fill_from_duplicates(listings: DataFrame, run_ts: str, columns: tuple[str, .
     return listings.where(~gap).unionByName(open_rows.withColumns(filled).select(listings.columns))
 
 
+def with_product_ids(members: DataFrame, products: DataFrame) -> DataFrame:
+    """``id`` of each member with ``canonical_id`` and ``first_id`` of its product (hash_key, id, first_id)."""
+    ids = products.select("hash_key", F.col("id").alias("canonical_id"), "first_id")
+    return members.select("hash_key", "id").join(ids, "hash_key").drop("hash_key")
+
+
 def build_product_links(members: DataFrame, listings: DataFrame | None = None, key: str = "hash_key") -> DataFrame:
     """One link per member: the listing's price and URL, primary for the group's smallest id.
 

@@ -285,17 +285,17 @@ def rebuild_tables(listings: DataFrame, run_ts: str) -> tuple[DataFrame, DataFra
     Products are numbered duplicate groups first, then singletons, each in
     order of the group's smallest listing id; links by (canonical_id, source_id).
     """
-    members = R.group_by_rule_key(scan_priced_listings(listings))
-    members = materialize(members)
-    if members.isEmpty():
+    keyed = materialize(R.with_rule_key(scan_priced_listings(listings)))
+    if keyed.isEmpty():
         return None
-    golden = R.build_canonical_products(members)
-    golden = golden.withColumn("_single", F.col("member_count") == 1)
-    numbered = dense_number(golden, [F.col("_single"), F.col("first_id")], start=1, name="id")
+    golden = R.build_canonical_products(R.group_by_rule_key(keyed))
+    # Only keys are sorted to number the products, not their attributes.
+    groups = golden.select("hash_key", "first_id", (F.col("member_count") == 1).alias("_single"))
+    numbered = dense_number(groups, [F.col("_single"), F.col("first_id")], start=1, name="id")
     run = ts_literal(run_ts)
-    products = conform(numbered.withColumn("first_seen", run).withColumn("last_seen", run), PRODUCT_COLUMNS)
-    links = R.build_product_links(members).join(
-        numbered.select("hash_key", F.col("id").alias("canonical_id")), "hash_key")
+    products = golden.join(numbered.select("hash_key", "id"), "hash_key")
+    products = conform(products.withColumn("first_seen", run).withColumn("last_seen", run), PRODUCT_COLUMNS)
+    links = R.build_product_links(R.with_product_ids(keyed, numbered), keyed, "canonical_id")
     links = dense_number(links, [F.col("canonical_id"), F.col("source_id")], start=1, name="id").withColumn(
         "created_at", run)
     return products, conform(links, LINK_COLUMNS)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from shelfspark.operators import resolve as R
 from shelfspark.operators import similarity as Y
 from shelfspark.operators.util import dense_number
+from shelfspark.plans.loads import rebuild_tables
+from shelfspark.tables import LISTING_COLUMNS, LISTING_NAMES, conform
 
 LISTING = ("id long, brand string, title string, image_url string, price_cents int, currency string, "
            "seller_url string, category string, size string, color string")
@@ -86,3 +88,24 @@ def test_dense_number_matches_row_number(spark):
     out = dense_number(df, [F.col("g"), F.col("id")], start=10, name="n").collect()
     ordered = sorted(out, key=lambda r: (r.g, r.id))
     assert [r.n for r in ordered] == list(range(10, 510))
+
+
+def test_groups_are_joined_only_where_their_values_are_read(spark):
+    df = spark.createDataFrame([(1, "Acme", "Lamp", None, 500, "USD", "a", None, None, None)], LISTING)
+    grouped = R.group_by_rule_key(df)
+    plan = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan(grouped) and "Join" not in plan(R.build_canonical_products(grouped))
+
+
+def test_rebuilt_links_of_repeated_and_missing_ids(spark):
+    # Made up for this test: id 1 comes twice, one row has no id, one no text, one no price.
+    rows = [(1, "Acme", "Lamp", 500, "a"), (1, "Acme", "Lamp", 400, "b"), (2, "Acme", "Lamp", 300, "c"),
+            (None, "Acme", "Lamp", 200, "d"), (3, None, None, 100, None), (4, "Acme", "Lamp", None, "e")]
+    listings = spark.createDataFrame(rows, "id long, brand string, title string, price_cents int, seller_url string")
+    products, links = rebuild_tables(conform(listings.select(
+        "*", *[F.lit(None).alias(c) for c in LISTING_NAMES if c not in listings.columns]), LISTING_COLUMNS), "2026-07-01T00:00:00Z")
+    assert sorted((r.id, r.title, r.min_price_cents) for r in products.collect()) == [(1, "Lamp", 200), (2, "", 100)]
+    found = sorted((r.canonical_id, r.source_id, r.is_primary, r.price_cents) for r in links.collect())
+    assert found == [(1, 1, True, 400), (1, 1, True, 400), (1, 1, True, 500), (1, 1, True, 500), (1, 2, False, 300), (2, 3, True, 100)]
+    assert sorted(r.id for r in links.collect()) == [1, 2, 3, 4, 5, 6]
+    assert rebuild_tables(listings.limit(0).select(*[F.lit(None).cast(t).alias(c) for c, t in LISTING_COLUMNS]), "2026-07-01T00:00:00Z") is None
