@@ -53,3 +53,11 @@ def test_copies_for_the_nearest_grow_with_the_rows(spark, dealt):
         rows = vectors(spark, n)
         Y.top_k_exact(rows, rows, 3)
     assert dealt[1] == 4 * dealt[0]
+
+
+def test_no_pass_of_all_leaders_for_a_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(C, "HEAD_ROWS", 64)
+    passes, claim = [], C.claim_by_leaders
+    monkeypatch.setattr(C, "claim_by_leaders", lambda rows, leaders, *a: passes.append((rows.count(), leaders.count())) or claim(rows, leaders, *a))
+    led = C.lead_in_order(vectors(spark, 4 * 64 + 1), 0.8)
+    assert led.count() == 257 and passes and all(2 * rows > leaders for rows, leaders in passes)
