op4_simhash_dedup: deepen the trees as fingerprints grow in number

Symptom: Shuffled data grew as the 1.39th power of the input: 25 MB for 0.10 GB, 228 MB for 0.51 GB.
Evidence: Trees had a fixed depth, so leaves filled up with more documents. Full leaves are compared tile by tile, which copies their rows to each tile: 13.1 million rows at 0.51 GB.
Fix: A fingerprint visits only the leaves that a change of one of its bits leads to, not all neighbours, so its visits stay few in deep trees. Trees now start with 6 vantage points instead of 4, and get up to 9 with more fingerprints.
Effect: at 0.6 GB of input CPU 504 -> 338 s, shuffle 0.41 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 9689 -> 1574 s, shuffle 38.90 -> 3.15 GB, spill 20.97 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 116 -> 22 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 0.6 GB of input CPU 404 -> 364 s, shuffle 0.30 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 202 -> 135 MB.

@@ -5,9 +5,10 @@ text.  To find every pair of fingerprints within a few bits, the 64 bits are cut
 into so many segments that such a pair differs by one bit at most in one of them.
 Each segment has a vantage-point tree: a level of the tree has one vantage point,
 and a fingerprint goes down the branch of its Hamming distance from that point.
-By the triangle inequality, a fingerprint one bit away lies one branch up or
-down, never elsewhere.  So a fingerprint rests in its own leaf and visits just
-the leaves across the boundaries next to it, where distances are computed.
+So a fingerprint rests in its own leaf and visits just the leaves that a change
+of one bit leads to, where distances are computed.  These are never more than the
+segment has bits, however deep the tree is, so trees grow deeper with the data
+and their leaves stay small.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from shelfspark.session import materialize, ship_package
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-VANTAGE_POINTS = 4
+# Levels of a tree for few fingerprints, and the most that leaf numbers have room for.
+VANTAGE_POINTS = 6
+MOST_POINTS = 9
 # Fingerprints of one leaf that a task compares with as many others at once.
 LEAF_ROWS = 4096
 # Rows of leaves that one call of the comparing function gets on average.
@@ -76,23 +79,26 @@ def _segments(max_bits: int) -> list[int]:
 
 def _leaves(max_bits: int, vantage_points: int):
     points = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 64, vantage_points, dtype=np.uint64, endpoint=False)
-    steps = np.array(list(itertools.product((-1, 1), repeat=vantage_points)))
     scale = 65 ** np.arange(vantage_points)
 
+    def leaf(part, mask, k):
+        code = np.full(len(part), k * 65**vantage_points)
+        for point, factor in zip(points & np.uint64(mask), scale, strict=True):
+            code += np.bitwise_count(part ^ point) * factor
+        return code
+
     def run(batches):
         for batch in batches:
             prints = batch["print"].to_numpy().view(np.uint64)
             for k, mask in enumerate(_segments(max_bits)):
                 part = prints & np.uint64(mask)
-                shells = np.bitwise_count(part[:, None] ^ (points & np.uint64(mask))).astype(np.int64)
-                home = shells @ scale + k * 65**vantage_points
-                yield _rows(home, prints, False)
+                yield _rows(leaf(part, mask, k), prints, False)
                 # One changed bit flips the parity of the segment, so only one of the two needs to visit.
                 even = np.bitwise_count(part) % 2 == 0
-                near = shells[even][:, None] + steps
-                inside = (near >= 0).all(2)
-                visits = near @ scale + k * 65**vantage_points
-                yield _rows(visits[inside], np.repeat(prints[even], inside.sum(1)), True)
+                bits = np.array([1 << b for b in range(64) if mask >> b & 1], np.uint64)
+                visits = np.sort(np.column_stack([leaf(part[even] ^ bit, mask, k) for bit in bits]), axis=1)
+                first = np.diff(visits, axis=1, prepend=-1) != 0
+                yield _rows(visits[first], np.repeat(prints[even], first.sum(1)), True)
 
     def _rows(leaf, prints, visits):
         return pa.RecordBatch.from_arrays(
@@ -148,7 +154,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, vantage_points: int
     into tiles, and each pair of tiles is compared by itself.
     """
     total = prints.count()
-    placed = prints.mapInArrow(_leaves(max_bits, vantage_points), "leaf long, print long, visits boolean")
+    # Another vantage point at least halves the large leaves.
+    points = max(vantage_points, min(MOST_POINTS, (total // LEAF_ROWS).bit_length()))
+    placed = prints.mapInArrow(_leaves(max_bits, points), "leaf long, print long, visits boolean")
     crowded = (
         placed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > LEAF_ROWS)
         .select("leaf", F.ceil(F.col("n") / LEAF_ROWS).cast("int").alias("tiles"))
@@ -158,7 +166,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, vantage_points: int
     each = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     resting = placed.where("not visits").select("leaf", own.alias("tile"), each.alias("other"), F.lit(False).alias("guest"), "print")
     guests = placed.select("leaf", each.alias("tile"), own.alias("other"), F.lit(True).alias("guest"), "print")
-    groups = max(1, total * 3 * 2**vantage_points // GROUP_ROWS)
+    # A value has fewer than 48 rows on average, in all trees together.
+    groups = max(1, total * 48 // GROUP_ROWS)
     return (
         resting.unionByName(guests)
         .groupBy(F.pmod(F.xxhash64("leaf", "tile", "other"), F.lit(groups)).alias("g"))
